@@ -56,27 +56,24 @@ def classify(bronze: DataFrame, entity: Entity) -> DataFrame:
     failure.  Blank text is a value, not a NULL.
     """
     conformed = conform_columns(bronze, entity)
-    raw = {c.name: F.col(c.name) for c in entity.columns}
-    cast = {c.name: typed(F.col(c.name), c.spark_type) for c in entity.columns}
-    required = entity.required_values
-    missing_before = _null_columns(raw, required)
-    missing_after = _null_columns(cast, required)
-    staged = conformed.select(
-        *[cast[c.name].alias(c.name) for c in entity.columns],
+    # Each cast is evaluated once: typed and raw values first, the checks then refer to them.
+    typed_and_raw = conformed.select(
+        *[typed(F.col(c.name), c.spark_type).alias(c.name) for c in entity.columns],
         *[F.col(c.name).alias(raw_name(c.name)) for c in entity.columns],
-        *[F.col(a) for a in AUDIT_NAMES],
-        missing_before.alias("_missing_before"),
-        missing_after.alias("_missing_after"),
-    )
-    error = (F.when(F.size("_missing_before") > 0, F.lit(MISSING_VALUE))
-             .when(F.size("_missing_after") > 0, F.lit(CAST_FAILURE)))
-    failing = (F.when(F.size("_missing_before") > 0, F.col("_missing_before"))
-               .when(F.size("_missing_after") > 0, F.col("_missing_after")))
-    return staged.select(
-        *[c for c in staged.columns if c not in ("_missing_before", "_missing_after")],
-        error.alias("_error_type"),
-        failing.alias("_missing_columns"),
-    )
+        *[F.col(a) for a in AUDIT_NAMES])
+    raw = {c.name: F.col(raw_name(c.name)) for c in entity.columns}
+    cast = {c.name: F.col(c.name) for c in entity.columns}
+    required = entity.required_values
+    before = _null_columns(raw, required)
+    after = _null_columns(cast, required)
+    any_before = F.lit(False)
+    any_after = F.lit(False)
+    for n in required:
+        any_before = any_before | raw[n].isNull()
+        any_after = any_after | cast[n].isNull()
+    error = F.when(any_before, F.lit(MISSING_VALUE)).when(any_after, F.lit(CAST_FAILURE))
+    failing = F.when(any_before, before).when(any_after, after)
+    return typed_and_raw.select("*", error.alias("_error_type"), failing.alias("_missing_columns"))
 
 
 def accepted_rows(classified: DataFrame) -> DataFrame:

@@ -55,3 +55,27 @@ def lookup(fact: DataFrame, dim: DataFrame, keys: Sequence[str], how: str = "lef
     if dim.count() <= broadcast_rows:
         return fact.join(F.broadcast(dim), list(keys), how)
     return skew_safe_lookup(fact, dim, keys, how, hot_rows)
+
+
+# Salt buckets used when a key list is too large to broadcast.
+DEFAULT_SALT_BUCKETS = 64
+
+
+def keep_keys(df: DataFrame, keys: DataFrame, key: str, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+              salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+    """Rows of ``df`` whose ``key`` occurs in ``keys`` (a semi-join), without ever grouping ``df`` by key.
+
+    Typical use: the Bronze rows of the batches a run must process.  A batch is a
+    whole workbook, so partitioning rows by batch id would put each workbook in
+    one task.  The key list is counted first; up to ``broadcast_rows`` keys it is
+    broadcast and ``df`` is filtered where it lies.  Beyond that, each row of
+    ``df`` gets a salt from a hash of its own content and the key list is
+    replicated once per salt value, so one key's rows spread over
+    ``salt_buckets`` tasks of the shuffle join.
+    """
+    distinct = keys.select(key).distinct()
+    if distinct.count() <= broadcast_rows:
+        return df.join(F.broadcast(distinct), key, "left_semi")
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), salt_buckets))
+    replicated = distinct.select(key, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_salt"))
+    return salted.join(replicated, [key, "_salt"], "left_semi").drop("_salt")

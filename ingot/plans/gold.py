@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from pyspark.sql import types as T
 from ..functions.dates import calendar_columns, date_key
 from ..operators.cleanse import accepted_rows, classify
 from ..operators.dedup import latest_per_key
-from ..operators.joins import lookup
+from ..operators.joins import keep_keys, lookup
 from ..operators.merge import assert_unique_keys, load_numbers, scd2_merge, upsert
 from ..sources.store import Store
 from ..specs import (DIMENSIONS, ENTITIES, FACTS, UNKNOWN_SHIPPER_ID, UNKNOWN_SHIPPER_NAME, Dimension,
@@ -78,8 +80,8 @@ def key_states(bronze: DataFrame, dim: Dimension, loads: DataFrame) -> DataFrame
     exactly the key's cleansed row after the load.
     """
     entity = ENTITIES[dim.source_entity]
-    rows = accepted_rows(classify(bronze.join(loads.select(F.col("batch_id").alias("_batch_id")),
-                                              "_batch_id", "left_semi"), entity))
+    batch_ids = loads.select(F.col("batch_id").alias("_batch_id"))
+    rows = accepted_rows(classify(keep_keys(bronze, batch_ids, "_batch_id"), entity))
     last = latest_per_key(rows, [dim.natural_key, "_batch_id"], [F.col("_row_no").desc()])
     return last.join(loads.select(F.col("batch_id").alias("_batch_id"), F.col("ingested_at").alias("load_at"),
                                   "load_no"), "_batch_id").select(dim.natural_key, *dim.attributes,
@@ -111,9 +113,8 @@ def refresh_scd2(store: Store, bronze: DataFrame, name: str, run_at: Column,
         cols = [c.name for c in dim.columns]
         store.replace(name, merged.select(*cols))
         n = loads.count()
-        store.append(DIM_LOADS, loads.select(F.lit(name).alias("dimension"), "batch_id", "ingested_at",
-                                             "load_no", run_at.cast("timestamp").alias("applied_at")),
-                     ["dimension"])
+        store.append(f"{DIM_LOADS}/dimension={name}", loads.select(
+            "batch_id", "ingested_at", "load_no", run_at.cast("timestamp").alias("applied_at")))
         return n
     finally:
         loads.unpersist()
@@ -179,14 +180,18 @@ def calendar(orders: DataFrame) -> DataFrame:
 
 
 def refresh_static_dims(store: Store) -> dict:
-    out = {}
-    out["dim_category"] = merge_into(store, "dim_category", dim_category_source(store),
-                                             ["category_id"], dim_schema("dim_category"))
-    out["dim_division"] = merge_into(store, "dim_division", dim_division_source(store),
-                                             ["division_id"], dim_schema("dim_division"))
-    out["dim_date"] = merge_into(store, "dim_date", calendar(read_silver(store, "orders")),
-                                         ["date_id"], dim_schema("dim_date"), check_keys=False)
-    return out
+    """Upsert the category, division and date dimensions from the cleansed tables."""
+    jobs = {
+        "dim_category": lambda: merge_into(store, "dim_category", dim_category_source(store), ["category_id"],
+                                           dim_schema("dim_category")),
+        "dim_division": lambda: merge_into(store, "dim_division", dim_division_source(store), ["division_id"],
+                                           dim_schema("dim_division")),
+        "dim_date": lambda: merge_into(store, "dim_date", calendar(read_silver(store, "orders")), ["date_id"],
+                                       dim_schema("dim_date"), check_keys=False),
+    }
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 # ---------------------------------------------------------------------------
@@ -255,8 +260,8 @@ def load_fact(store: Store, name: str, run_at: Column) -> dict:
         row = store.spark.createDataFrame(
             [(name, metrics["source_rows"], metrics["inserted"], metrics["updated"], metrics["total_rows"])],
             "fact string, source_rows bigint, inserted bigint, updated bigint, total_rows bigint")
-        store.append(FACT_LOADS, row.select("fact", run_at.cast("timestamp").alias("loaded_at"), "source_rows",
-                                            "inserted", "updated", "total_rows"), ["fact"])
+        store.append(f"{FACT_LOADS}/fact={name}", row.select(
+            run_at.cast("timestamp").alias("loaded_at"), "source_rows", "inserted", "updated", "total_rows"))
         return metrics
     finally:
         source.unpersist()

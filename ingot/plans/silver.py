@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from ..operators.cleanse import CAST_FAILURE, MISSING_VALUE, accepted_rows, classify, quarantine_records
 from ..operators.dedup import latest_per_key
+from ..operators.joins import keep_keys
 from ..sources.store import Store
 from ..specs import ENTITIES, LEDGER_COLUMNS, QUARANTINE_COLUMNS, Entity, schema_of
 
@@ -59,27 +60,38 @@ def silver_view(df: DataFrame, entity: Entity) -> DataFrame:
     return df.select(*[c.name for c in entity.columns])
 
 
-def pending_batches(bronze: DataFrame, ledger: DataFrame, table_name: str) -> DataFrame:
-    """Bronze rows of batches the ledger does not list as done for this entity."""
+def pending_batch_list(bronze: DataFrame, ledger: DataFrame, table_name: str,
+                       only_batches: DataFrame | None = None) -> DataFrame:
+    """``(_batch_id, ingested_at)`` of the Bronze batches the ledger does not list as done.
+
+    Computed from the batch column alone with map-side partial aggregation, so it
+    costs one narrow scan and a shuffle of one row per batch and task.
+    """
     done = ledger.filter(F.col("table_name") == table_name).select(F.col("batch_id").alias("_batch_id"))
-    return bronze.join(done, "_batch_id", "left_anti")
+    batches = (bronze.groupBy("_batch_id").agg(F.max("_ingested_at").alias("ingested_at"))
+               .join(done, "_batch_id", "left_anti"))
+    if only_batches is not None:
+        batches = batches.join(only_batches.select("_batch_id").distinct(), "_batch_id", "left_semi")
+    return batches
 
 
-def winners(classified: DataFrame, entity: Entity) -> DataFrame:
-    """Latest accepted row per key: latest ``_ingested_at``, then ``_batch_id``, then ``_row_no``."""
-    cols = [c.name for c in entity.columns] + LINEAGE_NAMES
-    return latest_per_key(accepted_rows(classified).select(*cols), list(entity.keys))
+def candidates(classified: DataFrame, entity: Entity) -> DataFrame:
+    """Accepted rows with their lineage, in the stored layout."""
+    return accepted_rows(classified).select(*[c.name for c in entity.columns], *LINEAGE_NAMES)
 
 
-def merge_latest(target: DataFrame, source: DataFrame, entity: Entity) -> DataFrame:
-    """Upsert by key where the newer row wins, by its lineage.
+def merge_latest(target: DataFrame, accepted: DataFrame, entity: Entity) -> DataFrame:
+    """Upsert by key where the newest row wins, by its lineage.
 
-    Batches normally arrive in ingestion order, so this is the classic "source
-    overwrites target" upsert; comparing lineage makes it also right when an
-    older batch is cleansed after a newer one.  Nothing is ever deleted.  It is
-    one shuffle of both sides by key, like a merge join.
+    Deduplicating the new rows and merging them into the table is one window
+    over both: the latest row per key by ``_ingested_at``, ``_batch_id`` and
+    ``_row_no``.  Batches normally arrive in ingestion order, so this is the
+    classic "source overwrites target" upsert; comparing lineage keeps it right
+    when an older batch is cleansed after a newer one.  Nothing is deleted, and a
+    rejected row can never displace an accepted one because it is not a
+    candidate.  One shuffle of both sides by key.
     """
-    return latest_per_key(target.unionByName(source.select(*target.columns)), list(entity.keys))
+    return latest_per_key(target.unionByName(accepted.select(*target.columns)), list(entity.keys))
 
 
 @dataclass
@@ -88,6 +100,12 @@ class CleansingResult:
     batches: int
 
 
+def log_path(log: str, entity: str) -> str:
+    """Each entity's part of a shared log lives in a folder of its own, so cleansing runs of
+    different entities can write concurrently without touching each other's files."""
+    return f"{log}/table_name={entity}"
+
+
 def cleanse_entity(store: Store, bronze: DataFrame, entity: Entity, run_at: Column,
                    only_batches: DataFrame | None = None) -> CleansingResult:
     """Run one cleansing pass of ``entity`` over its pending Bronze batches.
@@ -96,47 +114,43 @@ def cleanse_entity(store: Store, bronze: DataFrame, entity: Entity, run_at: Colu
     some batches, e.g. everything ingested before a cutoff.
     """
     ledger = store.read_log(LEDGER, LEDGER_SCHEMA)
-    pending = pending_batches(bronze, ledger, entity.name)
-    if only_batches is not None:
-        pending = pending.join(only_batches.select("_batch_id").distinct(), "_batch_id", "left_semi")
-    classified = classify(pending, entity).persist(StorageLevel.MEMORY_AND_DISK)
+    batches = pending_batch_list(bronze, ledger, entity.name, only_batches).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = None
     try:
-        stats = (classified.groupBy("_batch_id").agg(
-            F.max("_ingested_at").alias("ingested_at"),
-            F.count(F.lit(1)).alias("input_rows"),
-            F.count_if(F.col("_error_type") == MISSING_VALUE).alias("missing_value"),
-            F.count_if(F.col("_error_type") == CAST_FAILURE).alias("cast_failure"),
-            F.count_if(F.col("_error_type").isNull()).alias("accepted"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
-        n_batches = stats.count()
+        n_batches = batches.count()
         if n_batches == 0:
             return CleansingResult(entity.name, 0)
+        pending = keep_keys(bronze, batches, "_batch_id")
+        classified = classify(pending, entity).persist(StorageLevel.MEMORY_AND_DISK)
 
-        store.overwrite_partitions(QUARANTINE, quarantine_records(classified, entity, run_at),
-                                   ["table_name", "batch_id"])
+        quarantine = quarantine_records(classified, entity, run_at).drop("table_name")
+        store.overwrite_partitions(log_path(QUARANTINE, entity.name), quarantine, ["batch_id"])
 
         target = store.read(entity.silver_table, stored_schema(entity))
-        store.replace(entity.silver_table, merge_latest(target, winners(classified, entity), entity))
+        store.replace(entity.silver_table, merge_latest(target, candidates(classified, entity), entity))
+
+        stats = classified.groupBy("_batch_id").agg(
+            F.count(F.lit(1)).alias("input_rows"),
+            F.count_if(F.col("_error_type") == MISSING_VALUE).alias("missing_value"),
+            F.count_if(F.col("_error_type") == CAST_FAILURE).alias("cast_failure"),
+            F.count_if(F.col("_error_type").isNull()).alias("accepted"))
+        store.overwrite_partitions(log_path(FUNNEL_LOG, entity.name), stats.withColumnRenamed(
+            "_batch_id", "batch_id"), ["batch_id"])
 
         silver = store.read(entity.silver_table, stored_schema(entity))
-        merged_by_batch = (silver.join(stats.select("_batch_id"), "_batch_id", "left_semi")
-                           .groupBy("_batch_id").agg(F.count(F.lit(1)).alias("rows_merged")))
-        store.overwrite_partitions(FUNNEL_LOG, stats.select(
-            F.lit(entity.name).alias("table_name"), F.col("_batch_id").alias("batch_id"),
-            "input_rows", "missing_value", "cast_failure", "accepted"), ["table_name", "batch_id"])
-        ledger_rows = stats.join(merged_by_batch, "_batch_id", "left").select(
-            F.lit(entity.name).alias("table_name"),
-            F.col("_batch_id").alias("batch_id"),
-            F.col("ingested_at"),
-            run_at.cast("timestamp").alias("processed_at"),
+        merged = (keep_keys(silver.select("_batch_id"), batches, "_batch_id")
+                  .groupBy("_batch_id").agg(F.count(F.lit(1)).alias("rows_merged")))
+        ledger_rows = batches.join(merged, "_batch_id", "left").select(
+            F.col("_batch_id").alias("batch_id"), "ingested_at", run_at.cast("timestamp").alias("processed_at"),
             F.coalesce(F.col("rows_merged"), F.lit(0)).cast("bigint").alias("rows_merged"),
             F.lit("SUCCESS").alias("status"))
         # The ledger is written last: a batch counts as done only once everything above is committed.
-        store.append(LEDGER, ledger_rows.select(*[f.name for f in LEDGER_SCHEMA]), ["table_name"])
-        stats.unpersist()
+        store.append(log_path(LEDGER, entity.name), ledger_rows)
         return CleansingResult(entity.name, n_batches)
     finally:
-        classified.unpersist()
+        batches.unpersist()
+        if classified is not None:
+            classified.unpersist()
 
 
 def funnel(store: Store, entities=None) -> DataFrame:

@@ -8,6 +8,7 @@ their log lists, and facts and marts are restated in full.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ from ..specs import ENTITIES, ENTITY_NAMES
 from . import gold, marts, silver
 
 SCD2_DIMENSIONS = ("dim_customers", "dim_products", "dim_shippers")
+# Independent tables of one step are processed as concurrent Spark jobs; each writes only its own folders.
+CONCURRENT_JOBS = 4
 FACT_NAMES = ("fact_orders", "fact_order_lines", "fact_shipments")
 
 
@@ -28,6 +31,15 @@ def clock(at: dt.datetime | None = None) -> Column:
     return F.lit(at).cast("timestamp")
 
 
+def _concurrently(fn, items):
+    """Run ``fn`` over ``items`` as concurrent Spark jobs and return the results in order."""
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(CONCURRENT_JOBS, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 @dataclass
 class RefreshReport:
     cleansed_batches: dict[str, int] = field(default_factory=dict)
@@ -51,22 +63,20 @@ class Warehouse:
     # -- steps ---------------------------------------------------------------
     def cleanse(self, bronze: dict[str, DataFrame], run_at: Column, entities=ENTITY_NAMES,
                 only_batches: DataFrame | None = None) -> dict[str, int]:
-        done = {}
-        for name in entities:
-            done[name] = silver.cleanse_entity(self.store, bronze[name], ENTITIES[name], run_at,
+        def one(name):
+            return name, silver.cleanse_entity(self.store, bronze[name], ENTITIES[name], run_at,
                                                only_batches).batches
-        return done
+        return dict(_concurrently(one, entities))
 
     def version_dimensions(self, bronze: dict[str, DataFrame], run_at: Column, names=SCD2_DIMENSIONS,
                            only_batches: DataFrame | None = None) -> dict[str, int]:
-        out = {}
-        for name in names:
+        def one(name):
             entity = gold.DIMENSIONS[name].source_entity
-            out[name] = gold.refresh_scd2(self.store, bronze[entity], name, run_at, only_batches)
-        return out
+            return name, gold.refresh_scd2(self.store, bronze[entity], name, run_at, only_batches)
+        return dict(_concurrently(one, names))
 
     def load_facts(self, run_at: Column, names=FACT_NAMES) -> dict[str, dict]:
-        return {name: gold.load_fact(self.store, name, run_at) for name in names}
+        return dict(_concurrently(lambda name: (name, gold.load_fact(self.store, name, run_at)), names))
 
     # -- the whole refresh ---------------------------------------------------
     def refresh(self, bronze: dict[str, DataFrame], at: dt.datetime | None = None,

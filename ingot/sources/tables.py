@@ -7,6 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from ..specs import ENTITIES
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one split per core.
+
+    A large table arrives in many files and row groups and is read in parallel
+    as it is; a small extract written as one row group would otherwise put all
+    of its (regex-heavy) cleansing into a single task.  Only then is it
+    redistributed, round robin, before any work is done on it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -14,4 +28,4 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_bronze(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The eight Bronze tables, keyed by entity name."""
-    return {name: read_table(spark, folder, e.bronze_table) for name, e in ENTITIES.items()}
+    return {name: spread(read_table(spark, folder, e.bronze_table)) for name, e in ENTITIES.items()}

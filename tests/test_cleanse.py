@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ingot.operators.cleanse import CAST_FAILURE, MISSING_VALUE, classify, quarantine_records
-from ingot.plans.silver import winners
+from ingot.plans.silver import candidates, merge_latest, stored_schema
 from ingot.specs import ENTITIES
 
 T1 = dt.datetime(2024, 1, 1)
@@ -38,7 +38,8 @@ def test_classification_and_winners(spark):
     assert status[("b2", 3)] == (CAST_FAILURE, ["order_date"])
     assert status[("b2", 4)] == (CAST_FAILURE, ["employee_id"])
     assert status[("b1", 3)] == (None, None)
-    w = {r["order_id"]: r for r in winners(c, e).collect()}
+    empty = spark.createDataFrame([], stored_schema(e))
+    w = {r["order_id"]: r for r in merge_latest(empty, candidates(c, e), e).collect()}
     assert sorted(w) == [1, 2, 5]
     assert str(w[1]["freight"]) == "4.50" and w[1]["_batch_id"] == "b2"
     assert w[2]["freight"] is None and w[2]["_batch_id"] == "b1"  # rejected newer row never displaces
