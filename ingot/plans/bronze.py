@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators import routing
@@ -142,3 +142,116 @@ def replay_with_widening(store: Store, bronze: DataFrame, name: str) -> DataFram
         store.append(name, batch.withColumnRenamed("_batch_id", "batch"), ["batch"])
     widened = store.spark.read.option("mergeSchema", "true").parquet(store.path(name))
     return widened.withColumnRenamed("batch", "_batch_id").select(*bronze.columns)
+
+
+# ---------------------------------------------------------------------------
+# Workbooks -> Bronze
+
+
+def list_landing(store: Store, landing_dir: str) -> DataFrame:
+    """The files lying directly in the landing folder: ``(file_id, file_name, folder, landed_at, size_bytes)``.
+
+    Listed through the file system, not a file source, so empty files are seen
+    too; only names and sizes pass through the driver.
+    """
+    path = store._Path(landing_dir)
+    fs = path.getFileSystem(store.spark.sparkContext._jsc.hadoopConfiguration())
+    rows = []
+    if fs.exists(path):
+        for st in fs.listStatus(path):
+            if st.isFile():
+                name = st.getPath().getName()
+                rows.append((name, "landing", st.getModificationTime(), st.getLen()))
+    files = store.spark.createDataFrame(rows, "file_name string, folder string, mtime bigint, size_bytes bigint")
+    return files.select(F.xxhash64("file_name").alias("file_id"), "file_name", "folder",
+                        F.timestamp_millis("mtime").alias("landed_at"), "size_bytes")
+
+
+def _decoded(spark, landing_dir: str) -> DataFrame:
+    from pyspark import cloudpickle
+
+    from ..sources import workbook
+    # The decoder travels with the task, so executors need no installed copy of this package.
+    cloudpickle.register_pickle_by_value(workbook)
+    OUTPUT_SCHEMA, decode_files = workbook.OUTPUT_SCHEMA, workbook.decode_files
+    raw = (spark.read.format("binaryFile").option("pathGlobFilter", f"*{routing.WORKBOOK_SUFFIX}")
+           .option("recursiveFileLookup", "false").load(landing_dir))
+    decoded = raw.select("path", "content").mapInPandas(decode_files, OUTPUT_SCHEMA)
+    name = F.url_decode(F.regexp_extract("path", r"[^/]+$", 0))
+    return decoded.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"), "*")
+
+
+def _content_hashes(spark, landing_dir: str) -> DataFrame:
+    """SHA-256 of every workbook's bytes, computed where the file is read."""
+    raw = (spark.read.format("binaryFile").option("pathGlobFilter", f"*{routing.WORKBOOK_SUFFIX}")
+           .option("recursiveFileLookup", "false").load(landing_dir))
+    name = F.url_decode(F.regexp_extract("path", r"[^/]+$", 0))
+    return raw.select(F.xxhash64(name).alias("file_id"), F.sha2("content", 256).alias("content_sha"))
+
+
+def ingest_workbooks(spark, store: Store, landing_dir: str, run_at: Column,
+                     bronze_prefix: str = "bronze") -> DataFrame:
+    """Load every new workbook of ``landing_dir`` into the eight Bronze tables; return the file outcomes.
+
+    Each file is decoded in its own task; its sheets are routed to entities by
+    header; accepted files become one batch each, whose rows are appended to the
+    Bronze table of their entity under the sheet's own headers (new headers widen
+    the table), stamped with source file, sheet row, ingestion time and batch id.
+    Rejected and unreadable files only get a ledger row.  The ledger is written
+    last, so an interrupted run is simply repeated.
+    """
+    ledger = store.read_log(FILE_LEDGER, FILE_LEDGER_SCHEMA)
+    files = routing.scan_landing(list_landing(store, landing_dir), ledger).persist(StorageLevel.MEMORY_AND_DISK)
+    if files.count() == 0:
+        files.unpersist()
+        return spark.createDataFrame([], FILE_LEDGER_SCHEMA)
+    decoded = _decoded(spark, landing_dir).join(files.select("file_id"), "file_id", "left_semi") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sheets = decoded.filter(F.col("kind") == "sheet").select(
+            "file_id", "sheet_no", "sheet_name", F.col("cells").alias("headers"))
+        routed = routing.route_sheets(sheets, routing.header_specs(spark))
+        outcomes = routing.file_outcomes(routing.workbook_verdicts(files, routed))
+        # One batch per accepted file, ordered by landing time so later files win ties within a run.
+        order = Window.orderBy("landed_at", "file_name")
+        hashes = _content_hashes(spark, landing_dir)
+        accepted = (outcomes.filter(F.col("outcome") == "processed").join(files, ["file_id", "file_name"])
+                    .join(hashes, "file_id", "left"))
+        batches = (accepted
+                   .select("file_id", batch_id_of(accepted).alias("_batch_id"),
+                           (run_at.cast("timestamp") + F.make_dt_interval(
+                               secs=F.row_number().over(order).cast("decimal(18,6)") / 1000000))
+                           .alias("_ingested_at")))
+        matched = (routed.filter(F.col("status") == routing.MATCHED)
+                   .join(sheets.select("file_id", "sheet_no", "headers"), ["file_id", "sheet_no"])
+                   .join(F.broadcast(batches), "file_id"))
+        sheet_headers = matched.select("entity", F.explode("headers").alias("h")).distinct().collect()
+        rows = decoded.filter(F.col("kind") == "row").select("file_id", "file_name", "sheet_no", "row_no", "cells")
+        for name in ENTITY_NAMES:
+            e = ENTITIES[name]
+            extra = sorted({r["h"] for r in sheet_headers if r["entity"] == name and r["h"]} - set(e.headers))
+            part = rows.join(matched.filter(F.col("entity") == name), ["file_id", "sheet_no"])
+            cells = [F.when(F.array_position("headers", h) > 0,
+                            F.try_element_at("cells", F.array_position("headers", h).cast("int"))).alias(h)
+                     for h in e.headers + extra]
+            table = part.select(*cells, F.col("file_name").alias("_source_file"), F.col("row_no").alias("_row_no"),
+                                "_ingested_at", "_batch_id")
+            store.append(f"{bronze_prefix}/{e.bronze_table}", table, ["_batch_id"])
+        ledger_rows = outcomes.join(batches, "file_id", "left").select(
+            "file_id", "file_name", "outcome", "reason", F.col("_batch_id").alias("batch_id"),
+            run_at.cast("timestamp").alias("recorded_at"))
+        store.append(FILE_LEDGER, ledger_rows)
+        return store.read_log(FILE_LEDGER, FILE_LEDGER_SCHEMA)
+    finally:
+        decoded.unpersist()
+        files.unpersist()
+
+
+def read_ingested_bronze(spark, store: Store, bronze_prefix: str = "bronze") -> dict[str, DataFrame]:
+    """The Bronze tables written by :func:`ingest_workbooks`, widened to every header seen so far."""
+    out = {}
+    for name in ENTITY_NAMES:
+        e = ENTITIES[name]
+        path = store.path(f"{bronze_prefix}/{e.bronze_table}")
+        out[name] = spark.read.option("mergeSchema", "true").parquet(path)
+    return out

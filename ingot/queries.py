@@ -362,9 +362,3 @@ def warehouse_stream_refresh(spark, source_dir):
     wh = Warehouse(spark, new_run_folder(spark, "stream-refresh"))
     refresh_as_stream(spark, source_dir, wh, f"{wh.root}/_checkpoints/refresh")
     return wh.store.read(marts.SALES_BY_MONTH)
-
-
-def bronze_ingest(spark, source_dir, workbooks_dir: str):
-    """Ingest the workbooks in ``workbooks_dir`` into a fresh Bronze layer and return the file ledger."""
-    store = Store(spark, new_run_folder(spark, "bronze"))
-    return bronze_plans.ingest_workbooks(spark, store, workbooks_dir, clock())
