@@ -224,7 +224,7 @@ def ingest_workbooks(spark, store: Store, landing_dir: str, run_at: Column,
                            .alias("_ingested_at")))
         matched = (routed.filter(F.col("status") == routing.MATCHED)
                    .join(sheets.select("file_id", "sheet_no", "headers"), ["file_id", "sheet_no"])
-                   .join(F.broadcast(batches), "file_id"))
+                   .join(batches, "file_id"))
         sheet_headers = matched.select("entity", F.explode("headers").alias("h")).distinct().collect()
         rows = decoded.filter(F.col("kind") == "row").select("file_id", "file_name", "sheet_no", "row_no", "cells")
         for name in ENTITY_NAMES:

@@ -52,13 +52,24 @@ def null_profile(store: Store) -> DataFrame:
     return _union(frames)
 
 
+def _child_key_counts(store: Store, child: str, col: str) -> DataFrame:
+    """Rows per child key value.  Counting first (with map-side partial aggregation) means a key
+    that holds a third of the child rows reaches the parent join as a single row."""
+    return read_silver(store, child).groupBy(F.col(col).alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _missing_parents(store: Store, child: str, col: str, parent: str, pkey: str) -> DataFrame:
+    """Child key values (NULL included) absent from the parent's keys, with their row counts."""
+    parents = read_silver(store, parent).select(F.col(pkey).alias("key_value")).distinct()
+    return _child_key_counts(store, child, col).join(parents, "key_value", "left_anti")
+
+
 def orphan_rows(store: Store) -> DataFrame:
     """Child rows without a parent (a NULL child key counts as an orphan)."""
     frames = []
     for child, col, parent, pkey in RELATIONS:
-        parents = read_silver(store, parent).select(F.col(pkey).alias("_parent_key"), F.lit(True).alias("_p"))
-        kids = read_silver(store, child).select(F.col(col).alias("_parent_key"))
-        n = kids.join(parents, "_parent_key", "left").agg(F.count_if(F.col("_p").isNull()).alias("violations"))
+        n = _missing_parents(store, child, col, parent, pkey).agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("violations"))
         frames.append(n.select(F.lit("orphan").alias("check"), F.lit(child).alias("table_name"),
                                F.lit(col).alias("subject"), F.col("violations").cast("bigint")))
     return _union(frames)
@@ -81,10 +92,7 @@ def orphan_keys(store: Store) -> DataFrame:
     """Distinct child key values missing from the parent, with their row counts."""
     frames = []
     for child, col, parent, pkey in RELATIONS:
-        parents = read_silver(store, parent).select(F.col(pkey).alias("key_value"))
-        counts = (read_silver(store, child).groupBy(F.col(col).alias("key_value"))
-                  .agg(F.count(F.lit(1)).alias("rows")))
-        missing = counts.join(parents, "key_value", "left_anti")
+        missing = _missing_parents(store, child, col, parent, pkey)
         frames.append(missing.select(F.lit(f"{child}.{col}\u2192{parent}").alias("relation"),
                                      F.col("key_value").cast("int"), F.col("rows").cast("bigint")))
     return _union(frames)
@@ -158,11 +166,13 @@ def gold_sanity_check(store: Store) -> DataFrame:
     frames.append(calendar_gaps(read_dim(store, "dim_date")).select(
         F.lit("calendar_gaps").alias("check"), F.lit("dim_date").alias("table_name"),
         F.lit("full_date").alias("subject"), F.col("violations").cast("bigint")))
-    orders = read_fact(store, "fact_orders")
-    shippers = read_dim(store, "dim_shippers").select("shipper_sk", F.lit(True).alias("_known"))
-    ship = orders.select("shipper_sk").join(shippers, "shipper_sk", "left").agg(
-        F.count_if(F.col("shipper_sk").isNotNull() & F.col("_known").isNull()).alias("shipper_dangling"),
-        F.count_if(F.col("shipper_sk").isNull()).alias("shipper_null"))
+    # A handful of shipper keys carry every order: count per key first, then look the keys up.
+    per_key = read_fact(store, "fact_orders").groupBy("shipper_sk").agg(F.count(F.lit(1)).alias("n"))
+    shippers = read_dim(store, "dim_shippers").select("shipper_sk", F.lit(True).alias("_known")).distinct()
+    ship = per_key.join(shippers, "shipper_sk", "left").agg(
+        F.coalesce(F.sum(F.when(F.col("shipper_sk").isNotNull() & F.col("_known").isNull(), F.col("n"))),
+                   F.lit(0)).alias("shipper_dangling"),
+        F.coalesce(F.sum(F.when(F.col("shipper_sk").isNull(), F.col("n"))), F.lit(0)).alias("shipper_null"))
     frames.append(ship.unpivot([], ship.columns, "check", "violations").select(
         "check", F.lit("fact_orders").alias("table_name"), F.lit("shipper_sk").alias("subject"),
         F.col("violations").cast("bigint")))
@@ -180,10 +190,12 @@ def gold_sanity_check(store: Store) -> DataFrame:
 
 def shipment_dates_outside_calendar(store: Store) -> DataFrame:
     dates = read_dim(store, "dim_date").select(F.col("date_id").alias("shipment_date_id"))
-    ships = read_fact(store, "fact_shipments")
-    outside = ships.join(dates, "shipment_date_id", "left_anti")
     month = (F.year("shipment_date") * 10000 + F.month("shipment_date") * 100 + 1).cast("int")
-    return outside.groupBy(month.alias("shipment_month_id")).agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
+    # Lines per shipment day first: the calendar lookup then sees one row per day, however busy the day.
+    per_day = read_fact(store, "fact_shipments").groupBy("shipment_date_id", month.alias("shipment_month_id")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    outside = per_day.join(dates, "shipment_date_id", "left_anti")
+    return outside.groupBy("shipment_month_id").agg(F.sum("n").cast("bigint").alias("lines"))
 
 
 def dimension_merge_summary(store: Store) -> DataFrame:

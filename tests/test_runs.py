@@ -57,3 +57,12 @@ def test_funnel_balances_and_facts_are_unique(spark, small_dir):
 def test_compaction_keeps_rows(spark, small_dir):
     raw = spark.read.parquet(f"{small_dir}/bronze_order_details.parquet")
     assert spark_rows(queries.compact_order_lines(spark, small_dir)) == spark_rows(raw)
+
+
+def test_stream_refresh_equals_batch_refresh(spark, small_dir):
+    from ingot.streaming.warehouse_stream import refresh_as_stream
+    wh = Warehouse(spark, new_run_folder(spark, "stream-refresh"))
+    refresh_as_stream(spark, small_dir, wh, f"{wh.root}/_checkpoints/refresh")
+    cols = ["date_id", "division_id", "category_id", "total_revenue", "total_cost", "total_margin"]
+    assert spark_rows(wh.store.read("sales_by_month"), cols) == spark_rows(
+        queries.sales_by_month(spark, small_dir), cols)
