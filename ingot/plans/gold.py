@@ -89,8 +89,12 @@ def key_states(bronze: DataFrame, dim: Dimension, loads: DataFrame) -> DataFrame
 
 
 def refresh_scd2(store: Store, bronze: DataFrame, name: str, run_at: Column,
-                 only_batches: DataFrame | None = None) -> int:
-    """Apply every cleansed but not yet applied load to a type-2 dimension; returns the loads applied."""
+                 only_batches: DataFrame | None = None) -> dict:
+    """Apply every cleansed but not yet applied load to a type-2 dimension.
+
+    Returns the number of loads applied and, observed while the new version is
+    written, the new keys, expired versions and new versions of this merge.
+    """
     dim = DIMENSIONS[name]
     entity = ENTITIES[dim.source_entity]
     log = store.read_log(DIM_LOADS, DIM_LOADS_SCHEMA).filter(F.col("dimension") == name)
@@ -103,19 +107,23 @@ def refresh_scd2(store: Store, bronze: DataFrame, name: str, run_at: Column,
     last_load = log.agg(F.max("load_no")).first()[0] or 0
     loads = load_numbers(pending.distinct(), last_load + 1).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if loads.count() == 0:
-            return 0
+        n = loads.count()
+        if n == 0:
+            return {"loads": 0, "new_keys": 0, "expired": 0, "new_versions": 0}
         states = key_states(bronze, dim, loads)
         current = read_dim(store, name)
         if name == "dim_shippers":
             states = _with_unknown_shipper(states, current, loads)
         merged = scd2_merge(current, states, dim.natural_key, dim.tracked, dim.attributes, dim.surrogate_key)
         cols = [c.name for c in dim.columns]
+        obs = Observation(f"versions_{name}")
+        merged = merged.observe(obs, *[F.count_if(F.col("_action") == a).alias(a)
+                                       for a in ("new_key", "expired", "new_version")])
         store.replace(name, merged.select(*cols))
-        n = loads.count()
+        m = obs.get
         store.append(f"{DIM_LOADS}/dimension={name}", loads.select(
             "batch_id", "ingested_at", "load_no", run_at.cast("timestamp").alias("applied_at")))
-        return n
+        return {"loads": n, "new_keys": m["new_key"], "expired": m["expired"], "new_versions": m["new_version"]}
     finally:
         loads.unpersist()
 

@@ -43,13 +43,14 @@ def _concurrently(fn, items):
 @dataclass
 class RefreshReport:
     cleansed_batches: dict[str, int] = field(default_factory=dict)
-    dimension_loads: dict[str, int] = field(default_factory=dict)
+    dimension_loads: dict[str, dict] = field(default_factory=dict)
+    static_dimensions: dict[str, dict] = field(default_factory=dict)
     facts: dict[str, dict] = field(default_factory=dict)
     marts_rebuilt: bool = False
 
     @property
     def had_work(self) -> bool:
-        return any(self.cleansed_batches.values()) or any(self.dimension_loads.values())
+        return any(self.cleansed_batches.values()) or any(d["loads"] for d in self.dimension_loads.values())
 
 
 class Warehouse:
@@ -69,7 +70,7 @@ class Warehouse:
         return dict(_concurrently(one, entities))
 
     def version_dimensions(self, bronze: dict[str, DataFrame], run_at: Column, names=SCD2_DIMENSIONS,
-                           only_batches: DataFrame | None = None) -> dict[str, int]:
+                           only_batches: DataFrame | None = None) -> dict[str, dict]:
         def one(name):
             entity = gold.DIMENSIONS[name].source_entity
             return name, gold.refresh_scd2(self.store, bronze[entity], name, run_at, only_batches)
@@ -89,7 +90,7 @@ class Warehouse:
         report.dimension_loads = self.version_dimensions(bronze, run_at, only_batches=only_batches)
         if not report.had_work and self.store.has(marts.SALES_BY_MONTH):
             return report
-        gold.refresh_static_dims(self.store)
+        report.static_dimensions = gold.refresh_static_dims(self.store)
         report.facts = self.load_facts(run_at)
         marts.rebuild_marts(self.store)
         report.marts_rebuilt = True

@@ -349,10 +349,12 @@ def warehouse_refresh(spark, source_dir):
     for run, r in reports:
         for name, n in r.cleansed_batches.items():
             rows.append((run, "cleanse", name, n))
-        for name, n in r.dimension_loads.items():
-            rows.append((run, "version", name, n))
-        for name, m in r.facts.items():
-            rows.append((run, "load", name, m["total_rows"]))
+        for name, m in r.dimension_loads.items():
+            for k in ("loads", "new_keys", "expired", "new_versions"):
+                rows.append((run, f"version.{k}", name, m[k]))
+        for name, m in list(r.static_dimensions.items()) + list(r.facts.items()):
+            for k in ("inserted", "updated", "total_rows"):
+                rows.append((run, f"load.{k}", name, m[k]))
         rows.append((run, "marts", "rebuilt", int(r.marts_rebuilt)))
     return spark.createDataFrame(rows, "run string, step string, target string, count bigint")
 
