@@ -148,3 +148,19 @@ def scd2_merge(dim: DataFrame, states: DataFrame, key: str, tracked: Sequence[st
         F.col("valid_to").isNull().alias("is_current"),
         action.alias("_action"))
     return history.unionByName(merged)
+
+
+def enforce_not_null(df: DataFrame, schema) -> DataFrame:
+    """Fail the write when a NOT NULL column of ``schema`` holds a NULL.
+
+    Parquet does not enforce nullability, so every non-nullable column is
+    wrapped in a check that raises inside the task; the job then fails before
+    its output is committed and readers keep the previous table version.
+    """
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if not f.nullable:
+            c = F.when(c.isNull(), F.raise_error(F.lit(f"NULL in NOT NULL column {f.name}"))).otherwise(c)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)

@@ -23,7 +23,7 @@ from ..functions.dates import calendar_columns, date_key
 from ..operators.cleanse import accepted_rows, classify
 from ..operators.dedup import latest_per_key
 from ..operators.joins import keep_keys, lookup
-from ..operators.merge import assert_unique_keys, load_numbers, scd2_merge, upsert
+from ..operators.merge import assert_unique_keys, enforce_not_null, load_numbers, scd2_merge, upsert
 from ..sources.store import Store
 from ..specs import (DIMENSIONS, ENTITIES, FACTS, UNKNOWN_SHIPPER_ID, UNKNOWN_SHIPPER_NAME, Dimension,
                      schema_of)
@@ -119,7 +119,7 @@ def refresh_scd2(store: Store, bronze: DataFrame, name: str, run_at: Column,
         obs = Observation(f"versions_{name}")
         merged = merged.observe(obs, *[F.count_if(F.col("_action") == a).alias(a)
                                        for a in ("new_key", "expired", "new_version")])
-        store.replace(name, merged.select(*cols))
+        store.replace(name, enforce_not_null(merged.select(*cols), dim_schema(name)))
         m = obs.get
         store.append(f"{DIM_LOADS}/dimension={name}", loads.select(
             "batch_id", "ingested_at", "load_no", run_at.cast("timestamp").alias("applied_at")))
@@ -160,7 +160,7 @@ def merge_into(store: Store, name: str, source: DataFrame, keys: list[str], sche
     merged = merged.observe(obs, F.count_if(F.col("_action") == "inserted").alias("inserted"),
                             F.count_if(F.col("_action") == "updated").alias("updated"),
                             F.count(F.lit(1)).alias("total_rows"))
-    store.replace(name, merged.drop("_action"))
+    store.replace(name, enforce_not_null(merged.drop("_action"), schema))
     m = dict(obs.get)
     m["source_rows"] = m["inserted"] + m["updated"]
     return m

@@ -212,3 +212,13 @@ def views(store: Store) -> dict[str, DataFrame]:
         "avg_revenue_per_transaction_customer": avg_revenue_per_transaction_customer(sbm, orders),
         "customer_growth_ytd_vs_lytd": customer_growth_ytd_vs_lytd(growth),
     }
+
+
+def publish_views(store: Store, prefix: str = "") -> list[str]:
+    """Register the sales views and the two marts as session views, so SQL users can query them by name."""
+    names = []
+    for name, df in {SALES_BY_MONTH: store.read(SALES_BY_MONTH), CUSTOMER_GROWTH: store.read(CUSTOMER_GROWTH),
+                     **views(store)}.items():
+        df.createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names

@@ -224,6 +224,7 @@ def marts_rebuild(spark, source_dir):
     """Rebuild both marts over the refreshed warehouse and list what was published, with row counts."""
     s = _store(spark, source_dir)
     marts.rebuild_marts(s)
+    marts.publish_views(s)
     published = {marts.SALES_BY_MONTH: s.read(marts.SALES_BY_MONTH),
                  marts.CUSTOMER_GROWTH: s.read(marts.CUSTOMER_GROWTH), **marts.views(s)}
     frames = [df.agg(F.count(F.lit(1)).alias("rows")).select(

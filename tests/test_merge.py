@@ -56,3 +56,17 @@ def test_reapplying_the_current_state_changes_nothing(spark):
     again = _apply(spark, first, [(1, "Oslo", None, T2, 2)])
     assert again.filter(F.col("_action") != "kept").count() == 0
     assert _rows(again.drop("_action")) == _rows(first)
+
+
+def test_not_null_columns_fail_the_write(spark, tmp_path):
+    import pytest
+    from pyspark.sql import types as T
+
+    from ingot.operators.merge import enforce_not_null
+    schema = T.StructType([T.StructField("k", T.IntegerType(), False), T.StructField("v", T.StringType(), True)])
+    ok = spark.createDataFrame([(1, None)], "k int, v string")
+    assert enforce_not_null(ok, schema).collect()[0]["k"] == 1
+    bad = spark.createDataFrame([(None, "x")], "k int, v string")
+    with pytest.raises(Exception, match="NOT NULL column k"):
+        enforce_not_null(bad, schema).write.parquet(str(tmp_path / "t"))
+    assert not (tmp_path / "t" / "_SUCCESS").exists()

@@ -66,3 +66,16 @@ def test_stream_refresh_equals_batch_refresh(spark, small_dir):
     cols = ["date_id", "division_id", "category_id", "total_revenue", "total_cost", "total_margin"]
     assert spark_rows(wh.store.read("sales_by_month"), cols) == spark_rows(
         queries.sales_by_month(spark, small_dir), cols)
+
+
+def test_watermark_mode_skips_batches_at_or_before_the_mark(spark, small_dir):
+    from ingot.plans import silver
+    from ingot.plans.warehouse import clock
+    from ingot.specs import ENTITIES
+    orders = read_bronze(spark, small_dir)["orders"]
+    wh = Warehouse(spark, new_run_folder(spark, "watermark"))
+    e = ENTITIES["orders"]
+    assert silver.cleanse_entity(wh.store, orders, e, clock(), by_watermark=True).batches > 0
+    assert silver.cleanse_entity(wh.store, orders, e, clock(), by_watermark=True).batches == 0
+    assert spark_rows(queries.gold.read_silver(wh.store, "orders")) == spark_rows(
+        queries.silver_orders(spark, small_dir))
