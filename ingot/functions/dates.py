@@ -16,10 +16,6 @@ def month_key(d: Column) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + 1).cast("int")
 
 
-def month_key_of_key(date_id: Column) -> Column:
-    """First of the month for a yyyyMMdd integer key."""
-    return (F.floor(date_id / 100) * 100 + 1).cast("int")
-
 
 def year_before(month_id: Column) -> Column:
     """The same month one year earlier, for a yyyyMMdd key."""

@@ -101,8 +101,3 @@ def quarantine_records(classified: DataFrame, entity: Entity, rejected_at: Colum
         F.to_json(payload).alias("raw_data"),
         rejected_at.cast("timestamp").alias("rejected_at"),
     )
-
-
-def typed_rows(df: DataFrame, entity: Entity) -> DataFrame:
-    """Only the cleansed columns, in spec order."""
-    return df.select(*[c.name for c in entity.columns])

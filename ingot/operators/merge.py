@@ -65,13 +65,6 @@ def assert_unique_keys(df: DataFrame, keys: Sequence[str], what: str) -> None:
         raise ValueError(f"{what}: {stats['repeated']} repeated and {stats['nulls']} NULL keys in the merge source")
 
 
-def changed(tracked: Sequence[str], left: str, right: str) -> Column:
-    """True if any tracked column differs; NULL against a value counts as a change."""
-    cond = F.lit(False)
-    for c in tracked:
-        cond = cond | ~F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-    return cond
-
 
 # ---------------------------------------------------------------------------
 # Type-2 history
