@@ -345,7 +345,11 @@ def _routed(spark, source_dir):
 
 
 def landing_scan(spark, source_dir):
-    return _scanned(spark, source_dir).select("file_id", "file_name", "landed_at")
+    """Workbooks a Bronze load must pick up, checked against the file ledger of a fresh landing run."""
+    ledger = Store(spark, new_run_folder(spark, "landing")).read_log(bronze_plans.FILE_LEDGER,
+                                                                      bronze_plans.FILE_LEDGER_SCHEMA)
+    files = routing.scan_landing(read_table(spark, source_dir, "landed_files"), ledger)
+    return files.select("file_id", "file_name", "landed_at")
 
 
 def sheet_routing(spark, source_dir):

@@ -1,4 +1,4 @@
-"""Cleansing one entity: missing values, cast failures, copies and ties."""
+"""Cleansing one entity: missing values, cast failures, copies and ties (on made-up order rows)."""
 
 import datetime as dt
 
