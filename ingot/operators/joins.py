@@ -62,7 +62,7 @@ DEFAULT_SALT_BUCKETS = 64
 
 
 def keep_keys(df: DataFrame, keys: DataFrame, key: str, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-              salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+              salt_buckets: int = DEFAULT_SALT_BUCKETS, known_count: int | None = None) -> DataFrame:
     """Rows of ``df`` whose ``key`` occurs in ``keys`` (a semi-join), without ever grouping ``df`` by key.
 
     Typical use: the Bronze rows of the batches a run must process.  A batch is a
@@ -71,10 +71,12 @@ def keep_keys(df: DataFrame, keys: DataFrame, key: str, broadcast_rows: int = DE
     broadcast and ``df`` is filtered where it lies.  Beyond that, each row of
     ``df`` gets a salt from a hash of its own content and the key list is
     replicated once per salt value, so one key's rows spread over
-    ``salt_buckets`` tasks of the shuffle join.
+    ``salt_buckets`` tasks of the shuffle join.  ``known_count`` (the number of
+    distinct keys, when the caller already has it) saves the count.
     """
     distinct = keys.select(key).distinct()
-    if distinct.count() <= broadcast_rows:
+    n = known_count if known_count is not None else distinct.count()
+    if n <= broadcast_rows:
         return df.join(F.broadcast(distinct), key, "left_semi")
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), salt_buckets))
     replicated = distinct.select(key, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_salt"))

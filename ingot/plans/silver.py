@@ -35,19 +35,16 @@ from ..specs import ENTITIES, LEDGER_COLUMNS, QUARANTINE_COLUMNS, Entity, schema
 
 LEDGER = "_silver_ledger"
 QUARANTINE = "_quarantine"
-FUNNEL_LOG = "_silver_funnel"
 
 LINEAGE = [T.StructField("_batch_id", T.StringType()), T.StructField("_ingested_at", T.TimestampType()),
            T.StructField("_row_no", T.LongType())]
 LINEAGE_NAMES = [f.name for f in LINEAGE]
 
-LEDGER_SCHEMA = schema_of(LEDGER_COLUMNS)
+# The ledger also keeps each batch's funnel counts next to the columns users see.
+FUNNEL_COUNTS = ["input_rows", "missing_value", "cast_failure", "accepted"]
+LEDGER_SCHEMA = T.StructType(schema_of(LEDGER_COLUMNS).fields + [
+    T.StructField(c, T.LongType(), True, {"comment": "Funnel count of the batch"}) for c in FUNNEL_COUNTS])
 QUARANTINE_SCHEMA = schema_of(QUARANTINE_COLUMNS)
-FUNNEL_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()), T.StructField("batch_id", T.StringType()),
-    T.StructField("input_rows", T.LongType()), T.StructField("missing_value", T.LongType()),
-    T.StructField("cast_failure", T.LongType()), T.StructField("accepted", T.LongType()),
-])
 
 
 def stored_schema(entity: Entity) -> T.StructType:
@@ -137,7 +134,7 @@ def cleanse_entity(store: Store, bronze: DataFrame, entity: Entity, run_at: Colu
         n_batches = batches.count()
         if n_batches == 0:
             return CleansingResult(entity.name, 0)
-        pending = keep_keys(bronze, batches, "_batch_id")
+        pending = keep_keys(bronze, batches, "_batch_id", known_count=n_batches)
         classified = classify(pending, entity).persist(StorageLevel.MEMORY_AND_DISK)
 
         quarantine = quarantine_records(classified, entity, run_at).drop("table_name")
@@ -151,16 +148,14 @@ def cleanse_entity(store: Store, bronze: DataFrame, entity: Entity, run_at: Colu
             F.count_if(F.col("_error_type") == MISSING_VALUE).alias("missing_value"),
             F.count_if(F.col("_error_type") == CAST_FAILURE).alias("cast_failure"),
             F.count_if(F.col("_error_type").isNull()).alias("accepted"))
-        store.overwrite_partitions(log_path(FUNNEL_LOG, entity.name), stats.withColumnRenamed(
-            "_batch_id", "batch_id"), ["batch_id"])
-
         silver = store.read(entity.silver_table, stored_schema(entity))
-        merged = (keep_keys(silver.select("_batch_id"), batches, "_batch_id")
+        merged = (keep_keys(silver.select("_batch_id"), batches, "_batch_id", known_count=n_batches)
                   .groupBy("_batch_id").agg(F.count(F.lit(1)).alias("rows_merged")))
-        ledger_rows = batches.join(merged, "_batch_id", "left").select(
+        ledger_rows = batches.join(merged, "_batch_id", "left").join(stats, "_batch_id", "left").select(
             F.col("_batch_id").alias("batch_id"), "ingested_at", run_at.cast("timestamp").alias("processed_at"),
             F.coalesce(F.col("rows_merged"), F.lit(0)).cast("bigint").alias("rows_merged"),
-            F.lit("SUCCESS").alias("status"))
+            F.lit("SUCCESS").alias("status"),
+            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in FUNNEL_COUNTS])
         # The ledger is written last: a batch counts as done only once everything above is committed.
         store.append(log_path(LEDGER, entity.name), ledger_rows)
         return CleansingResult(entity.name, n_batches)
@@ -173,7 +168,7 @@ def cleanse_entity(store: Store, bronze: DataFrame, entity: Entity, run_at: Colu
 def funnel(store: Store, entities=None) -> DataFrame:
     """Per entity: input rows = missing values + cast failures + duplicates + merged rows."""
     names = entities or sorted(ENTITIES)
-    log = store.read_log(FUNNEL_LOG, FUNNEL_SCHEMA).groupBy("table_name").agg(
+    log = store.read_log(LEDGER, LEDGER_SCHEMA).groupBy("table_name").agg(
         F.sum("input_rows").alias("input_rows"), F.sum("missing_value").alias("missing_value"),
         F.sum("cast_failure").alias("cast_failure"), F.sum("accepted").alias("accepted"))
     merged = None
