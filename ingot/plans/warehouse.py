@@ -21,7 +21,7 @@ from . import gold, marts, silver
 
 SCD2_DIMENSIONS = ("dim_customers", "dim_products", "dim_shippers")
 # Independent tables of one step are processed as concurrent Spark jobs; each writes only its own folders.
-CONCURRENT_JOBS = 4
+CONCURRENT_JOBS = 8
 FACT_NAMES = ("fact_orders", "fact_order_lines", "fact_shipments")
 
 
