@@ -45,6 +45,8 @@ FUNNEL_COUNTS = ["input_rows", "missing_value", "cast_failure", "accepted"]
 LEDGER_SCHEMA = T.StructType(schema_of(LEDGER_COLUMNS).fields + [
     T.StructField(c, T.LongType(), True, {"comment": "Funnel count of the batch"}) for c in FUNNEL_COUNTS])
 QUARANTINE_SCHEMA = schema_of(QUARANTINE_COLUMNS)
+# Largest pending input (rows) whose classification is cached for the two writes of a run.
+CACHE_ROWS = 50_000_000
 
 
 def stored_schema(entity: Entity) -> T.StructType:
@@ -65,7 +67,7 @@ def high_water_mark(ledger: DataFrame, table_name: str) -> DataFrame:
 
 def pending_batch_list(bronze: DataFrame, ledger: DataFrame, table_name: str,
                        only_batches: DataFrame | None = None, by_watermark: bool = False) -> DataFrame:
-    """``(_batch_id, ingested_at)`` of the Bronze batches still to cleanse.
+    """``(_batch_id, ingested_at, input_rows)`` of the Bronze batches still to cleanse.
 
     By default these are the batches the ledger does not list as done.  With
     ``by_watermark`` they are the batches ingested strictly after the ledger's
@@ -74,7 +76,8 @@ def pending_batch_list(bronze: DataFrame, ledger: DataFrame, table_name: str,
     Computed from the batch column alone with map-side partial aggregation, so it
     costs one narrow scan and a shuffle of one row per batch and task.
     """
-    batches = bronze.groupBy("_batch_id").agg(F.max("_ingested_at").alias("ingested_at"))
+    batches = bronze.groupBy("_batch_id").agg(F.max("_ingested_at").alias("ingested_at"),
+                                               F.count(F.lit(1)).alias("input_rows"))
     if by_watermark:
         mark = high_water_mark(ledger, table_name)
         batches = batches.join(F.broadcast(mark), F.col("mark").isNull() | (F.col("ingested_at") > F.col("mark")),
@@ -131,11 +134,16 @@ def cleanse_entity(store: Store, bronze: DataFrame, entity: Entity, run_at: Colu
         StorageLevel.MEMORY_AND_DISK)
     classified = None
     try:
-        n_batches = batches.count()
+        size = batches.agg(F.count(F.lit(1)).alias("n"), F.sum("input_rows").alias("rows")).first()
+        n_batches = size["n"]
         if n_batches == 0:
             return CleansingResult(entity.name, 0)
         pending = keep_keys(bronze, batches, "_batch_id", known_count=n_batches)
-        classified = classify(pending, entity).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = classify(pending, entity)
+        # Classification is a narrow projection that both writes below reuse.  A run of bounded size keeps
+        # it cached; a large backlog recomputes it instead of caching a second copy of Bronze.
+        if size["rows"] <= CACHE_ROWS:
+            classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
 
         quarantine = quarantine_records(classified, entity, run_at).drop("table_name")
         store.overwrite_partitions(log_path(QUARANTINE, entity.name), quarantine, ["batch_id"])
@@ -143,25 +151,31 @@ def cleanse_entity(store: Store, bronze: DataFrame, entity: Entity, run_at: Colu
         target = store.read(entity.silver_table, stored_schema(entity))
         store.replace(entity.silver_table, merge_latest(target, candidates(classified, entity), entity))
 
-        stats = classified.groupBy("_batch_id").agg(
-            F.count(F.lit(1)).alias("input_rows"),
-            F.count_if(F.col("_error_type") == MISSING_VALUE).alias("missing_value"),
-            F.count_if(F.col("_error_type") == CAST_FAILURE).alias("cast_failure"),
-            F.count_if(F.col("_error_type").isNull()).alias("accepted"))
+        # Per-batch counts come from the small outputs just written, not from another pass over the input.
+        rejected = (keep_keys(store.read_log(QUARANTINE, QUARANTINE_SCHEMA)
+                              .filter(F.col("table_name") == entity.name)
+                              .select(F.col("batch_id").alias("_batch_id"), "error_type"),
+                              batches, "_batch_id", known_count=n_batches)
+                    .groupBy("_batch_id").agg(
+                        F.count_if(F.col("error_type") == MISSING_VALUE).alias("missing_value"),
+                        F.count_if(F.col("error_type") == CAST_FAILURE).alias("cast_failure")))
         silver = store.read(entity.silver_table, stored_schema(entity))
         merged = (keep_keys(silver.select("_batch_id"), batches, "_batch_id", known_count=n_batches)
                   .groupBy("_batch_id").agg(F.count(F.lit(1)).alias("rows_merged")))
-        ledger_rows = batches.join(merged, "_batch_id", "left").join(stats, "_batch_id", "left").select(
+        counts = batches.join(merged, "_batch_id", "left").join(rejected, "_batch_id", "left").fillna(
+            0, ["rows_merged", "missing_value", "cast_failure"])
+        ledger_rows = counts.select(
             F.col("_batch_id").alias("batch_id"), "ingested_at", run_at.cast("timestamp").alias("processed_at"),
-            F.coalesce(F.col("rows_merged"), F.lit(0)).cast("bigint").alias("rows_merged"),
-            F.lit("SUCCESS").alias("status"),
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in FUNNEL_COUNTS])
+            F.col("rows_merged").cast("bigint"), F.lit("SUCCESS").alias("status"),
+            F.col("input_rows").cast("bigint"), F.col("missing_value").cast("bigint"),
+            F.col("cast_failure").cast("bigint"),
+            (F.col("input_rows") - F.col("missing_value") - F.col("cast_failure")).cast("bigint").alias("accepted"))
         # The ledger is written last: a batch counts as done only once everything above is committed.
         store.append(log_path(LEDGER, entity.name), ledger_rows)
         return CleansingResult(entity.name, n_batches)
     finally:
         batches.unpersist()
-        if classified is not None:
+        if classified is not None and classified.is_cached:
             classified.unpersist()
 
 
