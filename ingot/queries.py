@@ -400,11 +400,14 @@ def bronze_schema_widening(spark, source_dir):
 
 
 def warehouse_setup(spark, source_dir):
-    return setup_warehouse(Store(spark, new_run_folder(spark, "setup")))
+    """Complete the layout of the warehouse refreshed from ``source_dir``: tables it already holds are left
+    as they are, missing ones (such as an empty workbook Bronze layer) are created empty."""
+    return setup_warehouse(_store(spark, source_dir))
 
 
 def data_dictionary(spark, source_dir):
-    return _data_dictionary(spark)
+    """Every table of the warehouse refreshed from ``source_dir``, Bronze read from the extracts themselves."""
+    return _data_dictionary(spark, _store(spark, source_dir), read_bronze(spark, source_dir))
 
 
 def warehouse_refresh(spark, source_dir):
