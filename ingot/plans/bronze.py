@@ -167,13 +167,13 @@ def list_landing(store: Store, landing_dir: str) -> DataFrame:
                         F.timestamp_millis("mtime").alias("landed_at"), "size_bytes")
 
 
-def _decoded(spark, landing_dir: str) -> DataFrame:
+def _decoded(spark, landing_dir: str, null_tokens: frozenset[str] = frozenset()) -> DataFrame:
     from pyspark import cloudpickle
 
     from ..sources import workbook
     # The decoder travels with the task, so executors need no installed copy of this package.
     cloudpickle.register_pickle_by_value(workbook)
-    OUTPUT_SCHEMA, decode_files = workbook.OUTPUT_SCHEMA, workbook.decode_files
+    OUTPUT_SCHEMA, decode_files = workbook.OUTPUT_SCHEMA, workbook.decoder(frozenset(null_tokens))
     raw = (spark.read.format("binaryFile").option("pathGlobFilter", f"*{routing.WORKBOOK_SUFFIX}")
            .option("recursiveFileLookup", "false").load(landing_dir))
     decoded = raw.select("path", "content").mapInPandas(decode_files, OUTPUT_SCHEMA)
@@ -190,7 +190,7 @@ def _content_hashes(spark, landing_dir: str) -> DataFrame:
 
 
 def ingest_workbooks(spark, store: Store, landing_dir: str, run_at: Column,
-                     bronze_prefix: str = "bronze") -> DataFrame:
+                     bronze_prefix: str = "bronze", null_tokens=()) -> DataFrame:
     """Load every new workbook of ``landing_dir`` into the eight Bronze tables; return the file outcomes.
 
     Each file is decoded in its own task; its sheets are routed to entities by
@@ -198,15 +198,16 @@ def ingest_workbooks(spark, store: Store, landing_dir: str, run_at: Column,
     Bronze table of their entity under the sheet's own headers (new headers widen
     the table), stamped with source file, sheet row, ingestion time and batch id.
     Rejected and unreadable files only get a ledger row.  The ledger is written
-    last, so an interrupted run is simply repeated.
+    last, so an interrupted run is simply repeated.  Cells whose text is one of
+    ``null_tokens`` are loaded as NULL; by default every cell keeps its text.
     """
     ledger = store.read_log(FILE_LEDGER, FILE_LEDGER_SCHEMA)
     files = routing.scan_landing(list_landing(store, landing_dir), ledger).persist(StorageLevel.MEMORY_AND_DISK)
     if files.count() == 0:
         files.unpersist()
         return spark.createDataFrame([], FILE_LEDGER_SCHEMA)
-    decoded = _decoded(spark, landing_dir).join(files.select("file_id"), "file_id", "left_semi") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = (_decoded(spark, landing_dir, frozenset(null_tokens))
+               .join(files.select("file_id"), "file_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK))
     try:
         sheets = decoded.filter(F.col("kind") == "sheet").select(
             "file_id", "sheet_no", "sheet_name", F.col("cells").alias("headers"))

@@ -123,6 +123,22 @@ def read_workbook(data: bytes) -> list[tuple[str, list[list[str | None]]]]:
     return sheets
 
 
+def decoder(null_tokens: frozenset[str] = frozenset()):
+    """A ``mapInPandas`` body that decodes workbooks; cells whose text is in ``null_tokens`` read as NULL.
+
+    By default every cell keeps its text (a blank cell that holds an empty string stays a value); pass
+    tokens such as ``{"NA", "N/A", "NULL"}`` to treat them as missing.
+    """
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for out in decode_files(batches):
+            if null_tokens and not out.empty:
+                out["cells"] = out.apply(
+                    lambda r: [None if v in null_tokens else v for v in r["cells"]]
+                    if r["kind"] == "row" and r["cells"] is not None else r["cells"], axis=1)
+            yield out
+    return decode
+
+
 def decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """``mapInPandas`` body: ``binaryFile`` rows in, header / row / error records out."""
     for files in batches:
