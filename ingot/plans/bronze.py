@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators import routing
+from ..operators.caching import cache_if_small, release
 from ..sources.store import Store
 from ..specs import AUDIT_NAMES, ENTITIES, ENTITY_NAMES, FILE_LEDGER_COLUMNS, schema_of
 
 FILE_LEDGER = "_file_ledger"
 FILE_LEDGER_SCHEMA = schema_of(FILE_LEDGER_COLUMNS)
 
+# Largest total size of new workbooks whose decoded cells are cached during one ingest.
+CACHE_WORKBOOK_BYTES = 4 * 1024 ** 3
 # Target size of a compacted Parquet file.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -206,8 +209,12 @@ def ingest_workbooks(spark, store: Store, landing_dir: str, run_at: Column,
     if files.count() == 0:
         files.unpersist()
         return spark.createDataFrame([], FILE_LEDGER_SCHEMA)
-    decoded = (_decoded(spark, landing_dir, frozenset(null_tokens))
-               .join(files.select("file_id"), "file_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK))
+    # Decoded cells are cached for the routing and the eight appends when the new files are small in total;
+    # a large backlog is decoded again per use rather than held in executor memory and disk.
+    new_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
+    decoded = cache_if_small(_decoded(spark, landing_dir, frozenset(null_tokens))
+                             .join(files.select("file_id"), "file_id", "left_semi"),
+                             new_bytes, CACHE_WORKBOOK_BYTES)
     try:
         sheets = decoded.filter(F.col("kind") == "sheet").select(
             "file_id", "sheet_no", "sheet_name", F.col("cells").alias("headers"))
@@ -244,7 +251,7 @@ def ingest_workbooks(spark, store: Store, landing_dir: str, run_at: Column,
         store.append(FILE_LEDGER, ledger_rows)
         return store.read_log(FILE_LEDGER, FILE_LEDGER_SCHEMA)
     finally:
-        decoded.unpersist()
+        release(decoded)
         files.unpersist()
 
 

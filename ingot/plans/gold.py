@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import calendar_columns, date_key
+from ..operators.caching import cache_if_small, release
 from ..operators.cleanse import accepted_rows, classify
 from ..operators.dedup import latest_per_key
 from ..operators.joins import keep_keys, lookup
@@ -259,10 +260,20 @@ FACT_SOURCES = {
 }
 
 
+# The cleansed table whose rows a fact has one row each for.
+FACT_GRAIN_SOURCE = {"fact_orders": "orders", "fact_order_lines": "order_details", "fact_shipments": "shipments"}
+
+
 def load_fact(store: Store, name: str, run_at: Column) -> dict:
-    """Restate one fact from the cleansed tables and current dimensions and upsert it by grain key."""
+    """Restate one fact from the cleansed tables and current dimensions and upsert it by grain key.
+
+    The source is read twice (key check, merge); it is cached only when the
+    cleansed table it mirrors row for row is small, otherwise recomputed from
+    the stored tables.
+    """
     fact = FACTS[name]
-    source = FACT_SOURCES[name](store).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = read_silver(store, FACT_GRAIN_SOURCE[name]).count()
+    source = cache_if_small(FACT_SOURCES[name](store), rows)
     try:
         metrics = merge_into(store, name, source, list(fact.grain), fact_schema(name))
         row = store.spark.createDataFrame(
@@ -272,4 +283,4 @@ def load_fact(store: Store, name: str, run_at: Column) -> dict:
             run_at.cast("timestamp").alias("loaded_at"), "source_rows", "inserted", "updated", "total_rows"))
         return metrics
     finally:
-        source.unpersist()
+        release(source)

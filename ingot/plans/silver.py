@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.cleanse import CAST_FAILURE, MISSING_VALUE, accepted_rows, classify, quarantine_records
+from ..operators.caching import cache_if_small, release
 from ..operators.dedup import latest_per_key
 from ..operators.joins import keep_keys
 from ..sources.store import Store
@@ -45,8 +46,6 @@ FUNNEL_COUNTS = ["input_rows", "missing_value", "cast_failure", "accepted"]
 LEDGER_SCHEMA = T.StructType(schema_of(LEDGER_COLUMNS).fields + [
     T.StructField(c, T.LongType(), True, {"comment": "Funnel count of the batch"}) for c in FUNNEL_COUNTS])
 QUARANTINE_SCHEMA = schema_of(QUARANTINE_COLUMNS)
-# Largest pending input (rows) whose classification is cached for the two writes of a run.
-CACHE_ROWS = 50_000_000
 
 
 def stored_schema(entity: Entity) -> T.StructType:
@@ -139,11 +138,9 @@ def cleanse_entity(store: Store, bronze: DataFrame, entity: Entity, run_at: Colu
         if n_batches == 0:
             return CleansingResult(entity.name, 0)
         pending = keep_keys(bronze, batches, "_batch_id", known_count=n_batches)
-        classified = classify(pending, entity)
         # Classification is a narrow projection that both writes below reuse.  A run of bounded size keeps
         # it cached; a large backlog recomputes it instead of caching a second copy of Bronze.
-        if size["rows"] <= CACHE_ROWS:
-            classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+        classified = cache_if_small(classify(pending, entity), size["rows"])
 
         quarantine = quarantine_records(classified, entity, run_at).drop("table_name")
         store.overwrite_partitions(log_path(QUARANTINE, entity.name), quarantine, ["batch_id"])
@@ -175,8 +172,7 @@ def cleanse_entity(store: Store, bronze: DataFrame, entity: Entity, run_at: Colu
         return CleansingResult(entity.name, n_batches)
     finally:
         batches.unpersist()
-        if classified is not None and classified.is_cached:
-            classified.unpersist()
+        release(classified)
 
 
 def funnel(store: Store, entities=None) -> DataFrame:
