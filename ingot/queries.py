@@ -253,20 +253,50 @@ def customer_growth_by_month(spark, source_dir):
     return _store(spark, source_dir).read(marts.CUSTOMER_GROWTH)
 
 
-def _view(name):
-    def query(spark: SparkSession, source_dir: str) -> DataFrame:
-        return marts.views(_store(spark, source_dir))[name]
-    query.__name__ = name
-    return query
+def _mart(spark, source_dir):
+    s = _store(spark, source_dir)
+    return s, s.read(marts.SALES_BY_MONTH)
+
+
+def sales_yoy(spark, source_dir):
+    """Monthly revenue against the same month a year earlier."""
+    _, sbm = _mart(spark, source_dir)
+    return marts.sales_yoy(sbm)
+
+
+def sales_margin_tracking(spark, source_dir):
+    """Monthly gross and net margin with percentages of revenue."""
+    s, sbm = _mart(spark, source_dir)
+    return marts.sales_margin_tracking(sbm, gold.read_fact(s, "fact_orders"))
+
+
+def sales_by_region_product_line(spark, source_dir):
+    """Monthly revenue and margin by division and category."""
+    _, sbm = _mart(spark, source_dir)
+    return marts.sales_by_region_product_line(sbm)
+
+
+def sales_by_customer(spark, source_dir):
+    """Monthly revenue, margin and distinct orders per customer version."""
+    s, sbm = _mart(spark, source_dir)
+    return marts.sales_by_customer(sbm, gold.read_fact(s, "fact_orders"))
+
+
+def sales_by_product(spark, source_dir):
+    """Monthly revenue, margin and margin percentage per product version, from the facts."""
+    s = _store(spark, source_dir)
+    return marts.sales_by_product(gold.read_fact(s, "fact_order_lines"), gold.read_fact(s, "fact_orders"))
+
+
+def avg_revenue_per_transaction_customer(spark, source_dir):
+    """Monthly revenue per distinct order and per distinct customer."""
+    s, sbm = _mart(spark, source_dir)
+    return marts.avg_revenue_per_transaction_customer(sbm, gold.read_fact(s, "fact_orders"))
 
 
-sales_yoy = _view("sales_yoy")
-sales_margin_tracking = _view("sales_margin_tracking")
-sales_by_region_product_line = _view("sales_by_region_product_line")
-sales_by_customer = _view("sales_by_customer")
-sales_by_product = _view("sales_by_product")
-avg_revenue_per_transaction_customer = _view("avg_revenue_per_transaction_customer")
-customer_growth_ytd_vs_lytd = _view("customer_growth_ytd_vs_lytd")
+def customer_growth_ytd_vs_lytd(spark, source_dir):
+    """Year-to-date new customers against the same month a year earlier."""
+    return marts.customer_growth_ytd_vs_lytd(_store(spark, source_dir).read(marts.CUSTOMER_GROWTH))
 
 
 def sales_by_country_month(spark, source_dir):
