@@ -7,17 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from ..specs import ENTITIES
 
 
+# Most parts a small scan is spread into.
+SPREAD_PARTITIONS = 256
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a scan at least one split per core.
 
     A large table arrives in many files and row groups and is read in parallel
     as it is; a small extract written as one row group would otherwise put all
     of its (regex-heavy) cleansing into a single task.  Only then is it
-    redistributed, round robin, before any work is done on it.
+    redistributed, round robin, before any work is done on it, into at most
+    ``SPREAD_PARTITIONS`` parts so a small file on a very large cluster does not
+    turn into thousands of near-empty tasks.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    target = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_PARTITIONS)
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
     return df
 
 
