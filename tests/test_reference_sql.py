@@ -20,8 +20,12 @@ def test_query_matches_reference_sql(spark, small_dir, con, name):
     assert diff(df, con, SQL[name]) == ""
 
 
-@pytest.mark.parametrize("name", ["silver_orders", "silver_customers", "dim_customers", "fact_order_lines",
-                                  "sales_by_month", "silver_funnel", "workbook_verdicts"])
-def test_odd_rows_match_reference_sql(spark, odd_dir, name):
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck(odd_dir)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_odd_rows_match_reference_sql(spark, odd_dir, odd_con, name):
     df = getattr(queries, name)(spark, odd_dir)
-    assert diff(df, duck(odd_dir), SQL[name]) == ""
+    assert diff(df, odd_con, SQL[name]) == ""
