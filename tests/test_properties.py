@@ -115,3 +115,26 @@ def test_history_matches_replay_however_loads_are_grouped(spark, rows):
         assert out == expected
         sks = [r["sk"] for r in got.collect()]
         assert len(sks) == len(set(sks))
+
+
+kv = st.lists(st.tuples(st.integers(1, 6), st.sampled_from(["x", "y", None])), min_size=0, max_size=12)
+
+
+@SETTINGS
+@given(target=kv, first=kv, second=kv)
+def test_upsert_in_two_steps_equals_one_step_with_the_later_rows(spark, target, first, second):
+    from ingot.operators.merge import upsert
+
+    def frame(rows):
+        last = dict(rows)  # one row per key: the last one wins within a list
+        return spark.createDataFrame(sorted(last.items()), "k int, v string")
+
+    t, a, b = frame(target), frame(first), frame(second)
+    two = upsert(upsert(t, a, ["k"]).drop("_action"), b, ["k"]).drop("_action")
+    combined = frame(list(dict(first).items()) + list(dict(second).items()))
+    one = upsert(t, combined, ["k"]).drop("_action")
+    def key(r):
+        return r["k"], str(r["v"])
+    assert sorted(two.collect(), key=key) == sorted(one.collect(), key=key)
+    expected = {**dict(target), **dict(first), **dict(second)}
+    assert {r["k"]: r["v"] for r in two.collect()} == expected
