@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingot.llm import huffman, packing
+from ingot.llm import huffman, jaccard_join, packing
 from ingot.session import new_run_folder
 
 
@@ -30,3 +30,8 @@ def token_file_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     path = new_run_folder(spark, "token-files")
     huffman.write_token_files(read(spark, source_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
     return huffman.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def linked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents with the component of those that share 90 % of their three-word shingles."""
+    return jaccard_join.link_documents(read(spark, source_dir, "documents"), width=3, percent=90)
