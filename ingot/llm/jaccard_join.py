@@ -245,7 +245,8 @@ def link_documents(docs: DataFrame, width: int = 3, percent: int = 90, n_parts:
     members = scratch.keep(clusters.join(classes.where("doc_id = rep").dropDuplicates(["doc_id"]), clusters["node"] == classes["doc_id"]).select("doc_id", "component", "n_shingles", "copies"), "members")
     sizes = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("n_blocks"))
     members = members.join(sizes, "component").select("doc_id", "component", "copies", "n_blocks", F.pmod(F.xxhash64("doc_id"), "n_blocks").alias("own_block"))
-    sets = named.join(members, "doc_id").mapInArrow(_with_sets(width), "doc_id bigint, component bigint, copies bigint, n_blocks bigint, own_block bigint, shingles binary")
+    # Always a merge join: a plan that broadcasts small inputs would behave otherwise on large ones.
+    sets = named.hint("merge").join(members, "doc_id").mapInArrow(_with_sets(width), "doc_id bigint, component bigint, copies bigint, n_blocks bigint, own_block bigint, shingles binary")
     pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
     pairs = pairs.select("component", F.least("own_block", "other").alias("low"), F.greatest("own_block", "other").alias("high"), "own_block", "doc_id", "copies", "shingles")
     compared = scratch.keep(pairs.groupBy("component", "low", "high").applyInArrow(_compare(percent), "doc_id bigint, n_links bigint, root bigint"), "compared")
