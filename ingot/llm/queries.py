@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingot.llm import huffman, jaccard_join, packing
+from ingot.llm import huffman, jaccard_join, packing, repeats
 from ingot.session import new_run_folder
 
 
@@ -35,3 +35,9 @@ def token_file_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 def linked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents with the component of those that share 90 % of their three-word shingles."""
     return jaccard_join.link_documents(read(spark, source_dir, "documents"), width=3, percent=90)
+
+
+def without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents without the passages of 100 bytes or more that occurred before: what was cut and what is left."""
+    found = repeats.remove_repeats(read(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
