@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingot.llm import huffman, jaccard_join, packing, repeats
+from ingot.llm import huffman, jaccard_join, packing, quality_rules, repeats
 from ingot.session import new_run_folder
 
 
@@ -41,3 +41,9 @@ def without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents without the passages of 100 bytes or more that occurred before: what was cut and what is left."""
     found = repeats.remove_repeats(read(spark, source_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents with the measures of the quality rules and whether to keep them."""
+    found = quality_rules.judge(read(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
