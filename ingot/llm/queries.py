@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingot.llm import huffman, jaccard_join, packing, quality_rules, repeats
+from ingot.llm import huffman, jaccard_join, licenses, packing, quality_rules, repeats
 from ingot.session import new_run_folder
 
 
@@ -47,3 +47,8 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents with the measures of the quality rules and whether to keep them."""
     found = quality_rules.judge(read(spark, source_dir, "documents"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def licensed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents that are or contain a known licence text or notice, with the licence."""
+    return licenses.find_licenses(read(spark, source_dir, "documents"))
