@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingot.llm import huffman, jaccard_join, licenses, packing, quality_rules, repeats
+from ingot.llm import html_text, huffman, jaccard_join, licenses, packing, quality_rules, repeats
 from ingot.session import new_run_folder
 
 
@@ -52,3 +52,8 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents that are or contain a known licence text or notice, with the licence."""
     return licenses.find_licenses(read(spark, source_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of all web pages."""
+    return html_text.extract_text(read(spark, source_dir, "pages"))
