@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingot.llm import html_text, huffman, jaccard_join, licenses, packing, quality_rules, repeats
+from ingot.llm import decontamination, html_text, huffman, jaccard_join, licenses, packing, perplexity, quality_rules, repeats
 from ingot.session import new_run_folder
 
 
@@ -57,3 +57,26 @@ def licensed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of all web pages."""
     return html_text.extract_text(read(spark, source_dir, "pages"))
+
+
+def trusted_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents labelled as good and not toxic."""
+    return read(spark, source_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+
+
+def perplexity_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents with their perplexity under a model of trusted text, and whether to keep them."""
+    return perplexity.judge(read(spark, source_dir, "documents"), trusted_documents(spark, source_dir))
+
+
+def benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Benchmark texts as questions with their last sentence as the answer; a single sentence is all question."""
+    text, last = F.col("text"), r"(?s)^(.*[.!?])\s+(\S[^.!?]*[.!?]?)\s*$"
+    split = F.rlike(text, F.lit(last))
+    return read(spark, source_dir, "benchmark").select(
+        "item_id", F.when(split, F.regexp_extract(text, last, 1)).otherwise(text).alias("question"), F.when(split, F.regexp_extract(text, last, 2)).alias("answer"))
+
+
+def leaked_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every benchmark item found in any document."""
+    return decontamination.find_leaks(read(spark, source_dir, "documents"), benchmark_items(spark, source_dir))
