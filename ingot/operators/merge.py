@@ -94,13 +94,16 @@ def surrogate_key(load_no: Column, natural_key: Column) -> Column:
 
 
 def scd2_merge(dim: DataFrame, states: DataFrame, key: str, tracked: Sequence[str], attributes: Sequence[str],
-               sk: str) -> DataFrame:
+               sk: str, tie: str = "load_no") -> DataFrame:
     """Apply a sequence of loads to a type-2 dimension.
 
     ``states`` holds one row per key and load: ``key``, the attributes,
-    ``load_no`` and ``load_at`` (the load's timestamp).  ``dim`` is the current
-    dimension (possibly empty).  For each key, the current version and the new
-    states are laid out in load order; a state whose tracked columns equal the
+    ``load_no`` and ``load_at`` (the load's timestamp; ``tie`` orders loads of the
+    same time).  ``dim`` is the current dimension (possibly empty).  From its
+    first given state on, a key's history is rebuilt, so the states must be
+    complete from there; earlier versions stay.  Passing all states of a key
+    therefore takes in loads that arrive late, and repeating a load changes
+    nothing.  The version before and the given states are laid out in load order; a state whose tracked columns equal the
     previous one's (NULL equals NULL) continues that version, any other state
     opens a new version.  Opening a version closes the previous one with the same
     timestamp, so validity intervals are contiguous ``[valid_from, valid_to)``.
@@ -111,23 +114,27 @@ def scd2_merge(dim: DataFrame, states: DataFrame, key: str, tracked: Sequence[st
     ``expired`` (closed by this merge), ``new_key`` or ``new_version``.
     """
     cols = [sk, key, *attributes, "valid_from", "valid_to", "is_current"]
-    history = dim.filter(~F.col("is_current")).select(*cols, F.lit(KEPT).alias("_action"))
-    current = dim.filter(F.col("is_current")).select(
+    since = states.groupBy(key).agg(F.min("load_at").alias("_since"))
+    kept = dim.join(since, key, "left").filter(F.col("_since").isNull() | (F.col("valid_from") < F.col("_since")))
+    continued = F.col("_since").isNotNull() & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("_since")))
+    history = kept.filter(~continued).select(*cols, F.lit(KEPT).alias("_action"))
+    current = kept.filter(continued).select(
         F.col(sk), F.col(key), *[F.col(a) for a in attributes], F.col("valid_from").alias("load_at"),
-        F.lit(None).cast("bigint").alias("load_no"), F.lit(0).alias("_phase"))
+        F.lit(None).cast("bigint").alias("load_no"), F.lit(None).cast(states.schema[tie].dataType).alias("_tie"),
+        F.lit(0).alias("_phase"))
     incoming = states.select(
         F.lit(None).cast("bigint").alias(sk), F.col(key), *[F.col(a) for a in attributes],
-        F.col("load_at"), F.col("load_no"), F.lit(1).alias("_phase"))
+        F.col("load_at"), F.col("load_no"), F.col(tie).alias("_tie"), F.lit(1).alias("_phase"))
     laid_out = current.unionByName(incoming)
-    order = Window.partitionBy(key).orderBy("_phase", "load_at", "load_no")
+    order = Window.partitionBy(key).orderBy("_phase", "load_at", "_tie")
     prev = [F.lag(F.col(c)).over(order).alias(f"_prev_{c}") for c in tracked]
     first = F.lag(F.lit(1)).over(order).isNull()
     flagged = laid_out.select("*", first.alias("_first"), *prev)
     starts = F.col("_first")
     for c in tracked:
         starts = starts | ~F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
-    versions = flagged.filter(starts).select(sk, key, *attributes, "load_at", "load_no", "_phase")
-    nxt = Window.partitionBy(key).orderBy("_phase", "load_at", "load_no")
+    versions = flagged.filter(starts).select(sk, key, *attributes, "load_at", "load_no", "_tie", "_phase")
+    nxt = Window.partitionBy(key).orderBy("_phase", "load_at", "_tie")
     versions = versions.withColumn("valid_to", F.lead("load_at").over(nxt))
     is_old = F.col("_phase") == 0
     action = (F.when(is_old & F.col("valid_to").isNull(), F.lit(KEPT))

@@ -3,8 +3,10 @@
 * Type-2 dimensions (customers, products, shippers) are versioned per Bronze
   batch ("load"): the state of a key after a load is its cleansed row so far,
   and a new version opens whenever a tracked attribute changes.  Each dimension
-  keeps its own log of applied loads, so a restart continues where it stopped
-  and a repeated load is a no-op.
+  keeps its own log: a load gets its number there before it is applied, and is
+  marked as applied afterwards.  The history of a key that a load touches is
+  rebuilt from all its loads, so a run that stopped anywhere can be repeated,
+  and batches may arrive in any order.
 * Type-1 dimensions (category, division, date) are upserts by key.
 * Facts are restated in full against the current dimension versions on every
   load, as an upsert by grain key.
@@ -84,9 +86,10 @@ def key_states(bronze: DataFrame, dim: Dimension, loads: DataFrame) -> DataFrame
     batch_ids = loads.select(F.col("batch_id").alias("_batch_id"))
     rows = accepted_rows(classify(keep_keys(bronze, batch_ids, "_batch_id"), entity))
     last = latest_per_key(rows, [dim.natural_key, "_batch_id"], [F.col("_row_no").desc()])
-    return last.join(loads.select(F.col("batch_id").alias("_batch_id"), F.col("ingested_at").alias("load_at"),
-                                  "load_no"), "_batch_id").select(dim.natural_key, *dim.attributes,
-                                                                  "load_at", "load_no")
+    numbered = loads.select(F.col("batch_id").alias("_batch_id"), "batch_id", F.col("ingested_at").alias("load_at"),
+                            "load_no", "pending")
+    return last.join(numbered, "_batch_id").select(dim.natural_key, *dim.attributes, "load_at", "load_no",
+                                                   "batch_id", "pending")
 
 
 def refresh_scd2(store: Store, bronze: DataFrame, name: str, run_at: Column,
@@ -100,44 +103,58 @@ def refresh_scd2(store: Store, bronze: DataFrame, name: str, run_at: Column,
     entity = ENTITIES[dim.source_entity]
     log = store.read_log(DIM_LOADS, DIM_LOADS_SCHEMA).filter(F.col("dimension") == name)
     cleansed = (store.read_log(LEDGER, LEDGER_SCHEMA).filter(F.col("table_name") == entity.name)
-                .select("batch_id", "ingested_at"))
-    pending = cleansed.join(log.select("batch_id"), "batch_id", "left_anti")
+                .groupBy("batch_id").agg(F.max("ingested_at").alias("ingested_at")))
+    known = log.groupBy("batch_id").agg(F.min("load_no").alias("load_no"),
+                                        F.max("applied_at").isNotNull().alias("applied"))
+    chosen = cleansed
     if only_batches is not None:
-        pending = pending.join(only_batches.select(F.col("_batch_id").alias("batch_id")).distinct(),
-                               "batch_id", "left_semi")
+        wanted = only_batches.select(F.col("_batch_id").alias("batch_id")).distinct()
+        chosen = cleansed.join(wanted, "batch_id", "left_semi")
+    unnumbered = chosen.join(known, "batch_id", "left_anti")
     last_load = log.agg(F.max("load_no")).first()[0] or 0
-    loads = load_numbers(pending.distinct(), last_load + 1).persist(StorageLevel.MEMORY_AND_DISK)
+    # Numbers are handed out for good before any version carries them.
+    store.append(f"{DIM_LOADS}/dimension={name}", load_numbers(unnumbered, last_load + 1).select(
+        "batch_id", "ingested_at", "load_no", F.lit(None).cast("timestamp").alias("applied_at")))
+    log = store.read_log(DIM_LOADS, DIM_LOADS_SCHEMA).filter(F.col("dimension") == name)
+    known = log.groupBy("batch_id").agg(F.min("load_no").alias("load_no"),
+                                        F.max("applied_at").isNull().alias("pending"))
+    loads = cleansed.join(known, "batch_id")
+    if only_batches is not None:
+        loads = loads.join(wanted.withColumn("_wanted", F.lit(True)), "batch_id", "left") \
+            .filter(~F.col("pending") | F.col("_wanted")).drop("_wanted")
+    loads = loads.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = loads.count()
+        n = loads.filter("pending").count()
         if n == 0:
             return {"loads": 0, "new_keys": 0, "expired": 0, "new_versions": 0}
         states = key_states(bronze, dim, loads)
-        current = read_dim(store, name)
+        touched = states.filter("pending").select(dim.natural_key).distinct()
+        states = states.join(touched, dim.natural_key, "left_semi")
         if name == "dim_shippers":
-            states = _with_unknown_shipper(states, current, loads)
-        merged = scd2_merge(current, states, dim.natural_key, dim.tracked, dim.attributes, dim.surrogate_key)
-        cols = [c.name for c in dim.columns]
+            states = _with_unknown_shipper(states, loads)
+        before = read_dim(store, name)
+        versions, keys = before.agg(F.count(F.lit(1)), F.count_if("is_current")).first()
+        merged = scd2_merge(before, states, dim.natural_key, dim.tracked, dim.attributes, dim.surrogate_key,
+                            tie="batch_id")
         obs = Observation(f"versions_{name}")
-        merged = merged.observe(obs, *[F.count_if(F.col("_action") == a).alias(a)
-                                       for a in ("new_key", "expired", "new_version")])
-        store.replace(name, enforce_not_null(merged.select(*cols), dim_schema(name)))
-        m = obs.get
-        store.append(f"{DIM_LOADS}/dimension={name}", loads.select(
+        merged = merged.observe(obs, F.count(F.lit(1)).alias("versions"), F.count_if("is_current").alias("keys"))
+        store.replace(name, enforce_not_null(merged.select(*[c.name for c in dim.columns]), dim_schema(name)))
+        store.append(f"{DIM_LOADS}/dimension={name}", loads.filter("pending").select(
             "batch_id", "ingested_at", "load_no", run_at.cast("timestamp").alias("applied_at")))
-        return {"loads": n, "new_keys": m["new_key"], "expired": m["expired"], "new_versions": m["new_version"]}
+        # Every key has one current version, and all others have expired.
+        new_keys = obs.get["keys"] - keys
+        new_versions = obs.get["versions"] - versions - new_keys
+        return {"loads": n, "new_keys": new_keys, "expired": new_versions, "new_versions": new_versions}
     finally:
         loads.unpersist()
 
 
-def _with_unknown_shipper(states: DataFrame, current: DataFrame, loads: DataFrame) -> DataFrame:
-    """Add the Unknown member at the first load, unless the dimension already has it."""
-    has_unknown = current.filter(F.col("shipper_id") == UNKNOWN_SHIPPER_ID).limit(1).count() > 0
-    if has_unknown:
-        return states
-    first = loads.orderBy("load_no").limit(1).select(
+def _with_unknown_shipper(states: DataFrame, loads: DataFrame) -> DataFrame:
+    """Add the Unknown member, which begins with the earliest load."""
+    first = loads.orderBy("ingested_at", "batch_id").limit(1).select(
         F.lit(UNKNOWN_SHIPPER_ID).cast("int").alias("shipper_id"),
         F.lit(UNKNOWN_SHIPPER_NAME).alias("company_name"),
-        F.col("ingested_at").alias("load_at"), F.col("load_no"))
+        F.col("ingested_at").alias("load_at"), "load_no", "batch_id", "pending")
     return states.filter(F.col("shipper_id") != UNKNOWN_SHIPPER_ID).unionByName(first)
 
 

@@ -58,32 +58,18 @@ def silver_view(df: DataFrame, entity: Entity) -> DataFrame:
     return df.select(*[c.name for c in entity.columns])
 
 
-def high_water_mark(ledger: DataFrame, table_name: str) -> DataFrame:
-    """One row: the latest ``ingested_at`` among the entity's successful batches (NULL on the first run)."""
-    return (ledger.filter((F.col("table_name") == table_name) & (F.col("status") == "SUCCESS"))
-            .agg(F.max("ingested_at").alias("mark")))
-
-
 def pending_batch_list(bronze: DataFrame, ledger: DataFrame, table_name: str,
-                       only_batches: DataFrame | None = None, by_watermark: bool = False) -> DataFrame:
+                       only_batches: DataFrame | None = None) -> DataFrame:
     """``(_batch_id, ingested_at, input_rows)`` of the Bronze batches still to cleanse.
 
-    By default these are the batches the ledger does not list as done.  With
-    ``by_watermark`` they are the batches ingested strictly after the ledger's
-    high-water mark instead; note that a batch stamped at or before the mark is
-    then skipped for good, which is why the ledger mode is the default.
+    These are the batches the ledger does not list as done, whenever they were ingested.
     Computed from the batch column alone with map-side partial aggregation, so it
     costs one narrow scan and a shuffle of one row per batch and task.
     """
     batches = bronze.groupBy("_batch_id").agg(F.max("_ingested_at").alias("ingested_at"),
                                                F.count(F.lit(1)).alias("input_rows"))
-    if by_watermark:
-        mark = high_water_mark(ledger, table_name)
-        batches = batches.join(F.broadcast(mark), F.col("mark").isNull() | (F.col("ingested_at") > F.col("mark")),
-                               "left_semi")
-    else:
-        done = ledger.filter(F.col("table_name") == table_name).select(F.col("batch_id").alias("_batch_id"))
-        batches = batches.join(done, "_batch_id", "left_anti")
+    done = ledger.filter(F.col("table_name") == table_name).select(F.col("batch_id").alias("_batch_id"))
+    batches = batches.join(done, "_batch_id", "left_anti")
     if only_batches is not None:
         batches = batches.join(only_batches.select("_batch_id").distinct(), "_batch_id", "left_semi")
     return batches
@@ -121,15 +107,14 @@ def log_path(log: str, entity: str) -> str:
 
 
 def cleanse_entity(store: Store, bronze: DataFrame, entity: Entity, run_at: Column,
-                   only_batches: DataFrame | None = None, by_watermark: bool = False) -> CleansingResult:
+                   only_batches: DataFrame | None = None) -> CleansingResult:
     """Run one cleansing pass of ``entity`` over its pending Bronze batches.
 
     ``only_batches`` (a frame with a ``_batch_id`` column) restricts the run to
-    some batches, e.g. everything ingested before a cutoff; ``by_watermark``
-    selects pending batches by ingestion time instead of by the ledger.
+    some batches, e.g. everything ingested before a cutoff.
     """
     ledger = store.read_log(LEDGER, LEDGER_SCHEMA)
-    batches = pending_batch_list(bronze, ledger, entity.name, only_batches, by_watermark).persist(
+    batches = pending_batch_list(bronze, ledger, entity.name, only_batches).persist(
         StorageLevel.MEMORY_AND_DISK)
     classified = None
     try:

@@ -10,18 +10,20 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.store import Store
-from ..sources.tables import read_bronze
 from ..specs import ENTITIES, ENTITY_NAMES
 from . import gold, marts, silver
 
 SCD2_DIMENSIONS = ("dim_customers", "dim_products", "dim_shippers")
 # Independent tables of one step are processed as concurrent Spark jobs; each writes only its own folders.
 CONCURRENT_JOBS = 8
+# Log of complete refreshes: how many batches of the cleansing ledger each covered.
+REFRESHES = "_refreshes"
 FACT_NAMES = ("fact_orders", "fact_order_lines", "fact_shipments")
 
 
@@ -82,23 +84,32 @@ class Warehouse:
     # -- the whole refresh ---------------------------------------------------
     def refresh(self, bronze: dict[str, DataFrame], at: dt.datetime | None = None,
                 only_batches: DataFrame | None = None) -> RefreshReport:
-        """Run every step in order; stop after the checks if no batch or load was pending
-        and the marts already exist."""
+        """Run every step in order; stop at once if the last refresh that ended has seen every batch.
+
+        A refresh that was stopped is completed by the next one, whatever step it had reached.
+        """
         run_at = clock(at)
+        if only_batches is None and self._is_complete(bronze):
+            return RefreshReport({n: 0 for n in bronze}, {n: {"loads": 0, "new_keys": 0, "expired": 0, "new_versions": 0}
+                                                          for n in SCD2_DIMENSIONS})
         report = RefreshReport()
         report.cleansed_batches = self.cleanse(bronze, run_at, only_batches=only_batches)
         report.dimension_loads = self.version_dimensions(bronze, run_at, only_batches=only_batches)
-        if not report.had_work and self.store.has(marts.SALES_BY_MONTH):
-            return report
         report.static_dimensions = gold.refresh_static_dims(self.store)
         report.facts = self.load_facts(run_at)
         marts.rebuild_marts(self.store)
         report.marts_rebuilt = True
+        seen = self.store.read_log(silver.LEDGER, silver.LEDGER_SCHEMA).agg(F.count(F.lit(1)).alias("batches"))
+        self.store.append(REFRESHES, seen)
         return report
 
-
-def refresh_from_folder(spark: SparkSession, source_dir: str, root: str,
-                        at: dt.datetime | None = None) -> Warehouse:
-    wh = Warehouse(spark, root)
-    wh.refresh(read_bronze(spark, source_dir), at)
-    return wh
+    def _is_complete(self, bronze: dict[str, DataFrame]) -> bool:
+        """Whether the last complete refresh covered all cleansed batches, and no others have arrived."""
+        ledger = self.store.read_log(silver.LEDGER, silver.LEDGER_SCHEMA)
+        covered = self.store.read_log(REFRESHES, "batches bigint").agg(F.max("batches")).first()[0]
+        if covered is None or covered != ledger.count():
+            return False
+        arrived = reduce(DataFrame.unionByName, [
+            bronze[name].select(F.lit(name).alias("table_name"), F.col("_batch_id").alias("batch_id")).distinct()
+            for name in bronze])
+        return arrived.join(ledger, ["table_name", "batch_id"], "left_anti").isEmpty()

@@ -1,18 +1,16 @@
 """Named queries over a folder of landing-zone extracts.
 
 Every function takes ``(spark, source_dir)`` and returns a DataFrame.  Queries
-over the warehouse first make sure a warehouse has been refreshed from that
-folder in this session (built once, in a run folder of its own under the
-session's shared checkpoint folder), then read the committed tables.  Queries
+over the warehouse first refresh the session's warehouse over that folder (in a
+run folder of its own under the shared checkpoint folder) with the batches that
+have arrived since the last query, then read the committed tables.  Queries
 that exercise a particular run sequence (restarts, repeated loads, streams)
 build a warehouse of their own.
 """
 
 from __future__ import annotations
 
-import hashlib
 import threading
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,83 +27,17 @@ from .sources.tables import read_bronze, read_table
 from .specs import ENTITIES
 
 _lock = threading.Lock()
-_built: dict[str, str] = {}
-_PACKAGE = Path(__file__).parent
-
-
-def _fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """Identity of a build: the extract files (name, size, modification time) and this package's code."""
-    sc = spark.sparkContext
-    path = sc._jvm.org.apache.hadoop.fs.Path(source_dir)
-    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
-    files = sorted(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}" for st in fs.listStatus(path))
-    h = hashlib.sha256("|".join([source_dir.rstrip("/")] + files).encode())
-    for code in sorted(_PACKAGE.rglob("*.py")) + sorted(_PACKAGE.rglob("*.sql")):
-        h.update(code.read_bytes())
-    return h.hexdigest()[:24]
-
-
-def _index_file(spark: SparkSession, source_dir: str) -> str | None:
-    """Where the warehouse built from ``source_dir`` is recorded for later applications, if the cluster
-    names a shared checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None)
-    if not base:
-        return None
-    return f"{base.rstrip('/')}/ingot-warehouses/{_fingerprint(spark, source_dir)}"
-
-
-def _read_index(spark: SparkSession, index: str) -> str | None:
-    sc = spark.sparkContext
-    path = sc._jvm.org.apache.hadoop.fs.Path(index)
-    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    stream = fs.open(path)
-    try:
-        return sc._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip() or None
-    finally:
-        stream.close()
-
-
-def _write_index(spark: SparkSession, index: str, root: str) -> None:
-    sc = spark.sparkContext
-    path = sc._jvm.org.apache.hadoop.fs.Path(index)
-    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
-    out = fs.create(path, True)
-    try:
-        out.write(bytearray(root.encode("utf-8")))
-    finally:
-        out.close()
+_roots: dict[tuple[str, str], str] = {}
 
 
 def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse refreshed from ``source_dir``, building it on first use.
-
-    A build is reused for as long as the extract files and this package's code
-    are unchanged: within the application through memory, and across
-    applications through a small index file in the shared checkpoint folder.
-    The index is written only after the build committed its marts.
-    """
-    key = source_dir.rstrip("/")
+    """The session's warehouse over ``source_dir``, refreshed: batches that have arrived since are taken in."""
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
     with _lock:
-        root = _built.get(key)
-        index = None
-        if root is None:
-            index = _index_file(spark, source_dir)
-            root = _read_index(spark, index) if index else None
-        if root is not None:
-            wh = Warehouse(spark, root)
-            if wh.store.has(marts.SALES_BY_MONTH):
-                _built[key] = root
-                return wh
-        root = new_run_folder(spark, "warehouse")
-        wh = Warehouse(spark, root)
+        if key not in _roots:
+            _roots[key] = new_run_folder(spark, "warehouse")
+        wh = Warehouse(spark, _roots[key])
         wh.refresh(read_bronze(spark, source_dir))
-        _built[key] = root
-        index = index or _index_file(spark, source_dir)
-        if index:
-            _write_index(spark, index, root)
         return wh
 
 
@@ -415,8 +347,7 @@ def bronze_layer_summary(spark, source_dir):
 def compact_order_lines(spark, source_dir):
     """Compact a copy of the order-details Bronze table and return the compacted table."""
     store = Store(spark, new_run_folder(spark, "compaction"))
-    store.replace("bronze_order_details", read_table(spark, source_dir, "bronze_order_details")
-                  .repartition(8))
+    store.replace("bronze_order_details", read_table(spark, source_dir, "bronze_order_details"))
     bronze_plans.compact_table(store, "bronze_order_details")
     return store.read("bronze_order_details")
 

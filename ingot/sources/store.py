@@ -75,7 +75,7 @@ class Store:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self._version_path(name, v))
 
-    def replace(self, name: str, df: DataFrame, rebalance: bool = False) -> int:
+    def replace(self, name: str, df: DataFrame) -> int:
         """Write ``df`` as the next version of ``name`` and return its number.
 
         The new version is written next to the old ones and becomes visible only
@@ -83,8 +83,6 @@ class Store:
         """
         existing = self._versions(name)
         version = (existing[-1] + 1) if existing else 1
-        if rebalance:
-            df = df.hint("rebalance")
         df.write.mode("error").parquet(self._version_path(name, version))
         return version
 

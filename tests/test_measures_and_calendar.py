@@ -39,3 +39,22 @@ def test_calendar_edges(spark):
     assert new_year["day_of_week"] == "Friday" and new_year["month_name"] == "January"
     assert days[dt.date(2020, 2, 1)]["is_weekend"] and days[dt.date(2020, 2, 1)]["is_first_day_of_month"]
     assert calendar(orders.limit(0)).count() == 0
+
+
+def test_percentages_are_rounded_once(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from ingot.functions.ratios import safe_pct, safe_ratio
+    # 697.90 of 1832.48 lies just below a half; the others are a half, signs, zero, null and large sums.
+    pairs = [("697.90", "1832.48"), ("1.00", "8.00"), ("-1.00", "1600.00"), ("1.00", "-3.00"), ("5.00", "0.00"), (None, "1.00"),
+             ("99999999999999999999.99", "3.00"), ("0.01", "99999999999999999999.99")]
+    rows = spark.createDataFrame([(a and Decimal(a), b and Decimal(b)) for a, b in pairs], "x decimal(24,2), y decimal(24,2)")
+    got = rows.select(safe_pct(F.col("x"), F.col("y"), "decimal(30,2)"), safe_ratio(F.col("x"), F.col("y"))).collect()
+
+    def exact(x, y, factor):
+        return None if x is None or not Decimal(y) else (Decimal(x) * factor / Decimal(y)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+    import decimal
+    with decimal.localcontext(prec=60):
+        assert [tuple(r) for r in got] == [(exact(a, b, 100), exact(a, b, 1)) for a, b in pairs]
+    assert got[0][0] == Decimal("38.08")

@@ -1,10 +1,11 @@
 """Run sequences: restarts, replays and streams end where one full run ends."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
 from ingot import queries
-from ingot.plans.warehouse import Warehouse
+from ingot.plans.warehouse import Warehouse, clock
 from ingot.session import new_run_folder
 from ingot.sources.tables import read_bronze
 
@@ -68,14 +69,79 @@ def test_stream_refresh_equals_batch_refresh(spark, small_dir):
         queries.sales_by_month(spark, small_dir), cols)
 
 
-def test_watermark_mode_skips_batches_at_or_before_the_mark(spark, small_dir):
+def test_batches_are_cleansed_in_whatever_order_they_arrive(spark, small_dir):
     from ingot.plans import silver
-    from ingot.plans.warehouse import clock
     from ingot.specs import ENTITIES
     orders = read_bronze(spark, small_dir)["orders"]
-    wh = Warehouse(spark, new_run_folder(spark, "watermark"))
-    e = ENTITIES["orders"]
-    assert silver.cleanse_entity(wh.store, orders, e, clock(), by_watermark=True).batches > 0
-    assert silver.cleanse_entity(wh.store, orders, e, clock(), by_watermark=True).batches == 0
+    wh = Warehouse(spark, new_run_folder(spark, "late-orders"))
+    newest = orders.orderBy(F.col("_ingested_at").desc(), F.col("_batch_id").desc()).limit(1).select("_batch_id")
+    assert silver.cleanse_entity(wh.store, orders, ENTITIES["orders"], clock(), newest).batches == 1
+    assert silver.cleanse_entity(wh.store, orders, ENTITIES["orders"], clock()).batches > 0
     assert spark_rows(queries.gold.read_silver(wh.store, "orders")) == spark_rows(
         queries.silver_orders(spark, small_dir))
+
+
+VERSION = ["customer_id", "company_name", "contact_name", "division_id", "city", "country", "valid_from", "valid_to",
+           "is_current"]
+
+
+def _customers(wh):
+    return queries.gold.read_dim(wh.store, "dim_customers")
+
+
+def test_dimension_run_killed_before_its_log_can_be_repeated(spark, small_dir, monkeypatch):
+    bronze = read_bronze(spark, small_dir)
+    wh = Warehouse(spark, new_run_folder(spark, "killed"))
+    wh.cleanse(bronze, clock(), ["customers"])
+    append, written = wh.store.append, []
+
+    def killed(name, df, partition_by=None):
+        written.append(name)
+        if len(written) == 2:  # the load numbers are written, the versions too, the loads aren't marked as applied
+            raise KeyboardInterrupt
+        append(name, df, partition_by)
+
+    monkeypatch.setattr(wh.store, "append", killed)
+    with pytest.raises(KeyboardInterrupt):
+        wh.version_dimensions(bronze, clock(), ["dim_customers"])
+    monkeypatch.undo()
+    before = _customers(wh)
+    assert before.count() > 0
+    before = spark_rows(before)
+    wh.version_dimensions(bronze, clock(), ["dim_customers"])
+    after = _customers(wh)
+    assert spark_rows(after) == before
+    assert after.select("customer_sk").distinct().count() == after.count()
+    assert spark_rows(after, VERSION) == spark_rows(queries.dim_customers(spark, small_dir), VERSION)
+
+
+def test_dimension_is_the_same_when_batches_arrive_newest_first(spark, small_dir):
+    bronze = read_bronze(spark, small_dir)
+    wh = Warehouse(spark, new_run_folder(spark, "newest-first"))
+    batches = bronze["customers"].groupBy("_batch_id").agg(F.max("_ingested_at").alias("at")).orderBy(F.col("at").desc()).collect()
+    totals = {"new_keys": 0, "expired": 0, "new_versions": 0}
+    for batch in batches:
+        only = spark.createDataFrame([(batch["_batch_id"],)], "_batch_id string")
+        wh.cleanse(bronze, clock(), ["customers"], only)
+        report = wh.version_dimensions(bronze, clock(), ["dim_customers"], only)["dim_customers"]
+        totals = {k: n + report[k] for k, n in totals.items()}
+    dim = _customers(wh)
+    assert spark_rows(dim, VERSION) == spark_rows(queries.dim_customers(spark, small_dir), VERSION)
+    assert dim.select("customer_sk").distinct().count() == dim.count()
+    assert totals == {"new_keys": dim.select("customer_id").distinct().count(), "expired": dim.filter("not is_current").count(),
+                      "new_versions": dim.filter("not is_current").count()}
+
+
+def test_queries_take_in_batches_that_arrived_since(spark, small_dir, tmp_path):
+    from ingot.specs import ENTITIES
+    for e in ENTITIES.values():
+        table = spark.read.parquet(f"{small_dir}/{e.bronze_table}.parquet")
+        if e.name == "orders":
+            first = table.agg(F.min("_ingested_at")).first()[0]
+            late, table = table.filter(F.col("_ingested_at") > F.lit(first)), table.filter(F.col("_ingested_at") <= F.lit(first))
+        table.write.parquet(str(tmp_path / f"{e.bronze_table}.parquet"))
+    before = queries.silver_orders(spark, str(tmp_path)).count()
+    late.write.mode("append").parquet(str(tmp_path / "bronze_orders.parquet"))
+    after = queries.silver_orders(spark, str(tmp_path))
+    assert after.count() > before
+    assert spark_rows(after) == spark_rows(queries.silver_orders(spark, small_dir))
