@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -9,15 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators import routing
-from ..operators.caching import cache_if_small, release
 from ..sources.store import Store
 from ..specs import AUDIT_NAMES, ENTITIES, ENTITY_NAMES, FILE_LEDGER_COLUMNS, schema_of
 
 FILE_LEDGER = "_file_ledger"
 FILE_LEDGER_SCHEMA = schema_of(FILE_LEDGER_COLUMNS)
 
-# Largest total size of new workbooks whose decoded cells are cached during one ingest.
-CACHE_WORKBOOK_BYTES = 4 * 1024 ** 3
+# Cell texts that stand for a missing value.
+NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+               "NULL", "NaN", "None", "n/a", "nan", "null")
 # Target size of a compacted Parquet file.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -67,11 +68,11 @@ def record_file_outcomes(store: Store, landed_files: DataFrame, sheets: DataFram
 
 
 def run_status(outcomes: DataFrame) -> str:
-    """NO_NEW_FILES, SUCCESS or PARTIAL_FAILURE for a set of file outcomes (two numbers collected)."""
+    """NO_NEW_FILES, SUCCESS, PARTIAL_FAILURE or FAILED for a set of file outcomes (two numbers collected)."""
     c = outcomes.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("outcome") == "failed").alias("bad")).first()
     if not c["n"]:
         return "NO_NEW_FILES"
-    return "SUCCESS" if c["bad"] == 0 else "PARTIAL_FAILURE"
+    return "SUCCESS" if c["bad"] == 0 else "FAILED" if c["bad"] == c["n"] else "PARTIAL_FAILURE"
 
 
 # ---------------------------------------------------------------------------
@@ -155,7 +156,9 @@ def list_landing(store: Store, landing_dir: str) -> DataFrame:
     """The files lying directly in the landing folder: ``(file_id, file_name, folder, landed_at, size_bytes)``.
 
     Listed through the file system, not a file source, so empty files are seen
-    too; only names and sizes pass through the driver.
+    too; only names and sizes pass through the driver.  A file is the same only
+    while its name, time and size are: a corrected workbook under an old name is
+    a new file.
     """
     path = store._Path(landing_dir)
     fs = path.getFileSystem(store.spark.sparkContext._jsc.hadoopConfiguration())
@@ -166,93 +169,95 @@ def list_landing(store: Store, landing_dir: str) -> DataFrame:
                 name = st.getPath().getName()
                 rows.append((name, "landing", st.getModificationTime(), st.getLen()))
     files = store.spark.createDataFrame(rows, "file_name string, folder string, mtime bigint, size_bytes bigint")
-    return files.select(F.xxhash64("file_name").alias("file_id"), "file_name", "folder",
+    return files.select(F.xxhash64("file_name", "mtime", "size_bytes").alias("file_id"), "file_name", "folder",
                         F.timestamp_millis("mtime").alias("landed_at"), "size_bytes")
 
 
-def _decoded(spark, landing_dir: str, null_tokens: frozenset[str] = frozenset()) -> DataFrame:
+def new_landing_files(store: Store, landing_dir: str) -> DataFrame:
+    """The workbooks of a landing folder that the file ledger doesn't list, with their ``content``; only they are opened."""
+    ledger = store.read_log(FILE_LEDGER, FILE_LEDGER_SCHEMA)
+    files = routing.scan_landing(list_landing(store, landing_dir), ledger)
+    names = [row["file_name"] for row in files.filter("size_bytes > 0").select("file_name").collect()]
+    literal = [f"{landing_dir.rstrip('/')}/" + re.sub(r"([\[\]{}*?\\])", r"\\\1", name) for name in names]
+    if not literal:
+        return files.withColumn("content", F.lit(b""))
+    raw = store.spark.read.format("binaryFile").load(literal)
+    content = raw.select(F.url_decode(F.regexp_extract("path", r"[^/]+$", 0)).alias("file_name"), "content")
+    return files.join(content, "file_name", "left")
+
+
+def _distinct_headers(headers: str) -> Column:
+    """A sheet's headers with a name for every column: blank and repeated ones get their column number."""
+    def named(header: Column, i: Column) -> Column:
+        number = (i + 1).cast("string")
+        return (F.when(F.coalesce(F.trim(header), F.lit("")) == "", F.concat(F.lit("column_"), number))
+                .when(F.array_position(headers, header) <= i, F.concat(header, F.lit("_"), number)).otherwise(header))
+    return F.transform(headers, named)
+
+
+def ingest_workbooks(spark, store: Store, files: DataFrame, run_at: Column,
+                     bronze_prefix: str = "bronze", null_tokens=NULL_TOKENS) -> DataFrame:
+    """Load every new workbook of ``files`` into the eight Bronze tables; return the file ledger.
+
+    ``files`` has ``file_id, file_name, folder, landed_at, content``.  Each new
+    file is decoded once, in its own task; its sheets are routed to entities by
+    header; accepted files become one batch each, whose rows are written to the
+    Bronze table of their entity under the sheet's own headers (new headers widen
+    the table), stamped with source file, sheet row, ingestion time and batch id.
+    Rejected and unreadable files only get a ledger row.  A batch's rows replace
+    those that an interrupted run left, and the ledger is written last, so such a
+    run is simply repeated.  Cells whose text is one of ``null_tokens`` are loaded
+    as NULL.  Raises :class:`AllFilesFailed`, after recording the outcomes, if no
+    file could be loaded.
+    """
     from pyspark import cloudpickle
 
     from ..sources import workbook
     # The decoder travels with the task, so executors need no installed copy of this package.
     cloudpickle.register_pickle_by_value(workbook)
-    OUTPUT_SCHEMA, decode_files = workbook.OUTPUT_SCHEMA, workbook.decoder(frozenset(null_tokens))
-    raw = (spark.read.format("binaryFile").option("pathGlobFilter", f"*{routing.WORKBOOK_SUFFIX}")
-           .option("recursiveFileLookup", "false").load(landing_dir))
-    decoded = raw.select("path", "content").mapInPandas(decode_files, OUTPUT_SCHEMA)
-    name = F.url_decode(F.regexp_extract("path", r"[^/]+$", 0))
-    return decoded.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"), "*")
-
-
-def _content_hashes(spark, landing_dir: str) -> DataFrame:
-    """SHA-256 of every workbook's bytes, computed where the file is read."""
-    raw = (spark.read.format("binaryFile").option("pathGlobFilter", f"*{routing.WORKBOOK_SUFFIX}")
-           .option("recursiveFileLookup", "false").load(landing_dir))
-    name = F.url_decode(F.regexp_extract("path", r"[^/]+$", 0))
-    return raw.select(F.xxhash64(name).alias("file_id"), F.sha2("content", 256).alias("content_sha"))
-
-
-def ingest_workbooks(spark, store: Store, landing_dir: str, run_at: Column,
-                     bronze_prefix: str = "bronze", null_tokens=()) -> DataFrame:
-    """Load every new workbook of ``landing_dir`` into the eight Bronze tables; return the file outcomes.
-
-    Each file is decoded in its own task; its sheets are routed to entities by
-    header; accepted files become one batch each, whose rows are appended to the
-    Bronze table of their entity under the sheet's own headers (new headers widen
-    the table), stamped with source file, sheet row, ingestion time and batch id.
-    Rejected and unreadable files only get a ledger row.  The ledger is written
-    last, so an interrupted run is simply repeated.  Cells whose text is one of
-    ``null_tokens`` are loaded as NULL; by default every cell keeps its text.
-    """
-    ledger = store.read_log(FILE_LEDGER, FILE_LEDGER_SCHEMA)
-    files = routing.scan_landing(list_landing(store, landing_dir), ledger).persist(StorageLevel.MEMORY_AND_DISK)
-    if files.count() == 0:
-        files.unpersist()
-        return spark.createDataFrame([], FILE_LEDGER_SCHEMA)
-    # Decoded cells are cached for the routing and the eight appends when the new files are small in total;
-    # a large backlog is decoded again per use rather than held in executor memory and disk.
-    new_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
-    decoded = cache_if_small(_decoded(spark, landing_dir, frozenset(null_tokens))
-                             .join(files.select("file_id"), "file_id", "left_semi"),
-                             new_bytes, CACHE_WORKBOOK_BYTES)
-    try:
-        sheets = decoded.filter(F.col("kind") == "sheet").select(
-            "file_id", "sheet_no", "sheet_name", F.col("cells").alias("headers"))
-        routed = routing.route_sheets(sheets, routing.header_specs(spark))
-        outcomes = routing.file_outcomes(routing.workbook_verdicts(files, routed))
-        # One batch per accepted file, ordered by landing time so later files win ties within a run.
-        order = Window.orderBy("landed_at", "file_name")
-        hashes = _content_hashes(spark, landing_dir)
-        accepted = (outcomes.filter(F.col("outcome") == "processed").join(files, ["file_id", "file_name"])
-                    .join(hashes, "file_id", "left"))
-        batches = (accepted
-                   .select("file_id", batch_id_of(accepted).alias("_batch_id"),
-                           (run_at.cast("timestamp") + F.make_dt_interval(
-                               secs=F.row_number().over(order).cast("decimal(18,6)") / 1000000))
-                           .alias("_ingested_at")))
-        matched = (routed.filter(F.col("status") == routing.MATCHED)
-                   .join(sheets.select("file_id", "sheet_no", "headers"), ["file_id", "sheet_no"])
-                   .join(batches, "file_id"))
-        sheet_headers = matched.select("entity", F.explode("headers").alias("h")).distinct().collect()
-        rows = decoded.filter(F.col("kind") == "row").select("file_id", "file_name", "sheet_no", "row_no", "cells")
-        for name in ENTITY_NAMES:
-            e = ENTITIES[name]
-            extra = sorted({r["h"] for r in sheet_headers if r["entity"] == name and r["h"]} - set(e.headers))
-            part = rows.join(matched.filter(F.col("entity") == name), ["file_id", "sheet_no"])
-            cells = [F.when(F.array_position("headers", h) > 0,
-                            F.try_element_at("cells", F.array_position("headers", h).cast("int"))).alias(h)
-                     for h in e.headers + extra]
-            table = part.select(*cells, F.col("file_name").alias("_source_file"), F.col("row_no").alias("_row_no"),
-                                "_ingested_at", "_batch_id")
-            store.append(f"{bronze_prefix}/{e.bronze_table}", table, ["_batch_id"])
-        ledger_rows = outcomes.join(batches, "file_id", "left").select(
-            "file_id", "file_name", "outcome", "reason", F.col("_batch_id").alias("batch_id"),
-            run_at.cast("timestamp").alias("recorded_at"))
-        store.append(FILE_LEDGER, ledger_rows)
-        return store.read_log(FILE_LEDGER, FILE_LEDGER_SCHEMA)
-    finally:
-        release(decoded)
-        files.unpersist()
+    new = routing.scan_landing(files, store.read_log(FILE_LEDGER, FILE_LEDGER_SCHEMA))
+    store.replace("_landed", new.select("file_id", "file_name", "folder", "landed_at", F.sha2("content", 256).alias("content_sha")))
+    landed = store.read("_landed")
+    if landed.isEmpty():
+        return store.read_log(FILE_LEDGER, FILE_LEDGER_SCHEMA).limit(0)
+    content = new.select(F.col("file_id").cast("string").alias("path"), F.coalesce("content", F.lit(b"")).alias("content"))
+    cells = content.repartition("path").mapInPandas(workbook.decoder(frozenset(null_tokens)), workbook.OUTPUT_SCHEMA)
+    store.replace("_landed_cells", cells.withColumn("file_id", F.col("path").cast("bigint")))
+    decoded = store.read("_landed_cells")
+
+    sheets = decoded.filter(F.col("kind") == "sheet").select(
+        "file_id", "sheet_no", "sheet_name", F.col("cells").alias("headers"))
+    routed = routing.route_sheets(sheets, routing.header_specs(spark))
+    outcomes = routing.file_outcomes(routing.workbook_verdicts(landed, routed))
+    accepted = outcomes.filter(F.col("outcome") == "processed").join(landed, ["file_id", "file_name"])
+    # One batch per accepted file, ordered by landing time so later files win ties within a run.
+    order = Window.orderBy("landed_at", "file_name", "file_id")
+    batches = accepted.select("file_id", batch_id_of(accepted).alias("_batch_id"), (
+        run_at.cast("timestamp") + F.make_dt_interval(secs=F.row_number().over(order).cast("decimal(18,6)") / 1000000))
+        .alias("_ingested_at"))
+    matched = (routed.filter(F.col("status") == routing.MATCHED)
+               .join(sheets.select("file_id", "sheet_no", _distinct_headers("headers").alias("headers")), ["file_id", "sheet_no"])
+               .join(batches, "file_id"))
+    sheet_headers = matched.select("entity", F.explode("headers").alias("h")).distinct().collect()
+    rows = decoded.filter(F.col("kind") == "row").select("file_id", "sheet_no", "row_no", "cells").join(
+        landed.select("file_id", "file_name"), "file_id")
+    for name in ENTITY_NAMES:
+        e = ENTITIES[name]
+        extra = sorted({r["h"] for r in sheet_headers if r["entity"] == name} - set(e.headers))
+        part = rows.join(matched.filter(F.col("entity") == name), ["file_id", "sheet_no"])
+        columns = [F.when(F.array_position("headers", h) > 0,
+                          F.try_element_at("cells", F.array_position("headers", h).cast("int"))).alias(h)
+                   for h in e.headers + extra]
+        table = part.select(*columns, F.col("file_name").alias("_source_file"), F.col("row_no").alias("_row_no"),
+                            "_ingested_at", "_batch_id")
+        store.overwrite_partitions(f"{bronze_prefix}/{e.bronze_table}", table, ["_batch_id"])
+    ledger_rows = outcomes.join(batches, "file_id", "left").select(
+        "file_id", "file_name", "outcome", "reason", F.col("_batch_id").alias("batch_id"),
+        run_at.cast("timestamp").alias("recorded_at"))
+    store.append(FILE_LEDGER, ledger_rows)
+    if run_status(outcomes) == "FAILED":
+        raise AllFilesFailed("no scanned file could be loaded; see the file ledger")
+    return store.read_log(FILE_LEDGER, FILE_LEDGER_SCHEMA)
 
 
 def read_ingested_bronze(spark, store: Store, bronze_prefix: str = "bronze") -> dict[str, DataFrame]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..sources.store import Store
 from ..specs import ENTITIES, ENTITY_NAMES
-from . import gold, marts, silver
+from . import bronze, gold, marts, silver
 
 SCD2_DIMENSIONS = ("dim_customers", "dim_products", "dim_shippers")
 # Independent tables of one step are processed as concurrent Spark jobs; each writes only its own folders.
@@ -81,6 +81,12 @@ class Warehouse:
     def load_facts(self, run_at: Column, names=FACT_NAMES) -> dict[str, dict]:
         return dict(_concurrently(lambda name: (name, gold.load_fact(self.store, name, run_at)), names))
 
+    def load_workbooks(self, files: DataFrame, run_at: Column, earlier: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+        """Ingest new workbooks and return the Bronze tables, together with those that were loaded elsewhere."""
+        bronze.ingest_workbooks(self.spark, self.store, files, run_at)
+        loaded = bronze.read_ingested_bronze(self.spark, self.store)
+        return {n: t.unionByName(earlier[n], allowMissingColumns=True) if earlier else t for n, t in loaded.items()}
+
     # -- the whole refresh ---------------------------------------------------
     def refresh(self, bronze: dict[str, DataFrame], at: dt.datetime | None = None,
                 only_batches: DataFrame | None = None) -> RefreshReport:

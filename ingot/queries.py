@@ -340,6 +340,12 @@ def file_outcomes(spark, source_dir):
         _sheets(spark, source_dir), clock())
 
 
+def bronze_ingest(spark, source_dir):
+    """Load the delivered workbooks into a fresh Bronze layer and return its file ledger."""
+    return bronze_plans.ingest_workbooks(spark, Store(spark, new_run_folder(spark, "bronze-ingest")),
+                                         read_table(spark, source_dir, "landed_workbooks"), clock())
+
+
 def bronze_layer_summary(spark, source_dir):
     return bronze_plans.layer_summary(read_bronze(spark, source_dir))
 
@@ -372,9 +378,10 @@ def data_dictionary(spark, source_dir):
 
 
 def warehouse_refresh(spark, source_dir):
-    """Run the whole refresh on a new warehouse, twice: the second run finds nothing pending and stops."""
+    """Load the delivered workbooks on top of the Bronze tables and run the whole refresh on a new warehouse, twice:
+    the second run finds nothing pending and stops."""
     wh = Warehouse(spark, new_run_folder(spark, "refresh"))
-    bronze = read_bronze(spark, source_dir)
+    bronze = wh.load_workbooks(read_table(spark, source_dir, "landed_workbooks"), clock(), read_bronze(spark, source_dir))
     reports = [("first", wh.refresh(bronze)), ("second", wh.refresh(bronze))]
     rows = []
     for run, r in reports:
