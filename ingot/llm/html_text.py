@@ -93,8 +93,8 @@ class PageLines(HTMLParser):
 
 def main_text(html: str | None, width: float = 1.0) -> str:
     """The page's main text: a line for each block, white space within it as single spaces."""
-    page = PageLines()
-    page.feed(html or "")
+    page, html = PageLines(), html or ""
+    page.feed(html + "-->" if html.rfind("<!--") > html.rfind("-->") else html)  # an open comment hides the rest
     page.close()
     lines = [line for line in page.lines if line[3]] or page.lines
     if not lines:

@@ -122,7 +122,7 @@ def count_ids(docs: DataFrame, tokenizer: str, end_id: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(totals[used])], names=["id", "n"])
 
     rows = docs.select(F.col("text").cast("string")).mapInArrow(run, "id int, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 0, np.int64)
+    counts = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 1, np.int64)
     counts[rows["id"].to_numpy(dtype=np.int64)] = rows["n"]
     return counts
 

@@ -104,10 +104,11 @@ def _firsts(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
     """Entries for the index: of equal texts only the first; the others are known to be repeats already."""
     seed, content, doc_id, start, run, loops = (np.concatenate(x) for x in zip(*parts, strict=True))
     order = np.lexsort((start, doc_id, content, seed))
-    known = np.zeros(len(order), bool)
-    known[1:] = (seed[order][1:] == seed[order][:-1]) & (content[order][1:] == content[order][:-1])
+    opens = np.ones(len(order), bool)
+    opens[1:] = (seed[order][1:] != seed[order][:-1]) | (content[order][1:] != content[order][:-1])
+    first = order[np.maximum.accumulate(np.where(opens, np.arange(len(order)), 0))] if len(order) else order
     later = np.zeros(len(order), bool)
-    later[order] = known
+    later[order] = (doc_id[order] != doc_id[first]) | (start[order] != start[first])  # a repeated row isn't earlier than itself
     # Known repeats that touch become one row, under a seed of their own.
     again = np.lexsort((start, doc_id))
     again = again[later[again]]
@@ -180,12 +181,17 @@ class SuffixLevels:
         self.levels.append((size, self.scratch.keep(first, f"batch-{self.n_batches}")))
 
 
+def _with_repeat(entries: DataFrame) -> DataFrame:
+    """Adds whether an entry with the same text begins at an earlier place."""
+    same = Window.partitionBy("seed", "content").orderBy("doc_id", "start")
+    place = F.struct("doc_id", "start")
+    return entries.withColumn("repeat", F.col("known") | (F.first(place).over(same) != place))
+
+
 def _scan(entries: DataFrame) -> DataFrame:
     """Marks each entry as a repeat of an earlier one with the same text, or as sharing its seed with other texts."""
-    in_order = Window.partitionBy("seed").orderBy("content", "doc_id", "start")
     of_seed = Window.partitionBy("seed")
-    marked = entries.withColumns({
-        "repeat": F.col("known") | F.coalesce(F.lag("content").over(in_order) == F.col("content"), F.lit(False)),
+    marked = _with_repeat(entries).withColumns({
         "unsure": F.col("loops") | (F.min("content").over(of_seed) != F.max("content").over(of_seed)),
     })
     return marked.where("repeat or unsure").select("doc_id", "start", "run", "repeat")
@@ -213,9 +219,7 @@ def find_repeats(batch: DataFrame, corpus: DataFrame, levels: SuffixLevels, keep
     if keep_index:
         levels.add(new)
     unsure = corpus.hint("merge").join(_per_document(marks.where("not repeat")), "doc_id")
-    windows = _windows(unsure)
-    again = Window.partitionBy("seed").orderBy("content", "doc_id", "start")
-    windows = windows.withColumn("repeat", F.col("known") | F.coalesce(F.lag("content").over(again) == F.col("content"), F.lit(False)))
+    windows = _with_repeat(_windows(unsure))
     found = marks.where("repeat").unionByName(windows.where("repeat").select("doc_id", "start", "run", "repeat"))
     return _per_document(found)
 
@@ -232,9 +236,10 @@ def _cut(texts: DataFrame) -> DataFrame:
                     rows.append((len(data), 0, 0, data))
                     continue
                 start, size = starts.values.to_numpy(), runs.values.to_numpy()
-                edges = np.bincount(start, minlength=len(data) + 1) - np.bincount(start + size + LENGTH - 1, minlength=len(data) + 1)
+                start, end = (np.minimum(x, len(data)) for x in (start, start + size + LENGTH - 1))
+                edges = np.bincount(start, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1)
                 gone = np.cumsum(edges)[:-1] > 0
-                rows.append((len(data), int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()), np.frombuffer(data, np.uint8)[~gone].tobytes()))
+                rows.append((len(data), int(gone.sum()), int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum()), np.frombuffer(data, np.uint8)[~gone].tobytes()))
             n_bytes, n_removed, n_spans, kept = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (n_bytes, n_removed, n_spans)), pa.array(kept, pa.binary())],
                                              names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
@@ -247,7 +252,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Earlier is a smaller ``doc_id``, or the same document nearer its start.  Returns ``doc_id, n_bytes, n_removed,
     n_spans`` and the remaining bytes as ``kept``, which need not be valid UTF-8 where a cut splits a character.  Null
-    texts are empty.  Rows without ``doc_id`` keep their text.
+    texts are empty.  Rows without ``doc_id`` keep their text, and a row that is there twice is cut like one.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     named = docs.where("doc_id is not null")

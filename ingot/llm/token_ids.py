@@ -96,7 +96,7 @@ class TextEncoder:
         parts, n_parts = [], np.ones(len(new), np.int64)
         for i, word in enumerate(new):
             stem = word.rstrip(string.punctuation)
-            if len(stem) < len(word) and stem.removeprefix(" ").isalpha():
+            if len(stem) < len(word) and stem.removeprefix(" ").lower().isalpha():
                 parts.append(self.stems[stem])
                 parts.append(self.stems[word[len(stem):]])
                 n_parts[i] = 2
