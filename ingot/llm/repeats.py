@@ -10,7 +10,8 @@ finds, for every run,
 * other runs with the same seed: some windows may be shared, and those runs are compared window by window.  So are
   runs in which the seed itself comes back, as a window may repeat inside them.
 
-Levels of about the same size are merged, so there are few of them however many batches arrive.
+Levels of about the same size are merged, so there are few of them however many batches arrive.  Texts whose 64-bit
+hashes are equal are taken for equal.
 """
 
 from __future__ import annotations
@@ -100,6 +101,20 @@ def _bytes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts], np.int64)
 
 
+def _own_hash(doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
+    return mix(mix(doc_id.astype(np.uint64)) + start.astype(np.uint64))
+
+
+def _joined(doc_id: np.ndarray, start: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs that follow each other in a document as one."""
+    order = np.lexsort((start, doc_id))
+    doc_id, start, run = doc_id[order], start[order], run[order]
+    opens = np.ones(len(order), bool)
+    opens[1:] = (doc_id[1:] != doc_id[:-1]) | (start[1:] != start[:-1] + run[:-1])
+    first = np.flatnonzero(opens)
+    return doc_id[first], start[first], np.add.reduceat(run, first) if len(first) else run
+
+
 def _firsts(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
     """Entries for the index: of equal texts only the first; the others are known to be repeats already."""
     seed, content, doc_id, start, run, loops = (np.concatenate(x) for x in zip(*parts, strict=True))
@@ -109,14 +124,8 @@ def _firsts(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
     first = order[np.maximum.accumulate(np.where(opens, np.arange(len(order)), 0))] if len(order) else order
     later = np.zeros(len(order), bool)
     later[order] = (doc_id[order] != doc_id[first]) | (start[order] != start[first])  # a repeated row isn't earlier than itself
-    # Known repeats that touch become one row, under a seed of their own.
-    again = np.lexsort((start, doc_id))
-    again = again[later[again]]
-    doc, at, size = doc_id[again], start[again], run[again]
-    opens = np.ones(len(again), bool)
-    opens[1:] = (doc[1:] != doc[:-1]) | (at[1:] != at[:-1] + size[:-1])
-    first = np.flatnonzero(opens)
-    joined = (mix(mix(doc[first].astype(np.uint64)) + at[first].astype(np.uint64)), np.zeros(len(first), np.uint64), doc[first], at[first], np.add.reduceat(size, first) if len(first) else size, np.zeros(len(first), bool))
+    again = _joined(doc_id[later], start[later], run[later])
+    joined = (_own_hash(*again[:2]), np.zeros(len(again[0]), np.uint64), *again, np.zeros(len(again[0]), bool))
     for columns, is_known in (((seed[~later], content[~later], doc_id[~later], start[~later], run[~later], loops[~later]), False), (joined, True)):
         for i in range(0, len(columns[0]), 100_000):
             a, b, *rest = (c[i:i + 100_000] for c in columns)
@@ -129,7 +138,7 @@ def suffix_array(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
-        for batch in slices(batches, "text", 2_000_000):
+        for batch in slices(batches, "text", 1_000_000):
             seed, content, text, *rest = _runs(*_bytes(batch))
             parts.append((seed, content, batch.column("doc_id").to_numpy()[text], *rest))
         if parts:
@@ -139,24 +148,37 @@ def suffix_array(docs: DataFrame) -> DataFrame:
 
 
 def _windows(texts: DataFrame) -> DataFrame:
-    """An entry for every single window of the runs that ``texts(doc_id, text, starts, runs)`` lists."""
+    """``hash, doc_id, start, run`` for every single window of the runs that ``texts(doc_id, text, starts, runs)`` lists.
+
+    ``run`` is 0 for windows still to be compared.  Of equal ones in a task only the first is; the others are repeats
+    already, and come as runs of their length under a hash of their own.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
-        for batch in slices(batches, "text", 2_000_000):
+        parts = [tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int32))]
+        for batch in slices(batches, "text", 1_000_000):
             data, sizes = _bytes(batch)
-            hashes, offset = Rolling(data), np.cumsum(sizes) - sizes
-            lists = [batch.column(c) for c in ("starts", "runs")]
-            n_runs = np.diff(lists[0].offsets.to_numpy())
-            start, size = (x.flatten().to_numpy() for x in lists)
-            text = np.repeat(np.repeat(np.arange(len(sizes)), n_runs), size)
+            starts, runs = (batch.column(c) for c in ("starts", "runs"))
+            start, size = starts.flatten().to_numpy(), runs.flatten().to_numpy()
+            text = np.repeat(np.repeat(np.arange(len(sizes)), np.diff(starts.offsets.to_numpy())), size)
             at = np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())
-            found = hashes(at + offset[text], LENGTH)
-            parts.append((found, mix(found ^ hashes(at + offset[text], LENGTH // 2)), batch.column("doc_id").to_numpy()[text], at, np.ones(len(at), np.int64), np.zeros(len(at), bool)))
-        if parts:
-            yield from _firsts(parts)
-
-    return texts.mapInArrow(run, _ENTRY)
+            at, text = (x[at <= sizes[text] - LENGTH] for x in (at, text))
+            parts.append((Rolling(data)(at + (np.cumsum(sizes) - sizes)[text], LENGTH), batch.column("doc_id").to_numpy()[text], at.astype(np.int32)))
+        hashes, doc_id, start = (np.concatenate(x) for x in zip(*parts, strict=True))
+        del parts
+        order = np.lexsort((start, doc_id, hashes))
+        opens = np.ones(len(order), bool)
+        opens[1:] = hashes[order[1:]] != hashes[order[:-1]]
+        first = order[np.maximum.accumulate(np.where(opens, np.arange(len(order)), 0))] if len(order) else order
+        later = np.zeros(len(order), bool)
+        later[order] = (doc_id[order] != doc_id[first]) | (start[order] != start[first])
+        again = _joined(doc_id[later], start[later].astype(np.int64), np.ones(int(later.sum()), np.int64))
+        for columns in ((hashes[~later], doc_id[~later], start[~later], np.zeros(int((~later).sum()), np.int64)), (_own_hash(*again[:2]), *again)):
+            for i in range(0, len(columns[0]), 100_000):
+                h, *rest = (c[i:i + 100_000] for c in columns)
+                yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), *(pa.array(r, pa.int64()) for r in rest)], names=["hash", "doc_id", "start", "run"])
+
+    return texts.mapInArrow(run, "hash bigint, doc_id bigint, start bigint, run bigint")
 
 
 class SuffixLevels:
@@ -219,9 +241,11 @@ def find_repeats(batch: DataFrame, corpus: DataFrame, levels: SuffixLevels, keep
     if keep_index:
         levels.add(new)
     unsure = corpus.hint("merge").join(_per_document(marks.where("not repeat")), "doc_id")
-    windows = _with_repeat(_windows(unsure))
-    found = marks.where("repeat").unionByName(windows.where("repeat").select("doc_id", "start", "run", "repeat"))
-    return _per_document(found)
+    place = F.struct("doc_id", "start")
+    earliest = F.first(place).over(Window.partitionBy("hash").orderBy("doc_id", "start"))
+    windows = _windows(unsure).withColumn("repeat", (F.col("run") > 0) | (earliest != place)).where("repeat")
+    found = marks.where("repeat").select("doc_id", "start", "run").unionByName(windows.select("doc_id", "start", F.greatest("run", F.lit(1)).alias("run")))
+    return scratch.keep(_per_document(found), "found")
 
 
 def _cut(texts: DataFrame) -> DataFrame:

@@ -25,6 +25,9 @@ class Scratch:
 
     def keep(self, frame: DataFrame, name: str) -> DataFrame:
         frame.write.option("compression", "zstd").parquet(f"{self.root}/{name}")
+        # Spark deletes the shuffle files of finished jobs when the driver's JVM collects its garbage; left to itself
+        # that may be after the whole run, and executors' disks would have to hold the shuffles of all steps at once.
+        self.spark.sparkContext._jvm.System.gc()
         return self.spark.read.schema(frame.schema).parquet(f"{self.root}/{name}")
 
 
