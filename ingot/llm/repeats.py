@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -147,9 +147,11 @@ def suffix_array(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, _ENTRY)
 
 
-def _windows(texts: DataFrame) -> DataFrame:
+def _windows(texts: DataFrame, share: int, n_shares: int) -> DataFrame:
     """``hash, doc_id, start, run`` for every single window of the runs that ``texts(doc_id, text, starts, runs)`` lists.
 
+    Only windows whose hash belongs to this ``share``; equal windows are always in the same one.
+
     ``run`` is 0 for windows still to be compared.  Of equal ones in a task only the first is; the others are repeats
     already, and come as runs of their length under a hash of their own.
     """
@@ -163,7 +165,9 @@ def _windows(texts: DataFrame) -> DataFrame:
             text = np.repeat(np.repeat(np.arange(len(sizes)), np.diff(starts.offsets.to_numpy())), size)
             at = np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())
             at, text = (x[at <= sizes[text] - LENGTH] for x in (at, text))
-            parts.append((Rolling(data)(at + (np.cumsum(sizes) - sizes)[text], LENGTH), batch.column("doc_id").to_numpy()[text], at.astype(np.int32)))
+            found = Rolling(data)(at + (np.cumsum(sizes) - sizes)[text], LENGTH)
+            own = (found >> np.uint64(7)) % np.uint64(n_shares) == share
+            parts.append((found[own], batch.column("doc_id").to_numpy()[text[own]], at[own].astype(np.int32)))
         hashes, doc_id, start = (np.concatenate(x) for x in zip(*parts, strict=True))
         del parts
         order = np.lexsort((start, doc_id, hashes))
@@ -224,28 +228,33 @@ def _per_document(marks: DataFrame) -> DataFrame:
     return lists.select("doc_id", F.col("m.start").alias("starts"), F.col("m.run").alias("runs"))
 
 
-def find_repeats(batch: DataFrame, corpus: DataFrame, levels: SuffixLevels, keep_index: bool = True) -> DataFrame:
+def _repeated_windows(texts: DataFrame, share: int, n_shares: int) -> DataFrame:
+    place = F.struct("doc_id", "start")
+    earliest = F.first(place).over(Window.partitionBy("hash").orderBy("doc_id", "start"))
+    found = _windows(texts, share, n_shares).withColumn("repeat", (F.col("run") > 0) | (earliest != place)).where("repeat")
+    return found.select("doc_id", "start", F.greatest("run", F.lit(1)).alias("run"))
+
+
+def find_repeats(batch: DataFrame, corpus: DataFrame, levels: SuffixLevels, keep_index: bool = True, n_shares: int = 4) -> DataFrame:
     """``doc_id, starts, runs``: where in ``batch(doc_id, text)`` windows start that occurred before.
 
     Documents of ``batch`` come after all that ``levels`` knows, and ``corpus`` has the texts of both.  Each run covers
-    ``run + LENGTH - 1`` bytes from its start.
+    ``run + LENGTH - 1`` bytes from its start.  Windows are compared in ``n_shares`` steps, so that disks hold the
+    hashes of one share at a time.
     """
     scratch = Scratch(batch.sparkSession, "repeats")
-    new = suffix_array(batch)
+    entries = [suffix_array(batch)]
     if keep_index or levels.levels:
-        new = scratch.keep(new, "entries")
-    known = new
-    for level in levels.entries():
-        known = known.unionByName(level)
-    marks = scratch.keep(_scan(known), "marks")
+        entries = [scratch.keep(entries[0], "entries"), *levels.entries()]
+    marks = scratch.keep(_scan(reduce(DataFrame.unionByName, entries)), "marks")
     if keep_index:
-        levels.add(new)
-    unsure = corpus.hint("merge").join(_per_document(marks.where("not repeat")), "doc_id")
-    place = F.struct("doc_id", "start")
-    earliest = F.first(place).over(Window.partitionBy("hash").orderBy("doc_id", "start"))
-    windows = _windows(unsure).withColumn("repeat", (F.col("run") > 0) | (earliest != place)).where("repeat")
-    found = marks.where("repeat").select("doc_id", "start", "run").unionByName(windows.select("doc_id", "start", F.greatest("run", F.lit(1)).alias("run")))
-    return scratch.keep(_per_document(found), "found")
+        levels.add(entries[0])
+    # Always a merge join: a plan that broadcasts small inputs would behave otherwise on large ones.
+    unsure = scratch.keep(corpus.hint("merge").join(_per_document(marks.where("not repeat")), "doc_id"), "unsure")
+    found = [marks.where("repeat").select("doc_id", "start", "run")]
+    for share in range(n_shares):
+        found.append(scratch.keep(_repeated_windows(unsure, share, n_shares), f"windows-{share}"))
+    return scratch.keep(_per_document(reduce(DataFrame.unionByName, found)), "found")
 
 
 def _cut(texts: DataFrame) -> DataFrame:
@@ -280,5 +289,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     named = docs.where("doc_id is not null")
-    found = find_repeats(named, named, SuffixLevels(docs.sparkSession), keep_index=False)
+    levels = SuffixLevels(docs.sparkSession)
+    found = find_repeats(named, named, levels, keep_index=False)
+    levels.scratch.free()
     return _cut(docs.hint("merge").join(found, "doc_id", "left"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,11 +24,18 @@ class Scratch:
         self.spark = spark
         self.root = new_run_folder(spark, label)
 
+    def free(self) -> None:
+        """Lets Spark delete the shuffle files of finished steps.
+
+        It does so when the driver's JVM collects its garbage; left to itself that may be after the whole run, and the
+        executors' disks would have to hold the shuffles of all steps at once.
+        """
+        gc.collect()
+        self.spark.sparkContext._jvm.System.gc()
+
     def keep(self, frame: DataFrame, name: str) -> DataFrame:
+        self.free()
         frame.write.option("compression", "zstd").parquet(f"{self.root}/{name}")
-        # Spark deletes the shuffle files of finished jobs when the driver's JVM collects its garbage; left to itself
-        # that may be after the whole run, and executors' disks would have to hold the shuffles of all steps at once.
-        self.spark.sparkContext._jvm.System.gc()
         return self.spark.read.schema(frame.schema).parquet(f"{self.root}/{name}")
 
 
