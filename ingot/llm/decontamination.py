@@ -9,7 +9,7 @@ retrieved counts once the words of both question and answer are found there in o
 from __future__ import annotations
 
 import math
-import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 
@@ -20,15 +20,16 @@ from pyspark.sql import functions as F
 
 from ingot.llm.scratch import slices
 
-_WORDS = re.compile(r"\w+").findall
 _SHINGLE = 5
+_NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
-def words(text: str | None) -> list[str]:
-    return _WORDS((text or "").lower())
+def words(text: str | None) -> list[bytes]:
+    """Words in lower case, without ASCII punctuation."""
+    return (text or "").lower().encode("utf-8", "surrogatepass").translate(_NO_PUNCTUATION).split()
 
 
-def overlap(part: list[str], passage: list[str]) -> float:
+def overlap(part: list[bytes], passage: list[bytes]) -> float:
     """The share of a part's five-word shingles that the passage has; a shorter part is one shingle, none is all found."""
     width = min(_SHINGLE, len(part))
     if not width:
@@ -44,7 +45,7 @@ class ItemIndex:
         parts = [(item_id, words(question), words(answer)) for item_id, question, answer in items]
         # Items of a kind share a block, which keeps the block's bounds low.
         self.items = sorted((p for p in parts if p[1] or p[2]), key=lambda p: (len(p[1]) + len(p[2]), p[1]))
-        self.terms: dict[str, int] = {}
+        self.terms: dict[bytes, int] = {}
         bags = [Counter(question + answer) for _, question, answer in self.items]
         for bag in bags:
             for term in bag:
@@ -62,7 +63,7 @@ class ItemIndex:
                 self.weights[self.terms[term], i] = value / sum(score.values())
         self.bounds = self.weights.reshape(len(self.weights), self.n_blocks, block).max(axis=2)
 
-    def search(self, texts: list[str | None], threshold: float) -> Iterator[tuple[int, list[str], int, float]]:
+    def search(self, texts: list[str | None], threshold: float) -> Iterator[tuple[int, list[bytes], int, float]]:
         """``(text number, passage, item number, score)`` for every passage and item that reach ``threshold``.
 
         Texts are cut into cells of the longest item's length, and two neighbouring cells are a passage; so every item

@@ -78,6 +78,10 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.keeps_space = len(self.tokenizer.encode(" ", add_special_tokens=False).ids) > 0
         self.cut = CUTS[self.keeps_space]
+        # Tokens that begin a word (a space before it) or end it; they tell words of letters apart that are encoded together.
+        self.marks = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
+        for token, token_id in self.tokenizer.get_vocab().items():
+            self.marks[token_id] = token.startswith("\u0120") if self.keeps_space else token.endswith("</w>")
         self.max_words = max_words
         self._forget()
 
@@ -90,6 +94,23 @@ class TextEncoder:
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         return sizes, np.fromiter((i for one in ids for i in one), np.uint32, int(sizes.sum()))
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Sizes and ids of single words.  Those of letters alone go to the tokenizer many at a time, which is faster."""
+        space = " " if self.keeps_space else ""
+        plain = [i for i, w in enumerate(words) if w.startswith(space) and w[len(space):].lower().isalpha()]
+        ids = self._encode_whole(["".join(words[i] if space else words[i] + " " for i in plain[j:j + 500]) for j in range(0, len(plain), 500)])[1]
+        at = np.flatnonzero(self.marks[ids])
+        edges = np.append(at, len(ids)) if self.keeps_space else np.concatenate(([0], at + 1))
+        if len(at) != len(plain) or len(ids) and (edges[0], edges[-1]) != (0, len(ids)):
+            return self._encode_whole(words)  # letters that the tokenizer itself takes apart
+        others = np.setdiff1d(np.arange(len(words)), plain)
+        other_sizes, other_ids = self._encode_whole([words[i] for i in others])
+        sizes, starts = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        sizes[plain], starts[plain] = np.diff(edges), edges[:-1]
+        sizes[others], starts[others] = other_sizes, len(ids) + np.cumsum(other_sizes) - other_sizes
+        order = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+        return sizes, np.concatenate((ids, other_ids))[order]
+
     def _learn(self) -> None:
         """Tokenise the new words.  Punctuation after letters is a token of its own, so "end," reuses "end"."""
         new, self.words.new = self.words.new, []
@@ -104,7 +125,7 @@ class TextEncoder:
                 parts.append(self.stems[word])
         fresh, self.stems.new = self.stems.new, []
         for i in range(0, len(fresh), _NEW_PER_CALL):
-            self.stem_ids.add(*self._encode_whole(fresh[i:i + _NEW_PER_CALL]))
+            self.stem_ids.add(*self._encode_words(fresh[i:i + _NEW_PER_CALL]))
         ids, sizes = self.stem_ids.gather(np.array(parts, np.int64))
         self.word_ids.add(np.add.reduceat(sizes, np.cumsum(n_parts) - n_parts), ids)
 
