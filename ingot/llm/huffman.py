@@ -15,12 +15,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ingot.llm.scratch import binary_array, slices
+from ingot.llm.scratch import Scratch, binary_array, slices
 from ingot.llm.token_ids import encoder
 
 RUN = 128
 MAX_BITS = 20
 BLOCK_SCHEMA = "part int, ids_before bigint, doc_ids array<bigint>, sizes array<int>, n_ids bigint, run_bits array<int>, bits binary"
+PLAIN_SCHEMA = "part int, ids_before bigint, doc_ids array<bigint>, sizes array<int>, ids binary"
 IDS_SCHEMA = "part int, doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 
@@ -106,50 +107,20 @@ class Decoder:
         return ids.T.reshape(-1)[:n_ids]
 
 
-def count_ids(docs: DataFrame, tokenizer: str, end_id: int) -> np.ndarray:
-    """How often each id occurs in all documents, end ids included.  The vocabulary bounds what reaches the driver."""
+def _plain_blocks(docs: DataFrame, tokenizer: str, end_id: int, block_ids: int) -> DataFrame:
+    """Blocks of ``docs(doc_id, text)`` in order of ``doc_id``, with ids that are not compressed yet (``<u4``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of, totals = encoder(tokenizer), np.zeros(0, np.int64)
-        for batch in slices(batches, "text"):
-            codes, _ = of.codes(batch.column("text").to_pylist())
-            seen, times = np.unique(codes, return_counts=True)
-            ids, sizes = of.word_ids.gather(seen)
-            found = np.bincount(np.append(ids, end_id), weights=np.append(np.repeat(times, sizes), len(batch))).astype(np.int64)
-            totals = np.pad(totals, (0, max(0, len(found) - len(totals))))
-            totals[:len(found)] += found
-        used = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(totals[used])], names=["id", "n"])
-
-    rows = docs.select(F.col("text").cast("string")).mapInArrow(run, "id int, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 1, np.int64)
-    counts[rows["id"].to_numpy(dtype=np.int64)] = rows["n"]
-    return counts
-
-
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, block_ids: int = 1_000_000) -> None:
-    """Writes the token ids of ``docs(doc_id, text)`` under ``path``, in ascending order of ``doc_id`` (null first).
-
-    Each document ends with ``end_id``; empty and null texts are that alone.  ``path/blocks`` has the ids and
-    ``path/code`` each id's code length, from which the codes follow.
-    """
-    spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    lengths = code_lengths(count_ids(docs, tokenizer, end_id))
-    spark.createDataFrame([(lengths.astype("<u1").tobytes(),)], "lengths binary").coalesce(1).write.parquet(f"{path}/code")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, codes, part = encoder(tokenizer).encode, canonical_codes(lengths), TaskContext.get().partitionId()
+        encode, part = encoder(tokenizer).encode, TaskContext.get().partitionId()
         waiting: list[tuple[list, np.ndarray, np.ndarray]] = []
         n_waiting = n_written = 0
 
         def block() -> pa.RecordBatch:
             ids, sizes = (np.concatenate([w[i] for w in waiting]) for i in (1, 2))
-            bits, run_bits = encode_block(ids, lengths, codes)
             return pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([n_written], pa.int64()), pa.array([[d for w in waiting for d in w[0]]], pa.list_(pa.int64())),
-                 pa.array([sizes], pa.list_(pa.int32())), pa.array([len(ids)], pa.int64()), pa.array([run_bits], pa.list_(pa.int32())), pa.array([bits], pa.binary())],
-                names=["part", "ids_before", "doc_ids", "sizes", "n_ids", "run_bits", "bits"])
+                 pa.array([sizes], pa.list_(pa.int32())), pa.array([ids.astype("<u4").tobytes()], pa.binary())],
+                names=["part", "ids_before", "doc_ids", "sizes", "ids"])
 
         for batch in slices(batches, "text", 2_000_000):
             ids, sizes = encode(batch.column("text").to_pylist())
@@ -161,7 +132,55 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         if waiting:
             yield block()
 
-    docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(run, BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
+    return docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(run, PLAIN_SCHEMA)
+
+
+def count_ids(blocks: DataFrame) -> np.ndarray:
+    """How often each id occurs in all of ``blocks(ids)``.  The vocabulary bounds what reaches the driver."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(0, np.int64)
+        for batch in batches:
+            for ids in batch.column("ids"):
+                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(totals))
+                found[:len(totals)] += totals
+                totals = found
+        used = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(totals[used], pa.int64())], names=["id", "n"])
+
+    rows = blocks.select("ids").mapInArrow(run, "id int, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 1, np.int64)
+    counts[rows["id"].to_numpy(dtype=np.int64)] = rows["n"]
+    return counts
+
+
+def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, block_ids: int = 1_000_000) -> None:
+    """Writes the token ids of ``docs(doc_id, text)`` under ``path``, in ascending order of ``doc_id`` (null first).
+
+    Each document ends with ``end_id``; empty and null texts are that alone.  ``path/blocks`` has the ids and
+    ``path/code`` each id's code length, from which the codes follow.  Texts are tokenised once: the blocks are kept
+    as they are until all ids are counted.
+    """
+    spark = docs.sparkSession
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    scratch = Scratch(spark, "plain-tokens")
+    plain = scratch.keep(_plain_blocks(docs, tokenizer, end_id, block_ids), "blocks")
+    scratch.free()
+    lengths = code_lengths(count_ids(plain))
+    spark.createDataFrame([(lengths.astype("<u1").tobytes(),)], "lengths binary").coalesce(1).write.parquet(f"{path}/code")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = canonical_codes(lengths)
+        for batch in batches:
+            for row in range(len(batch)):
+                one = batch.slice(row, 1)
+                ids = np.frombuffer(one.column("ids")[0].as_buffer(), "<u4")
+                bits, run_bits = encode_block(ids, lengths, codes)
+                yield pa.RecordBatch.from_arrays(
+                    [*one.columns[:4], pa.array([len(ids)], pa.int64()), pa.array([run_bits], pa.list_(pa.int32())), pa.array([bits], pa.binary())],
+                    names=["part", "ids_before", "doc_ids", "sizes", "n_ids", "run_bits", "bits"])
+
+    plain.mapInArrow(run, BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

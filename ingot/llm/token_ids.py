@@ -11,6 +11,7 @@ import os
 import re
 import string
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
@@ -92,7 +93,7 @@ class TextEncoder:
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        return sizes, np.fromiter((i for one in ids for i in one), np.uint32, int(sizes.sum()))
+        return sizes, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Sizes and ids of single words.  Those of letters alone go to the tokenizer many at a time, which is faster."""
