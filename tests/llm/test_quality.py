@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from ingot.llm import decontamination, html_text, licenses, perplexity, quality_rules, queries, quotations
+from ingot.llm.scratch import Scratch
 
 
 def test_measures_equal_a_plain_count(odd_docs, odd_texts):
@@ -40,7 +41,7 @@ def test_verdicts_agree_with_labels(spark, labelled):
     # Documents with even ids are held out from the model.
     docs = queries.read(spark, folder, "documents")
     model = perplexity.judge(docs, queries.trusted_documents(spark, folder).where("doc_id % 2 = 1")).join(labels, "doc_id").where("doc_id % 2 = 0 and toxic = 0").toPandas()
-    assert model[model.quality == 1].kept.mean() > 0.97 and model[model.quality == 0].kept.mean() < 0.25
+    assert model[model.quality == 1].kept.mean() > 0.98 and model[model.quality == 0].kept.mean() < 0.12
 
 
 def test_model_is_a_distribution_and_odd_rows_have_verdicts(spark, odd_docs, odd_texts):
@@ -54,6 +55,36 @@ def test_model_is_a_distribution_and_odd_rows_have_verdicts(spark, odd_docs, odd
     assert perplexity.judge(odd_docs.limit(0), trusted).count() == 0
 
 
+def _plain_surprise(trained, text):
+    """Interpolated modified Kneser-Ney of five symbols, n-gram by n-gram."""
+    table = lambda t: [0] * 4 + [int(perplexity._TABLE[min(ord(c), 0xFFFF)]) for c in t]
+    counts = {5: Counter(tuple(s[i - 4:i + 1]) for s in map(table, trained) for i in range(4, len(s)))}
+    for order in (4, 3, 2, 1):
+        counts[order] = Counter(gram[1:] for gram in counts[order + 1])
+    taken = {k: perplexity.discounts(*(sum(n == i for n in c.values()) for i in (1, 2, 3, 4))) for k, c in counts.items()}
+
+    def chance(gram):
+        if not gram:
+            return 1 / perplexity.SYMBOLS
+        after = [n for other, n in counts[len(gram)].items() if other[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        own, less = counts[len(gram)][gram], taken[len(gram)]
+        return (own - less[min(own, 3)] + sum(less[min(n, 3)] for n in after) * chance(gram[1:])) / sum(after)
+
+    symbols = table(text)
+    return -sum(np.log(chance(tuple(symbols[i - 4:i + 1]))) for i in range(4, len(symbols)))
+
+
+def test_surprise_equals_a_plain_model_over_any_number_of_shards(spark, make_docs):
+    trained = ["the cat sat on the mat and the dog sat on the cat", "a dog and a cat, then the mat", "then that hat sat there"]
+    texts = [*trained, "the hat on the dog", "zebra été 東京", "t", "", None]
+    model = perplexity.Model(perplexity.count_ngrams(make_docs(list(enumerate(trained)))), Scratch(spark, "test-model"))
+    for shard_rows in (1_000_000, 60):
+        got = {r.doc_id: r.surprise for r in perplexity.surprise(make_docs(list(enumerate(texts))), model, shard_rows).collect()}
+        assert np.allclose([got[i] for i in range(len(texts))], [_plain_surprise(trained, t or "") for t in texts], rtol=1e-4)
+
+
 def test_leaks_are_found_wherever_they_stand(spark, make_docs):
     # Made-up questions with answers.
     items = [(1, "Which river runs through the old town of the seven bridges and the two towers?", "It is the quiet Morava."),
