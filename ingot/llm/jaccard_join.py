@@ -5,15 +5,17 @@ Two sets of about the same size that are similar enough differ in at most ``k``
 parts, and all its parts but one agree.  So a set's signatures are, for each group, the hashes of all parts but one,
 for every choice of the one: sets that are similar enough share a signature.
 
-Sharing a signature makes documents candidates; candidates that hang together form clusters, and inside a cluster the
-sets are compared exactly.  Equal sets are one candidate, however often they occur.
+Sharing a signature makes documents candidates.  Signatures of few elements also agree by chance, so the candidates'
+sets are looked at once more: of two similar enough sets, the rarest elements that outnumber the allowed differences have
+one in common.  What hangs together after that forms clusters, and inside a cluster the sets are compared exactly.
+Equal sets are one candidate, however often they occur.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -43,6 +45,7 @@ class _WordHashes(dict):
 
 
 _HASHES = _WordHashes()
+_BUCKET_BITS = 20
 
 
 def shingle_sets(texts: list[str | None], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,16 +144,18 @@ def _classes(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, c1 bigint, c2 bigint")
 
 
-def _candidates(docs: DataFrame, width: int, method: PartEnum) -> DataFrame:
+def _candidates(docs: DataFrame, sign: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], size_of: str = "text") -> DataFrame:
     """Edges ``(a, b)`` from documents to one with which they share a signature.
 
+    ``sign`` returns the signatures in a batch and the row of each; a batch has so much of the column ``size_of``.
+
     A task first joins its own documents that share one, so only one row for each of its signatures is shuffled.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signatures, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for batch in slices(batches, "text"):
-            found, row = method.signatures(*shingle_sets(batch.column("text").to_pylist(), width))
+        for batch in slices(batches, size_of):
+            found, row = sign(batch)
             signatures.append(found)
             ids.append(batch.column("doc_id").to_numpy()[row])
         signature, doc_id = np.concatenate(signatures), np.concatenate(ids)
@@ -182,6 +187,47 @@ def _with_sets(width: int):
     return run
 
 
+def _sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all sets back to back, and how many each has."""
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("shingles")]
+    return np.concatenate(sets), np.array([len(x) for x in sets], np.int64)
+
+
+def _bucket(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles) >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)
+
+
+def _frequencies(sets: DataFrame) -> np.ndarray:
+    """How many elements fall into each of a fixed number of buckets; an element that many sets have makes its bucket full."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << _BUCKET_BITS, np.int64)
+        for batch in slices(batches, "shingles"):
+            counts += np.bincount(_bucket(_sets(batch)[0]), minlength=len(counts))
+        used = np.flatnonzero(counts)
+        for i in range(0, len(used), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(used[i:i + 100_000]), pa.array(counts[used[i:i + 100_000]])], names=["bucket", "n"])
+
+    rows = sets.select("shingles").mapInArrow(run, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << _BUCKET_BITS, np.int64)
+    counts[rows["bucket"].to_numpy(np.int64)] = rows["n"]
+    return counts
+
+
+def _rarest(percent: int, frequencies: np.ndarray) -> Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]:
+    """Signs sets by their first elements in one order for all, the rarest first: one more than a partner may lack."""
+
+    def sign(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        shingles, sizes = _sets(batch)
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        order = np.lexsort((shingles, frequencies[_bucket(shingles)], row))
+        place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        first = place <= (sizes + (-percent * sizes // 100))[row]
+        return shingles[order][first], row[first]
+
+    return sign
+
+
 def _compare(percent: int):
     """Compares the sets of a block with each other, or those of two blocks across.
 
@@ -237,16 +283,21 @@ def link_documents(docs: DataFrame, width: int = 3, percent: int = 90, n_parts:
     same = classes.where("n_shingles > 0 and doc_id is not null").groupBy("c1", "c2", "n_shingles").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"))
     classes = scratch.keep(classes.join(same, ["c1", "c2", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("rep", "doc_id").alias("rep"), F.coalesce("copies", F.lit(1)).alias("copies")), "representatives")
 
-    found = scratch.keep(_candidates(named, width, PartEnum(percent, n_parts)), "candidates")
+    method = PartEnum(percent, n_parts)
+    found = scratch.keep(_candidates(named, lambda batch: method.signatures(*shingle_sets(batch.column("text").to_pylist(), width))), "candidates")
     rep_of = classes.where("doc_id is not null").select("doc_id", "rep").distinct()
-    found = found.join(rep_of.toDF("a", "rep_a"), "a").join(rep_of.toDF("b", "rep_b"), "b").select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b"))
-    clusters = components(found, scratch, "clusters")
+    # A representative with a candidate of another set.
+    found = found.join(rep_of.toDF("a", "rep_a"), "a").join(rep_of.toDF("b", "rep_b"), "b").where("rep_a != rep_b")
+    found = found.select(F.explode(F.array("rep_a", "rep_b")).alias("doc_id")).distinct()
+    members = scratch.keep(found.join(classes.where("doc_id = rep").dropDuplicates(["doc_id"]), "doc_id").select("doc_id", "n_shingles", "copies"), "members")
+    # Always a merge join: a plan that broadcasts small inputs would behave otherwise on large ones.
+    sets = scratch.keep(named.hint("merge").join(members.select("doc_id"), "doc_id").mapInArrow(_with_sets(width), "doc_id bigint, shingles binary"), "sets")
 
-    members = scratch.keep(clusters.join(classes.where("doc_id = rep").dropDuplicates(["doc_id"]), clusters["node"] == classes["doc_id"]).select("doc_id", "component", "n_shingles", "copies"), "members")
+    close = scratch.keep(_candidates(sets, _rarest(percent, _frequencies(sets)), "shingles"), "close")
+    members = scratch.keep(components(close, scratch, "clusters").withColumnRenamed("node", "doc_id").join(members, "doc_id"), "clustered")
     sizes = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("n_blocks"))
     members = members.join(sizes, "component").select("doc_id", "component", "copies", "n_blocks", F.pmod(F.xxhash64("doc_id"), "n_blocks").alias("own_block"))
-    # Always a merge join: a plan that broadcasts small inputs would behave otherwise on large ones.
-    sets = named.hint("merge").join(members, "doc_id").mapInArrow(_with_sets(width), "doc_id bigint, component bigint, copies bigint, n_blocks bigint, own_block bigint, shingles binary")
+    sets = sets.hint("merge").join(members, "doc_id")
     pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
     pairs = pairs.select("component", F.least("own_block", "other").alias("low"), F.greatest("own_block", "other").alias("high"), "own_block", "doc_id", "copies", "shingles")
     compared = scratch.keep(pairs.groupBy("component", "low", "high").applyInArrow(_compare(percent), "doc_id bigint, n_links bigint, root bigint"), "compared")
