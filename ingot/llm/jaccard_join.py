@@ -45,7 +45,7 @@ class _WordHashes(dict):
 
 
 _HASHES = _WordHashes()
-_BUCKET_BITS = 20
+_BUCKET_BITS = 18
 
 
 def shingle_sets(texts: list[str | None], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -208,9 +208,9 @@ def _frequencies(sets: DataFrame) -> np.ndarray:
         for i in range(0, len(used), 100_000):
             yield pa.RecordBatch.from_arrays([pa.array(used[i:i + 100_000]), pa.array(counts[used[i:i + 100_000]])], names=["bucket", "n"])
 
-    rows = sets.select("shingles").mapInArrow(run, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    rows = sets.select("shingles").mapInArrow(run, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << _BUCKET_BITS, np.int64)
-    counts[rows["bucket"].to_numpy(np.int64)] = rows["n"]
+    counts[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
     return counts
 
 

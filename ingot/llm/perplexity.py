@@ -101,9 +101,10 @@ def _without_first(grams: DataFrame, order: int) -> DataFrame:
 
 def _dense(rows: DataFrame, column: str) -> np.ndarray:
     """``column`` by ``gram``, of three symbols: never more than ``SYMBOLS**3`` rows."""
-    found = rows.select("gram", column).toPandas()
-    values = np.zeros(SYMBOLS**3, found[column].dtype)
-    values[found["gram"].to_numpy(np.int64)] = found[column]
+    found = rows.select("gram", column).toArrow()
+    own = found[column].to_numpy()
+    values = np.zeros(SYMBOLS**3, own.dtype)
+    values[found["gram"].to_numpy()] = own
     return values
 
 
@@ -173,7 +174,7 @@ def surprise(docs: DataFrame, model: Model, shard_rows: int = 4_000_000) -> Data
     n_shards = max(1, math.ceil(model.weights.count() / shard_rows))
     docs = docs.select("doc_id", "lang", "text", F.lit(0.0).alias("surprise"))
     for shard in range(n_shards):
-        rows = model.weights.where(F.pmod(F.xxhash64("gram"), F.lit(n_shards)) == shard).toPandas()
+        rows = model.weights.where(F.pmod(F.xxhash64("gram"), F.lit(n_shards)) == shard).toArrow()
         first = (model.short, model.rest.astype(np.float32)) if shard == 0 else (None, None)
         docs = docs.mapInArrow(_add_up(*(rows[c].to_numpy() for c in ("gram", "gain", "rest")), *first), docs.schema)
     return docs.select("doc_id", "lang", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"), "surprise")
