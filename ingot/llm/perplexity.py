@@ -10,7 +10,8 @@ of fixed size.  The longer n-grams grow with the text, so they stay a table of S
 for what never occurred.  As a text's score is a plain sum, the weights can be dealt over shards of bounded size, and the
 documents pass one after the other, however large the model is.
 
-What is usual differs between languages: the limits are set from quantiles of the trusted documents in each.
+What is usual differs between languages: the limits are set from quantiles of the trusted documents in each.  A few
+insults vanish in the average of a long text, so its most surprising word has a limit of its own.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ ORDER = 5
 _FOURS = SYMBOLS**ORDER
 #: A document's first characters are judged as if it went on in the usual way for this many.
 _USUAL = 40
+#: A word's surprise is shared out over its characters and this many more, so that short ones need more of it to stand out.
+_WORD_EXTRA = 5
 
 
 def _symbol_table() -> np.ndarray:
@@ -42,6 +45,8 @@ def _symbol_table() -> np.ndarray:
 
 
 _TABLE = _symbol_table()
+#: Symbols that words consist of: letters, and all beyond ASCII.  Numbers and keys are no words.
+_IN_WORD = np.array([chr(symbol + 0x20).isalpha() or symbol >= 96 for symbol in range(SYMBOLS)])
 
 
 def _symbols(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -142,8 +147,18 @@ class Model:
         return grams.join(contexts, "context").select("gram", chance.alias("chance"), rest.alias("rest"), (F.log(chance) - rest - F.log("low")).alias("gain"))
 
 
+def _word_surprise(symbols: np.ndarray, found: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The surprise of all words, and where each text's begin among them, from the log probabilities ``found``."""
+    places = np.flatnonzero(_IN_WORD[symbols])
+    first = np.diff(places, prepend=-2) > 1
+    word = np.cumsum(first) - 1
+    each = -np.bincount(word, weights=found[places]) / (np.bincount(word) + _WORD_EXTRA)
+    ends = np.cumsum(sizes + ORDER - 1)
+    return each.astype(np.float32), np.append(0, np.searchsorted(places[first], ends)).astype(np.int32)
+
+
 def _add_up(grams: np.ndarray, gain: np.ndarray, rest: np.ndarray, short: np.ndarray | None, short_rest: np.ndarray | None):
-    """Adds to ``surprise`` what one shard of the weights says; the first one brings the short sequences along."""
+    """Adds to ``surprise`` and ``words`` what one shard of the weights says; the first one brings the short sequences along."""
     order = np.argsort(grams)
     grams, gain, rest = (np.append(x[order], x.dtype.type(0)) for x in (grams, gain, rest))
     grams[-1] = np.iinfo(np.int64).max
@@ -164,29 +179,37 @@ def _add_up(grams: np.ndarray, gain: np.ndarray, rest: np.ndarray, short: np.nda
                 found[1:] += short_rest[threes[:-1]]
             sizes = np.array([len(text) for text in texts], np.int64)
             total = np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights=found[own], minlength=len(sizes))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(batch.column("surprise").to_numpy() - total)], names=batch.schema.names)
+            each, starts = _word_surprise(symbols, found, sizes)
+            if short is None:
+                each += batch.column("words").flatten().to_numpy()
+            words = pa.ListArray.from_arrays(pa.array(starts), pa.array(each)).cast(batch.schema.field("words").type)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(batch.column("surprise").to_numpy() - total), words], names=batch.schema.names)
 
     return run
 
 
 def surprise(docs: DataFrame, model: Model, shard_rows: int = 4_000_000) -> DataFrame:
-    """``doc_id, lang, n_chars, surprise``: the sum over all characters of how little the model expected them."""
+    """``doc_id, lang, n_chars, surprise, worst``: how little the model expected all characters, and the worst word.
+
+    ``surprise`` is a sum over the characters, ``worst`` nearly an average over those of the word; 0 without words.
+    """
     n_shards = max(1, math.ceil(model.weights.count() / shard_rows))
-    docs = docs.select("doc_id", "lang", "text", F.lit(0.0).alias("surprise"))
+    docs = docs.select("doc_id", "lang", "text", F.lit(0.0).alias("surprise"), F.array().cast("array<float>").alias("words"))
     for shard in range(n_shards):
         rows = model.weights.where(F.pmod(F.xxhash64("gram"), F.lit(n_shards)) == shard).toArrow()
         first = (model.short, model.rest.astype(np.float32)) if shard == 0 else (None, None)
         docs = docs.mapInArrow(_add_up(*(rows[c].to_numpy() for c in ("gram", "gain", "rest")), *first), docs.schema)
-    return docs.select("doc_id", "lang", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"), "surprise")
+    return docs.select("doc_id", "lang", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"), "surprise", F.coalesce(F.array_max("words"), F.lit(0.0)).alias("worst"))
 
 
-def judge(docs: DataFrame, trusted: DataFrame, reach: float = 4.0, least_known: int = 10) -> DataFrame:
+def judge(docs: DataFrame, trusted: DataFrame, reach: float = 4.0, word_reach: float = 3.0, least_known: int = 10) -> DataFrame:
     """Scores all of ``docs(doc_id, lang, text)`` by a model of those that ``trusted(doc_id)`` names.
 
     Returns ``doc_id, lang, n_chars, perplexity`` (for each character) and ``kept``.  The model counts three quarters of
     the trusted documents; the others show what is usual for text that it hasn't seen.  A document is kept unless its
     perplexity lies further from their median in its language than ``reach`` times their 5 % or 95 % quantile does: far
-    above is text of another kind, far below is text that repeats itself.  Counted documents may lie below.
+    above is text of another kind, far below is text that repeats itself.  Counted documents may lie below.  Nor may the
+    most surprising word lie further above the median of such words than ``word_reach`` times their 95 % quantile does.
 
     Languages with fewer than ``least_known`` such documents are held to the limits of all, and so is null.  Null and
     empty texts are not kept; with fewer than that in all languages together, all others are.
@@ -199,11 +222,13 @@ def judge(docs: DataFrame, trusted: DataFrame, reach: float = 4.0, least_known:
     scores = scratch.keep(surprise(docs, model), "scores").join(trusted, "doc_id", "left").withColumn("each", F.col("surprise") / F.greatest("n_chars", F.lit(1)))
 
     unseen = scores.where("not counted and n_chars > 0")
-    limits = F.when(F.count("*") >= least_known, F.percentile_approx("each", [0.05, 0.5, 0.95], 10_000)).alias("q")
+    quantiles = F.concat(F.percentile_approx("each", [0.05, 0.5, 0.95], 10_000), F.percentile_approx("worst", [0.5, 0.95], 10_000))
+    limits = F.when(F.count("*") >= least_known, quantiles).alias("q")
     by_lang = unseen.where("lang is not null").groupBy("lang").agg(limits)
-    overall = unseen.agg(limits).first()[0] or [-math.inf, 0.0, math.inf]
+    overall = unseen.agg(limits).first()[0] or [-math.inf, 0.0, math.inf, 0.0, math.inf]
     judged = scores.join(F.broadcast(by_lang), "lang", "left").withColumn("q", F.coalesce("q", F.array(*map(F.lit, overall))))
     settled = (F.col("surprise") + _USUAL * F.col("q")[1]) / (F.col("n_chars") + _USUAL)
-    low, usual, high = (F.col("q")[i] for i in range(3))
+    low, usual, high, usual_word, high_word = (F.col("q")[i] for i in range(5))
     inside = (settled <= usual + reach * (high - usual)) & (F.coalesce("counted", F.lit(False)) | (settled >= usual - reach * (usual - low)))
+    inside &= F.col("worst") <= usual_word + word_reach * (high_word - usual_word)
     return judged.select("doc_id", "lang", "n_chars", F.exp("each").alias("perplexity"), ((F.col("n_chars") > 0) & inside).alias("kept"))

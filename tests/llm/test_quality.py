@@ -40,8 +40,11 @@ def test_verdicts_agree_with_labels(spark, labelled):
     assert (rules.kept == (rules.quality == 1)).mean() > 0.98
     # Documents with even ids are held out from the model.
     docs = queries.read(spark, folder, "documents")
-    model = perplexity.judge(docs, queries.trusted_documents(spark, folder).where("doc_id % 2 = 1")).join(labels, "doc_id").where("doc_id % 2 = 0 and toxic = 0").toPandas()
+    model = perplexity.judge(docs, queries.trusted_documents(spark, folder).where("doc_id % 2 = 1")).join(labels, "doc_id").where("doc_id % 2 = 0").toPandas()
+    toxic, model = model[model.toxic == 1], model[model.toxic == 0]
     assert model[model.quality == 1].kept.mean() > 0.98 and model[model.quality == 0].kept.mean() < 0.12
+    # Only the English ones contain insults.
+    assert toxic[(toxic.quality == 1) & (toxic.lang == "en")].kept.mean() < 0.05
 
 
 def test_model_is_a_distribution_and_odd_rows_have_verdicts(spark, odd_docs, odd_texts):
@@ -85,6 +88,15 @@ def test_surprise_equals_a_plain_model_over_any_number_of_shards(spark, make_doc
         assert np.allclose([got[i] for i in range(len(texts))], [_plain_surprise(trained, t or "") for t in texts], rtol=1e-4)
 
 
+def test_one_strange_word_in_ordinary_prose_is_enough(spark, make_docs):
+    words = "the quick brown fox jumps over a lazy dog while seven wise owls watch from an old oak near that quiet river".split()
+    rng = np.random.default_rng(1)
+    texts = [" ".join(rng.choice(words, 300)) for _ in range(80)]
+    docs = make_docs([*enumerate(texts), (100, texts[0] + " zyxgkv " + texts[1]), (101, texts[0] + " 4929 1 " + texts[1])])
+    kept = {r.doc_id for r in perplexity.judge(docs, spark.range(80).withColumnRenamed("id", "doc_id")).where("kept").collect()}
+    assert 100 not in kept and kept >= {*range(80), 101}
+
+
 def test_leaks_are_found_wherever_they_stand(spark, make_docs):
     # Made-up questions with answers.
     items = [(1, "Which river runs through the old town of the seven bridges and the two towers?", "It is the quiet Morava."),
