@@ -1,8 +1,9 @@
 """Builds conversations from messages that quote each other.
 
 Lines that start with ``>`` are quotations, one level for each mark.  A quoted passage is looked up, by a hash of its
-words, among what messages say themselves; the message that said it first is the one quoted.  The message quoted most
-on the first level is the parent, and parents lead to the message that began the conversation.
+words, among what messages say themselves.  Of several that said the same, the one quoted is the first that answered what
+the next level quotes, or else the first of all.  The message quoted most on the first level that names one is the parent,
+and parents lead to the message that began the conversation.
 """
 
 from __future__ import annotations
@@ -32,22 +33,33 @@ def _own_text(text: Column) -> Column:
     return F.trim(F.array_join(kept, "\n"))
 
 
+def _most_quoted(quoted: DataFrame) -> DataFrame:
+    """``message_id, level, n, first``: the message that most passages on each level of a message come from."""
+    votes = quoted.groupBy("message_id", "level", "first").agg(F.count("*").alias("n"))
+    return votes.groupBy("message_id", "level").agg(F.max(F.struct("n", "first")).alias("most")).select("message_id", "level", "most.*")
+
+
 def build_conversations(messages: DataFrame) -> DataFrame:
     """Conversations of ``messages(message_id, sent, text)``, in reply order and without quotations.
 
     Returns ``conversation_id`` (the message that began it), ``depth`` (replies since), ``sent``, ``message_id``,
     ``parent_id`` and ``text``, sorted by the first four.  A message that quotes nothing known, or has no text, begins
-    a conversation.  Only messages sent earlier can be quoted; of equal ones, the first counts.  Rows without
+    a conversation.  Only messages sent earlier can be quoted.  Rows without
     ``message_id`` or ``sent`` are conversations of their own.
     """
     scratch = Scratch(messages.sparkSession, "quotations")
     messages = messages.select(F.col("message_id").cast("bigint").alias("message_id"), "sent", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    passages = _passages(messages.where("message_id is not null and sent is not null")).withColumn("same", _same(F.col("line"))).where("same is not null and level <= 1")
+    passages = _passages(messages.where("message_id is not null and sent is not null")).withColumn("same", _same(F.col("line"))).where("same is not null")
     # One row for each passage, however many messages contain it.
     said = passages.where("level = 0").groupBy("same").agg(F.min(F.struct("sent", "message_id")).alias("first"))
-    quoted = passages.where("level = 1").join(said, "same").where(F.col("first") < F.struct("sent", "message_id"))
-    votes = quoted.groupBy("message_id", "first").agg(F.count("*").alias("n"))
-    parents = votes.groupBy("message_id").agg(F.max(F.struct("n", "first"))["first"]["message_id"].alias("parent_id"))
+    quoted = passages.where("level > 0").join(said, "same").where(F.col("first") < F.struct("sent", "message_id"))
+    # What each level answers: the message that the level below it quotes.
+    answered = scratch.keep(_most_quoted(quoted).select("message_id", (F.col("level") - 1).alias("level"), F.col("first.message_id").alias("answered")), "answered")
+    replies = passages.where("level = 0").join(answered, ["message_id", "level"]).groupBy("same", "answered").agg(F.min(F.struct("sent", "message_id")).alias("reply"))
+    quoted = quoted.join(answered, ["message_id", "level"], "left").join(replies, ["same", "answered"], "left")
+    earlier = F.when(F.col("reply") < F.struct("sent", "message_id"), F.col("reply"))
+    quoted = quoted.select("message_id", "level", F.coalesce(earlier, "first").alias("first"))
+    parents = _most_quoted(quoted).groupBy("message_id").agg(F.min_by("first", "level")["message_id"].alias("parent_id"))
 
     links = scratch.keep(parents.select("message_id", "parent_id", F.col("parent_id").alias("root"), F.lit(1).alias("depth")), "links-0")
     round_no = 0
