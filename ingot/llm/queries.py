@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ingot.llm import decontamination, html_text, huffman, jaccard_join, licenses, packing, perplexity, quality_rules, repeats
+from ingot.llm import decontamination, html_text, huffman, jaccard_join, licenses, mixing, packing, perplexity, quality_rules, repeats, spelling, whitening
+from ingot.llm.scratch import Scratch
 from ingot.session import new_run_folder
 
 
@@ -80,3 +81,39 @@ def benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every benchmark item found in any document."""
     return decontamination.find_leaks(read(spark, source_dir, "documents"), benchmark_items(spark, source_dir))
+
+
+def with_typing_errors(words: DataFrame, one_in: int = 97) -> DataFrame:
+    """``words(doc_id, word)`` with a letter missing from about one word in ``one_in``, always the same ones.
+
+    They are chosen by a checksum of document and word, which also chooses the letter; variants of rare words thus have
+    something to be grouped with.
+    """
+    check = F.crc32(F.concat(F.col("doc_id").cast("string"), F.lit(":"), F.col("word")))
+    at = (F.col("check") % F.length("word")).cast("int")
+    shorter = F.concat(F.left("word", at), F.substr("word", at + 2))
+    return words.withColumn("check", check).select("doc_id", F.when(F.col("check") % one_in == 0, shorter).otherwise(F.col("word")).alias("word"))
+
+
+def spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All common words of the documents with the more common words that they are variants of."""
+    scratch = Scratch(spark, "spelling")
+    words = with_typing_errors(spelling.letter_runs(read(spark, source_dir, "documents")))
+    return spelling.group_variants(scratch.keep(spelling.count_words(words), "vocabulary"), scratch)
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All embeddings on their sixteen main axes, at equal variance."""
+    return whitening.whiten_embeddings(read(spark, source_dir, "embeddings"))
+
+
+def source_weights(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
+    """A weight for each source of ``docs``, by its place in code-point order, null last."""
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    return docs.select("source").distinct().select("source", F.get(F.array(*map(F.lit, weights)), place % len(weights)).alias("weight"))
+
+
+def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents with how much of each goes into a mix of sources by weight."""
+    docs = read(spark, source_dir, "documents")
+    return mixing.mix(docs, source_weights(docs)).select("doc_id", "size", "source_size", "target", "taken", "repetitions")
