@@ -154,7 +154,7 @@ def count_ids(blocks: DataFrame) -> np.ndarray:
     return counts
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, block_ids: int = 1_000_000) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, block_ids: int = 250_000) -> None:
     """Writes the token ids of ``docs(doc_id, text)`` under ``path``, in ascending order of ``doc_id`` (null first).
 
     Each document ends with ``end_id``; empty and null texts are that alone.  ``path/blocks`` has the ids and
@@ -170,6 +170,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     spark.createDataFrame([(lengths.astype("<u1").tobytes(),)], "lengths binary").coalesce(1).write.parquet(f"{path}/code")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # this worker may have tokenised before, and needs the memory now
         codes = canonical_codes(lengths)
         for batch in batches:
             for row in range(len(batch)):

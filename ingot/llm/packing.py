@@ -2,7 +2,7 @@
 
 Hierarchical residual packing: the pieces are dealt over tasks, and each task packs its share best-fit, the longest
 first.  Nearly full sequences are done.  The rest, few from each task, become items of the next round, which has
-fewer tasks, until one round in a single task has joined what could be joined.
+fewer tasks, until one round in a single task has joined what could be joined, or a round joins next to nothing.
 """
 
 from __future__ import annotations
@@ -100,16 +100,21 @@ def pack(pieces: DataFrame, scratch: Scratch, capacity: int = 4096, per_task: in
     work = pieces.drop("sequence_id", "offset", "fill")
     schema = T.StructType([*work.schema.fields, *(T.StructField(c, T.LongType()) for c in ("sequence_id", "offset", "fill"))])
     work = work.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long"), "fill": F.lit(0).cast("long")})
-    n_tasks = max(1, math.ceil(pieces.count() / per_task))
+    n_items = pieces.count()
+    n_tasks = max(1, math.ceil(n_items / per_task))
     done, round_no = [], 1
     while True:
         packed = scratch.keep(work.repartition(n_tasks, "sequence_id").mapInArrow(_pack_share(capacity, round_no), schema), f"packed-{round_no}")
-        if n_tasks == 1:
+        underfull = F.col("fill") < nearly_full * capacity
+        # Each sequence has one piece at its start.
+        n_sequences, n_left, n_pieces = packed.agg(F.count_if(F.col("offset") == 0), F.count_if(underfull & (F.col("offset") == 0)), F.count_if(underfull)).first()
+        if n_tasks == 1 or n_sequences > 0.999 * n_items:  # what is left doesn't fit together
             done.append(packed)
             break
-        done.append(packed.where(F.col("fill") >= nearly_full * capacity))
-        work = packed.where(F.col("fill") < nearly_full * capacity)
-        n_tasks, round_no = max(math.ceil(n_tasks / fan_in), math.ceil(work.count() / per_task) if n_tasks > fan_in else 1), round_no + 1
+        done.append(packed.where(~underfull))
+        work = packed.where(underfull)
+        n_tasks = max(math.ceil(n_tasks / fan_in), math.ceil(n_pieces / per_task) if n_tasks > fan_in else 1)
+        n_items, round_no = n_left, round_no + 1
     result = done[0]
     for part in done[1:]:
         result = result.unionByName(part)

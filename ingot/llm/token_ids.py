@@ -19,7 +19,7 @@ import numpy as np
 #: before it, as in "␣the".  Dropped: white space only separates.
 CUTS = {True: re.compile(r"\s*\S+|\s+").findall, False: str.split}
 
-#: Characters that Python takes for white space and tokenizers don't; texts with them are tokenised whole.
+#: Characters that Python takes for white space and tokenizers don't; texts with them, or with special tokens, are tokenised whole.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _NEW_PER_CALL = 20_000
 
@@ -67,7 +67,7 @@ class _Store:
 class TextEncoder:
     """Encodes texts with the tokenizer stored at ``path`` (a file of the ``tokenizers`` library).
 
-    Strings of special tokens inside a text are ordinary text, and none are added.  ``max_words`` bounds the words
+    No special tokens are added; where a text has the string of one, that is its token.  ``max_words`` bounds the words
     remembered; beyond it the memory starts afresh.
     """
 
@@ -76,7 +76,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.keeps_space = len(self.tokenizer.encode(" ", add_special_tokens=False).ids) > 0
         self.cut = CUTS[self.keeps_space]
         # Tokens that begin a word (a space before it) or end it; they tell words of letters apart that are encoded together.
@@ -132,13 +132,13 @@ class TextEncoder:
 
     def codes(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the texts' words, and how many words each text has; :attr:`word_ids` has their ids."""
-        if len(self.words) > self.max_words:
+        if len(self.words) > self.max_words or self.word_ids.n_ids > 8 * self.max_words:
             self._forget()
         words: list[str] = []
         ends = []
         for text in texts:
             if text:
-                if _SEPARATORS.search(text):
+                if any(token in text for token in self.special) or _SEPARATORS.search(text):
                     words.append(text)
                 else:
                     words += self.cut(text)

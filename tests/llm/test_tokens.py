@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from ingot.llm import huffman, packing
 from ingot.llm.scratch import Scratch
@@ -13,20 +14,20 @@ from ingot.session import new_run_folder
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_words_looked_up_equal_whole_texts(tokenizer, odd_texts, name):
-    encoder = TextEncoder(tokenizer(name), max_words=50)
+    encoder, plain = TextEncoder(tokenizer(name), max_words=50), Tokenizer.from_file(tokenizer(name))
 
     def check(texts):
         ids, sizes = encoder.encode(texts)
-        want = [e.ids for e in encoder.tokenizer.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)]
+        want = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
         assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == want
 
-    check([t for _, t in odd_texts])
+    check([t for _, t in odd_texts] + ["a <|endoftext|>, b", "<|startoftext|><|endoftext|>", "x <|endoftext|"])
     made_up = st.text(st.sampled_from(" \n\t\x1c\xa0ab'sté2²!,.İ́"), max_size=30)
     settings(max_examples=150, deadline=None)(given(st.lists(made_up, min_size=1, max_size=4))(check))()
 
 
-def _ids(encoder, text, end_id):
-    return encoder.tokenizer.encode(text or "", add_special_tokens=False).ids + [end_id]
+def _ids(tokenizer, text, end_id):
+    return tokenizer.encode(text or "", add_special_tokens=False).ids + [end_id]
 
 
 def test_packing_places_every_piece_once_without_gaps(spark, odd_docs, odd_texts, tokenizer):
@@ -35,9 +36,9 @@ def test_packing_places_every_piece_once_without_gaps(spark, odd_docs, odd_texts
     scratch = Scratch(spark, "test-packing")
     # Three items a task force several rounds.
     rows = packing.pack(scratch.keep(pieces, "pieces"), scratch, capacity=64, per_task=200, fan_in=2).collect()
-    encoder = TextEncoder(path)
+    tokenizer = Tokenizer.from_file(path)
     want = sorted((str(i), k, 64 * k, np.array(ids[64 * k:64 * k + 64], "<u4").tobytes())
-                  for i, t in odd_texts for ids in [_ids(encoder, t, 1)] for k in range(-(-len(ids) // 64)))
+                  for i, t in odd_texts for ids in [_ids(tokenizer, t, 1)] for k in range(-(-len(ids) // 64)))
     assert sorted((str(r.doc_id), r.piece, r.start, bytes(r.ids)) for r in rows) == want
     sequences = {}
     for r in sorted(rows, key=lambda r: r.offset):
@@ -47,6 +48,13 @@ def test_packing_places_every_piece_once_without_gaps(spark, odd_docs, odd_texts
     assert len(sequences) <= sum(r.length for r in rows) / 64 * 1.01 + 1
 
 
+def test_pieces_that_never_fit_together_end(spark):
+    scratch = Scratch(spark, "test-no-fit")
+    pieces = scratch.keep(spark.range(500).selectExpr("id doc_id", "cast(33 + id % 31 as bigint) length"), "pieces")
+    packed = packing.pack(pieces, scratch, capacity=64, per_task=5, fan_in=2)
+    assert packed.count() == packed.select("sequence_id").distinct().count() == 500
+
+
 def test_best_fit_leaves_the_least_room():
     bins, offsets = packing.best_fit(np.array([3, 7, 5, 5, 2, 8]), 10)
     assert bins.tolist() == [1, 1, 2, 2, 0, 0] and offsets.tolist() == [7, 0, 0, 5, 8, 0]
@@ -56,9 +64,9 @@ def test_token_files_round_trip(spark, odd_docs, odd_texts, tokenizer):
     path, name = new_run_folder(spark, "test-tokens"), tokenizer("byte_bpe_50k.json")
     huffman.write_token_files(odd_docs, path, name, block_ids=500)
     rows = huffman.read_token_files(spark, path).collect()
-    encoder = TextEncoder(name)
-    want = {i: _ids(encoder, t, 2) for i, t in odd_texts if i is not None}
-    position = sum(len(_ids(encoder, t, 2)) for i, t in odd_texts if i is None)
+    tokenizer = Tokenizer.from_file(name)
+    want = {i: _ids(tokenizer, t, 2) for i, t in odd_texts if i is not None}
+    position = sum(len(_ids(tokenizer, t, 2)) for i, t in odd_texts if i is None)
     found = {r.doc_id: r for r in rows if r.doc_id is not None}
     assert len(rows) == len(odd_texts)
     for doc_id, ids in sorted(want.items()):
