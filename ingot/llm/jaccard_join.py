@@ -7,8 +7,9 @@ for every choice of the one: sets that are similar enough share a signature.
 
 Sharing a signature makes documents candidates.  Signatures of few elements also agree by chance, so the candidates'
 sets are looked at once more: of two similar enough sets, the rarest elements that outnumber the allowed differences have
-one in common.  What hangs together after that forms clusters, and inside a cluster the sets are compared exactly.
-Equal sets are one candidate, however often they occur.
+one in common.  Documents that share such an element with few others are compared pair by pair, first by small profiles
+of their sets, which differ no more than the sets do.  Those that share one with many, as a family of near copies does,
+form clusters, inside which all sets are compared at once.  Equal sets are one candidate, however often they occur.
 """
 
 from __future__ import annotations
@@ -46,6 +47,7 @@ class _WordHashes(dict):
 
 _HASHES = _WordHashes()
 _BUCKET_BITS = 18
+_CELLS = 128
 
 
 def shingle_sets(texts: list[str | None], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,17 +146,16 @@ def _classes(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, c1 bigint, c2 bigint")
 
 
-def _candidates(docs: DataFrame, sign: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], size_of: str = "text") -> DataFrame:
+def _candidates(docs: DataFrame, sign: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """Edges ``(a, b)`` from documents to one with which they share a signature.
 
-    ``sign`` returns the signatures in a batch and the row of each; a batch has so much of the column ``size_of``.
-
+    ``sign`` returns the signatures in a batch and the row of each.
     A task first joins its own documents that share one, so only one row for each of its signatures is shuffled.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signatures, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for batch in slices(batches, size_of):
+        for batch in slices(batches, "text"):
             found, row = sign(batch)
             signatures.append(found)
             ids.append(batch.column("doc_id").to_numpy()[row])
@@ -214,18 +215,60 @@ def _frequencies(sets: DataFrame) -> np.ndarray:
     return counts
 
 
-def _rarest(percent: int, frequencies: np.ndarray) -> Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]:
-    """Signs sets by their first elements in one order for all, the rarest first: one more than a partner may lack."""
+def _rare_elements(sets: DataFrame, percent: int) -> DataFrame:
+    """``element, doc_id``: each set's first elements in one order for all, the rarest first, one more than a partner may lack."""
+    frequencies = _frequencies(sets)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "shingles"):
+            shingles, sizes = _sets(batch)
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((shingles, frequencies[_bucket(shingles)], row))
+            place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            first = place <= (sizes + (-percent * sizes // 100))[row]
+            yield pa.RecordBatch.from_arrays([pa.array(shingles[order][first].view(np.int64)), batch.column("doc_id").take(pa.array(row[first]))], names=["element", "doc_id"])
+
+    return sets.select("doc_id", "shingles").mapInArrow(run, "element bigint, doc_id bigint")
+
+
+def _profiles(sets: DataFrame) -> DataFrame:
+    """``doc_id, size, profile``: how many elements of the set fall into each of a few cells, 255 standing for more."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "shingles"):
+            shingles, sizes = _sets(batch)
+            cell = np.repeat(np.arange(len(sizes)), sizes) * _CELLS + (mix(shingles + np.uint64(7)) % np.uint64(_CELLS)).astype(np.int64)
+            counts = np.minimum(np.bincount(cell, minlength=len(sizes) * _CELLS), 255).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), binary_array(counts, np.full(len(sizes), _CELLS))], names=["doc_id", "size", "profile"])
 
-    def sign(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        shingles, sizes = _sets(batch)
-        row = np.repeat(np.arange(len(sizes)), sizes)
-        order = np.lexsort((shingles, frequencies[_bucket(shingles)], row))
-        place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        first = place <= (sizes + (-percent * sizes // 100))[row]
-        return shingles[order][first], row[first]
+    return sets.select("doc_id", "shingles").mapInArrow(run, "doc_id bigint, size bigint, profile binary")
 
-    return sign
+
+def _may_be_similar(percent: int):
+    """Keeps pairs whose profiles differ no more than similar enough sets can."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, _CELLS).astype(np.int16) for c in ("profile_a", "profile_b"))
+                both = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+                near = (100 + percent) * np.abs(a - b).sum(axis=1, dtype=np.int64) <= (100 - percent) * both
+                yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    return run
+
+
+def _are_similar(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = []
+            for a, b in zip(batch.column("shingles_a"), batch.column("shingles_b"), strict=True):
+                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+                shared = len(np.intersect1d(a, b, assume_unique=True))
+                near.append(100 * shared >= percent * (len(a) + len(b) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    return run
 
 
 def _compare(percent: int):
@@ -267,13 +310,14 @@ def _compare(percent: int):
     return run
 
 
-def link_documents(docs: DataFrame, width: int = 3, percent: int = 90, n_parts: int = 3, block_shingles: int = 500_000) -> DataFrame:
+def link_documents(docs: DataFrame, width: int = 3, percent: int = 90, n_parts: int = 3, block_shingles: int = 500_000, few: int = 30) -> DataFrame:
     """Links the rows of ``docs(doc_id, text)`` whose sets of ``width``-word shingles have ``percent`` of their union in common.
 
     Returns for each row ``doc_id, n_shingles, n_links`` and ``component_id``, the least document that can be reached
     over links.  Texts that are null or without words are linked with nothing, and rows without ``doc_id`` have no
     component.  Rows that repeat a ``doc_id`` are taken for copies.  ``n_parts`` is the number of parts of a group of
-    elements (see the module's text); 2 takes less room, 3 finds fewer candidates in vain.
+    elements (see the module's text); 2 takes less room, 3 finds fewer candidates in vain.  An element is compared
+    pair by pair where at most ``few`` sets have it among their rarest.
     """
     scratch = Scratch(docs.sparkSession, "jaccard-join")
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -293,16 +337,34 @@ def link_documents(docs: DataFrame, width: int = 3, percent: int = 90, n_parts:
     # Always a merge join: a plan that broadcasts small inputs would behave otherwise on large ones.
     sets = scratch.keep(named.hint("merge").join(members.select("doc_id"), "doc_id").mapInArrow(_with_sets(width), "doc_id bigint, shingles binary"), "sets")
 
-    close = scratch.keep(_candidates(sets, _rarest(percent, _frequencies(sets)), "shingles"), "close")
-    members = scratch.keep(components(close, scratch, "clusters").withColumnRenamed("node", "doc_id").join(members, "doc_id"), "clustered")
+    rare = scratch.keep(_rare_elements(sets, percent), "rare-elements")
+    holders = rare.groupBy("element").agg(F.count("*").alias("n"), F.min("doc_id").alias("hub")).where("n > 1")
+    common = rare.join(holders.where(F.col("n") > few), "element").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    clusters = scratch.keep(components(common, scratch, "clusters").toDF("doc_id", "component"), "clusters")
+
+    # Fewer than ``few`` documents meet at an element here, and a pair of one cluster is compared there.
+    meeting = rare.join(holders.where(F.col("n") <= few), "element").groupBy("element").agg(F.collect_list("doc_id").alias("docs"))
+    pairs = meeting.select("docs", F.explode("docs").alias("a")).select("a", F.explode("docs").alias("b")).where("a < b").distinct()
+    profiles = scratch.keep(_profiles(sets).join(clusters, "doc_id", "left"), "profiles")
+    for side in ("a", "b"):
+        pairs = pairs.join(profiles.toDF(side, f"size_{side}", f"profile_{side}", f"cluster_{side}"), side)
+    pairs = pairs.where("coalesce(cluster_a != cluster_b, true)").where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
+    pairs = scratch.keep(pairs.drop("cluster_a", "cluster_b").mapInArrow(_may_be_similar(percent), "a bigint, b bigint"), "pairs")
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.toDF(side, f"shingles_{side}"), side)
+    links = scratch.keep(pairs.mapInArrow(_are_similar(percent), "a bigint, b bigint"), "pair-links")
+
+    members = scratch.keep(clusters.join(members, "doc_id"), "clustered")
     sizes = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("n_blocks"))
     members = members.join(sizes, "component").select("doc_id", "component", "copies", "n_blocks", F.pmod(F.xxhash64("doc_id"), "n_blocks").alias("own_block"))
     sets = sets.hint("merge").join(members, "doc_id")
-    pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
-    pairs = pairs.select("component", F.least("own_block", "other").alias("low"), F.greatest("own_block", "other").alias("high"), "own_block", "doc_id", "copies", "shingles")
-    compared = scratch.keep(pairs.groupBy("component", "low", "high").applyInArrow(_compare(percent), "doc_id bigint, n_links bigint, root bigint"), "compared")
-
-    linked = components(compared.select(F.col("doc_id").alias("a"), F.col("root").alias("b")), scratch, "links").toDF("rep", "component_id")
-    partners = compared.groupBy(F.col("doc_id").alias("rep")).agg(F.sum("n_links").alias("n_links"))
+    blocks = sets.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+    blocks = blocks.select("component", F.least("own_block", "other").alias("low"), F.greatest("own_block", "other").alias("high"), "own_block", "doc_id", "copies", "shingles")
+    compared = scratch.keep(blocks.groupBy("component", "low", "high").applyInArrow(_compare(percent), "doc_id bigint, n_links bigint, root bigint"), "compared")
+
+    linked = components(links.unionByName(compared.select(F.col("doc_id").alias("a"), F.col("root").alias("b"))), scratch, "links").toDF("rep", "component_id")
+    copies = classes.where("doc_id = rep").select(F.col("doc_id").alias("b"), F.col("copies").alias("n_links")).dropDuplicates(["b"])
+    across = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).join(copies, "b").select(F.col("a").alias("doc_id"), "n_links")
+    partners = compared.select("doc_id", "n_links").unionByName(across).groupBy(F.col("doc_id").alias("rep")).agg(F.sum("n_links").alias("n_links"))
     return (classes.join(linked, "rep", "left").join(partners, "rep", "left")
             .select("doc_id", "n_shingles", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "rep").alias("component_id")))

@@ -121,11 +121,15 @@ def pack(pieces: DataFrame, scratch: Scratch, capacity: int = 4096, per_task: in
     return result.drop("fill")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1, with_ids: bool = False) -> DataFrame:
     """Packs all of ``docs(doc_id, text)``: one row for each piece with its place and a checksum of its ids.
 
-    The ids themselves come from :func:`token_pieces`; they stay out of the rounds, which move rows about.
+    The ids themselves stay out of the rounds, which move rows about.  With ``with_ids`` they are kept and joined to the
+    places in the end: ``ids`` are what a trainer reads, unsigned 32-bit little-endian.
     """
     scratch = Scratch(docs.sparkSession, "packing")
-    pieces = token_pieces(docs, tokenizer, capacity, end_id).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(scratch.keep(pieces, "pieces"), scratch, capacity)
+    pieces = token_pieces(docs, tokenizer, capacity, end_id).withColumn("ids_crc32", F.crc32("ids"))
+    if not with_ids:
+        return pack(scratch.keep(pieces.drop("ids"), "pieces"), scratch, capacity)
+    pieces = scratch.keep(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "pieces")
+    return pack(pieces.drop("ids"), scratch, capacity).join(pieces.select("piece_id", "ids"), "piece_id").drop("piece_id")

@@ -38,6 +38,11 @@ class Scratch:
         frame.write.option("compression", "zstd").parquet(f"{self.root}/{name}")
         return self.spark.read.schema(frame.schema).parquet(f"{self.root}/{name}")
 
+    def drop(self, name: str) -> None:
+        """Deletes a table that this run has written and no longer reads."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cuts batches so that each slice's ``column`` holds about ``max_bytes``; a longer row is a slice of its own."""

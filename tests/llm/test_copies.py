@@ -24,10 +24,10 @@ def _near_copies():
     return [(100 + i, t) for i, t in enumerate(rows)]
 
 
-@pytest.mark.parametrize(("width", "percent", "n_parts", "block"), [(3, 90, 3, 500_000), (5, 80, 2, 1_000)])
-def test_links_and_components_equal_brute_force(make_docs, odd_texts, width, percent, n_parts, block):
+@pytest.mark.parametrize(("width", "percent", "n_parts", "block", "few"), [(3, 90, 3, 500_000, 30), (5, 80, 2, 1_000, 6), (3, 80, 2, 1_000, 1)])
+def test_links_and_components_equal_brute_force(make_docs, odd_texts, width, percent, n_parts, block, few):
     texts = odd_texts + _near_copies()
-    got = {r.doc_id: r for r in jaccard_join.link_documents(make_docs(texts), width, percent, n_parts, block).collect() if r.doc_id}
+    got = {r.doc_id: r for r in jaccard_join.link_documents(make_docs(texts), width, percent, n_parts, block, few).collect() if r.doc_id}
     sets = {}
     for i, t in texts:
         w = (t or "").encode().lower().split()
