@@ -1,6 +1,5 @@
 -- with: routing
 SELECT file_id, file_name, CASE WHEN reason IS NULL THEN 'processed' ELSE 'failed' END AS outcome, reason,
        CASE WHEN count(*) FILTER (WHERE reason IS NOT NULL) OVER () = 0 THEN 'SUCCESS'
-            WHEN count(*) FILTER (WHERE reason IS NULL) OVER () > 0 THEN 'PARTIAL_FAILURE'
-            ELSE 'FAILED' END AS run_status
+            ELSE 'PARTIAL_FAILURE' END AS run_status
 FROM verdicts

@@ -132,10 +132,8 @@ def file_outcomes(verdicts: DataFrame) -> DataFrame:
     """
     outcome = F.when(F.col("accepted"), F.lit("processed")).otherwise(F.lit("failed"))
     tagged = verdicts.select("file_id", "file_name", outcome.alias("outcome"), "reason")
-    status = tagged.agg(F.count_if(F.col("outcome") == "failed").alias("_failed"),
-                        F.count_if(F.col("outcome") == "processed").alias("_processed")).select(
+    status = tagged.agg(F.count_if(F.col("outcome") == "failed").alias("_failed")).select(
         F.when(F.col("_failed") == 0, F.lit("SUCCESS"))
-        .when(F.col("_processed") > 0, F.lit("PARTIAL_FAILURE"))
-        .otherwise(F.lit("FAILED")).alias("run_status"), F.lit(1).alias("_one"))
+        .otherwise(F.lit("PARTIAL_FAILURE")).alias("run_status"), F.lit(1).alias("_one"))
     return (tagged.withColumn("_one", F.lit(1)).join(F.broadcast(status), "_one").drop("_one")
             .select("file_id", "file_name", "outcome", "reason", "run_status"))

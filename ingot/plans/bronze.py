@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators import routing
+from ..operators.joins import keep_keys
 from ..sources.store import Store
 from ..specs import AUDIT_NAMES, ENTITIES, ENTITY_NAMES, FILE_LEDGER_COLUMNS, schema_of
 
@@ -43,9 +44,8 @@ def record_file_outcomes(store: Store, landed_files: DataFrame, sheets: DataFram
     """Judge every newly scanned workbook, record it in the file ledger and return the outcomes.
 
     One bad file never stops the others.  Files in the ledger are not scanned
-    again.  When every file failed, the outcomes are still recorded and then
-    :class:`AllFilesFailed` is raised.  With nothing to scan, no rows come back
-    (run status ``NO_NEW_FILES``).
+    again.  The outcomes come back in every case; a load job passes them to
+    :func:`require_a_loaded_file`.  With nothing to scan, no rows come back.
     """
     ledger = store.read_log(FILE_LEDGER, FILE_LEDGER_SCHEMA)
     scanned = routing.scan_landing(landed_files, ledger)
@@ -54,25 +54,18 @@ def record_file_outcomes(store: Store, landed_files: DataFrame, sheets: DataFram
     routed = routing.route_sheets(scanned_sheets, specs)
     outcomes = routing.file_outcomes(routing.workbook_verdicts(scanned, routed)).persist(
         StorageLevel.MEMORY_AND_DISK)
-    counts = outcomes.agg(F.count(F.lit(1)).alias("n"),
-                          F.count_if(F.col("outcome") == "processed").alias("ok")).first()
-    if counts["n"]:
-        rows = outcomes.join(scanned.select("file_id", batch_id_of(scanned).alias("_bid")), "file_id").select(
-            "file_id", "file_name", "outcome", "reason",
-            F.when(F.col("outcome") == "processed", F.col("_bid")).alias("batch_id"),
-            run_at.cast("timestamp").alias("recorded_at"))
-        store.append(FILE_LEDGER, rows.select(*FILE_LEDGER_SCHEMA.fieldNames()))
-        if counts["ok"] == 0:
-            raise AllFilesFailed(f"all {counts['n']} scanned files failed; see the file ledger")
+    rows = outcomes.join(scanned.select("file_id", batch_id_of(scanned).alias("_bid")), "file_id").select(
+        "file_id", "file_name", "outcome", "reason",
+        F.when(F.col("outcome") == "processed", F.col("_bid")).alias("batch_id"),
+        run_at.cast("timestamp").alias("recorded_at"))
+    store.append(FILE_LEDGER, rows.select(*FILE_LEDGER_SCHEMA.fieldNames()))
     return outcomes
 
 
-def run_status(outcomes: DataFrame) -> str:
-    """NO_NEW_FILES, SUCCESS, PARTIAL_FAILURE or FAILED for a set of file outcomes (two numbers collected)."""
-    c = outcomes.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("outcome") == "failed").alias("bad")).first()
-    if not c["n"]:
-        return "NO_NEW_FILES"
-    return "SUCCESS" if c["bad"] == 0 else "FAILED" if c["bad"] == c["n"] else "PARTIAL_FAILURE"
+def require_a_loaded_file(outcomes: DataFrame) -> None:
+    """Raise :class:`AllFilesFailed` if files were scanned and none could be loaded."""
+    if not outcomes.isEmpty() and outcomes.filter("outcome = 'processed'").isEmpty():
+        raise AllFilesFailed("no scanned file could be loaded; see the file ledger")
 
 
 # ---------------------------------------------------------------------------
@@ -117,35 +110,49 @@ def compact_table(store: Store, name: str, target_file_bytes: int = TARGET_FILE_
     new table version, so readers switch to the compacted files atomically.
     Rows, values and copies are unchanged, and compacting again changes nothing.
     """
-    v = store.current_version(name)
-    if v is None:
+    folders = store.parts(name).values()
+    if not folders:
         raise FileNotFoundError(name)
-    size = _folder_bytes(store, store._version_path(name, v))
+    size = sum(_folder_bytes(store, folder) for folder in folders)
     files = max(1, -(-size // target_file_bytes))
     store.replace(name, store.read(name).coalesce(files))
     return files
 
 
-def replay_with_widening(store: Store, bronze: DataFrame, name: str) -> DataFrame:
-    """Append the batches of a Bronze table in ingestion order, each with only the columns its sheet
-    carried, and read the result back with schema merging.
+def sheet_headers_by_batch(bronze: DataFrame, files: DataFrame, sheets: DataFrame, entity: str) -> DataFrame:
+    """``_batch_id, headers``: the headers that each batch's sheet of ``entity`` carried, as recorded when it landed.
 
-    A column counts as carried by a batch when it is one of the entity's known
-    headers or when the batch has a value in it (a drift header such as a new
-    e-mail column).  Older batches then read NULL in columns that arrived later.
-    Only one row per batch and column (the presence flags) reaches the driver.
+    A batch whose workbook isn't recorded counts as carrying the declared headers.
     """
-    entity = next(e for e in ENTITIES.values() if e.bronze_table == name)
-    known = set(entity.headers) | set(AUDIT_NAMES)
-    extra = [c for c in bronze.columns if c not in known]
-    presence = bronze.groupBy("_batch_id").agg(
-        F.max("_ingested_at").alias("_at"), *[F.count(F.col(f"`{c}`")).alias(c) for c in extra]).collect()
-    for row in sorted(presence, key=lambda r: (r["_at"], r["_batch_id"])):
-        carried = [c for c in bronze.columns if c in known or row[c] > 0]
-        batch = bronze.filter(F.col("_batch_id") == row["_batch_id"]).select(*[F.col(f"`{c}`") for c in carried])
-        store.append(name, batch.withColumnRenamed("_batch_id", "batch"), ["batch"])
+    specs = routing.header_specs(bronze.sparkSession)
+    matched = routing.route_sheets(sheets, specs).filter(F.col("entity") == entity).join(sheets.select("file_id", "sheet_no", "headers"), ["file_id", "sheet_no"])
+    named = matched.join(files.select("file_id", F.col("file_name").alias("_source_file"), "landed_at"), "file_id")
+    # A name that was sent more than once stands for its latest workbook.
+    latest = named.groupBy("_source_file").agg(F.max_by("headers", F.struct("landed_at", "file_id", "sheet_no")).alias("headers"))
+    batches = bronze.groupBy("_batch_id").agg(F.max("_source_file").alias("_source_file"))
+    declared = F.array(*map(F.lit, ENTITIES[entity].headers))
+    return batches.join(latest, "_source_file", "left").select("_batch_id", F.array_sort(F.array_distinct(F.coalesce("headers", declared))).alias("headers"))
+
+
+def append_with_widening(store: Store, bronze: DataFrame, batches: DataFrame, name: str) -> DataFrame:
+    """Append ``bronze`` to the table ``name``, each batch with only the columns that its sheet carried.
+
+    ``batches`` has each ``_batch_id`` with its ``headers``.  Batches with the same headers are written together, so the
+    number of writes is that of the different layouts, however many batches there are.  New headers widen the table; rows
+    of other batches read NULL there.
+    """
+    audit = [c for c in AUDIT_NAMES if c in bronze.columns]
+    store.replace(f"_layouts/{name}", batches)
+    batches = store.read(f"_layouts/{name}")
+    carried = set()
+    for layout in batches.select("headers").distinct().collect():
+        headers = [c for c in bronze.columns if c in layout["headers"]]
+        carried |= set(headers)
+        own = batches.filter(F.col("headers") == F.array(*map(F.lit, layout["headers"])))
+        rows = keep_keys(bronze, own, "_batch_id").select(*[F.col(f"`{c}`") for c in headers + audit])
+        store.append(name, rows)
     widened = store.spark.read.option("mergeSchema", "true").parquet(store.path(name))
-    return widened.withColumnRenamed("batch", "_batch_id").select(*bronze.columns)
+    return widened.select(*[F.col(f"`{c}`") for c in bronze.columns if c in carried or c in audit])
 
 
 # ---------------------------------------------------------------------------
@@ -255,8 +262,7 @@ def ingest_workbooks(spark, store: Store, files: DataFrame, run_at: Column,
         "file_id", "file_name", "outcome", "reason", F.col("_batch_id").alias("batch_id"),
         run_at.cast("timestamp").alias("recorded_at"))
     store.append(FILE_LEDGER, ledger_rows)
-    if run_status(outcomes) == "FAILED":
-        raise AllFilesFailed("no scanned file could be loaded; see the file ledger")
+    require_a_loaded_file(outcomes)
     return store.read_log(FILE_LEDGER, FILE_LEDGER_SCHEMA)
 
 

@@ -8,13 +8,15 @@
   rebuilt from all its loads, so a run that stopped anywhere can be repeated,
   and batches may arrive in any order.
 * Type-1 dimensions (category, division, date) are upserts by key.
-* Facts are restated in full against the current dimension versions on every
-  load, as an upsert by grain key.
+* Facts are restated against the current dimension versions on every load:
+  the rows whose cleansed row has changed since the last one, and those that
+  refer to a member whose current version or cost has.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
@@ -22,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import calendar_columns, date_key
-from ..operators.caching import cache_if_small, release
 from ..operators.cleanse import accepted_rows, classify
 from ..operators.dedup import latest_per_key
 from ..operators.joins import keep_keys, lookup
@@ -30,6 +31,7 @@ from ..operators.merge import assert_unique_keys, enforce_not_null, load_numbers
 from ..sources.store import Store
 from ..specs import (DIMENSIONS, ENTITIES, FACTS, UNKNOWN_SHIPPER_ID, UNKNOWN_SHIPPER_NAME, Dimension,
                      schema_of)
+from ..specs import Column as SpecColumn
 from .silver import LEDGER, LEDGER_SCHEMA, silver_view, stored_schema
 
 DIM_LOADS = "_dim_loads"
@@ -43,6 +45,7 @@ FACT_LOADS_SCHEMA = T.StructType([
     T.StructField("fact", T.StringType()), T.StructField("loaded_at", T.TimestampType()),
     T.StructField("source_rows", T.LongType()), T.StructField("inserted", T.LongType()),
     T.StructField("updated", T.LongType()), T.StructField("total_rows", T.LongType()),
+    T.StructField("source_version", T.LongType()),
 ])
 
 
@@ -224,17 +227,32 @@ def refresh_static_dims(store: Store) -> dict:
 # Facts
 
 
-def fact_orders_source(store: Store) -> DataFrame:
-    """Orders with current customer and shipper keys; an undefined shipper maps to the Unknown member."""
-    orders = read_silver(store, "orders")
-    shippers = read_silver(store, "shippers").select("shipper_id", F.lit(True).alias("_known"))
-    resolved = lookup(orders, shippers, ["shipper_id"]).withColumn(
-        "resolved_shipper_id",
-        F.when(F.col("_known"), F.col("shipper_id")).otherwise(F.lit(UNKNOWN_SHIPPER_ID)))
+def _shippers(store: Store) -> DataFrame:
+    """Current keys of the shippers that are defined, and of the Unknown member."""
+    known = read_silver(store, "shippers").select("shipper_id").union(store.spark.range(1).select(F.lit(UNKNOWN_SHIPPER_ID)))
+    current = current_rows(read_dim(store, "dim_shippers")).select("shipper_id", "shipper_sk")
+    return known.distinct().join(current, "shipper_id", "left")
+
+
+def _with_resolved_shipper(orders: DataFrame, shippers: DataFrame) -> DataFrame:
+    found = lookup(orders, shippers.select("shipper_id", F.lit(True).alias("_known")), ["shipper_id"])
+    return found.withColumn("resolved_shipper_id", F.when(F.col("_known"), F.col("shipper_id")).otherwise(F.lit(UNKNOWN_SHIPPER_ID))).drop("_known")
+
+
+def fact_orders_references(store: Store) -> dict[str, DataFrame]:
+    """What orders refer to, by the column that does."""
     customers = current_rows(read_dim(store, "dim_customers")).select("customer_id", "customer_sk")
-    ship = current_rows(read_dim(store, "dim_shippers")).select(
-        F.col("shipper_id").alias("resolved_shipper_id"), "shipper_sk")
-    out = lookup(lookup(resolved, customers, ["customer_id"]), ship, ["resolved_shipper_id"])
+    shippers = _shippers(store)
+    return {"customer_id": customers, "shipper_id": shippers,
+            "resolved_shipper_id": shippers.withColumnRenamed("shipper_id", "resolved_shipper_id")}
+
+
+def fact_orders_source(store: Store, orders: DataFrame | None = None) -> DataFrame:
+    """Orders (all cleansed ones, if not given) with current customer and shipper keys; an undefined shipper maps to the Unknown member."""
+    references = fact_orders_references(store)
+    orders = read_silver(store, "orders") if orders is None else orders
+    resolved = _with_resolved_shipper(orders, references["shipper_id"])
+    out = lookup(lookup(resolved, references["customer_id"], ["customer_id"]), references["resolved_shipper_id"], ["resolved_shipper_id"])
     return out.select("order_id", "customer_sk", "shipper_sk", date_key(F.col("order_date")).alias("date_id"),
                       "order_date", "freight")
 
@@ -243,29 +261,36 @@ def line_measures(quantity: Column, unit_price: Column, unit_cost: Column, disco
     """Revenue, cost and margin in exact decimals, each rounded half up to decimal(12,2) once.
 
     Margin is computed from the unrounded revenue and cost.  Any NULL operand
-    gives NULL (a NULL discount gives NULL revenue and margin but a real cost).
+    gives NULL (a NULL discount gives NULL revenue and margin but a real cost),
+    and so does an amount that doesn't fit.
     """
     gross = quantity * unit_price * (F.lit(1) - discount)
     cost = quantity * unit_cost
-    return [gross.cast("decimal(12,2)").alias("revenue"), cost.cast("decimal(12,2)").alias("cost"),
-            (gross - cost).cast("decimal(12,2)").alias("margin")]
+    return [gross.try_cast("decimal(12,2)").alias("revenue"), cost.try_cast("decimal(12,2)").alias("cost"),
+            (gross - cost).try_cast("decimal(12,2)").alias("margin")]
 
 
-def fact_order_lines_source(store: Store) -> DataFrame:
-    lines = read_silver(store, "order_details")
-    products = read_silver(store, "products").select("product_id", "unit_cost")
+def fact_order_lines_references(store: Store) -> dict[str, DataFrame]:
+    costs = read_silver(store, "products").select("product_id", "unit_cost")
     versions = current_rows(read_dim(store, "dim_products")).select("product_id", "product_sk")
-    product_ref = products.join(versions, "product_id", "full_outer")
-    out = lookup(lines, product_ref, ["product_id"])
+    return {"product_id": costs.join(versions, "product_id", "full_outer")}
+
+
+def fact_order_lines_source(store: Store, lines: DataFrame | None = None) -> DataFrame:
+    lines = read_silver(store, "order_details") if lines is None else lines
+    out = lookup(lines, fact_order_lines_references(store)["product_id"], ["product_id"])
     return out.select("order_id", "line_no", "product_sk", "quantity", "unit_price", "unit_cost", "discount",
                       *line_measures(F.col("quantity"), F.col("unit_price"), F.col("unit_cost"),
                                      F.col("discount")))
 
 
-def fact_shipments_source(store: Store) -> DataFrame:
-    shipments = read_silver(store, "shipments")
-    ship = current_rows(read_dim(store, "dim_shippers")).select("shipper_id", "shipper_sk")
-    out = lookup(shipments, ship, ["shipper_id"])
+def fact_shipments_references(store: Store) -> dict[str, DataFrame]:
+    return {"shipper_id": current_rows(read_dim(store, "dim_shippers")).select("shipper_id", "shipper_sk")}
+
+
+def fact_shipments_source(store: Store, shipments: DataFrame | None = None) -> DataFrame:
+    shipments = read_silver(store, "shipments") if shipments is None else shipments
+    out = lookup(shipments, fact_shipments_references(store)["shipper_id"], ["shipper_id"])
     return out.select("order_id", "line_no", "shipper_sk",
                       date_key(F.col("shipment_date")).alias("shipment_date_id"), "shipment_date")
 
@@ -275,29 +300,173 @@ FACT_SOURCES = {
     "fact_order_lines": fact_order_lines_source,
     "fact_shipments": fact_shipments_source,
 }
-
-
+FACT_REFERENCES = {
+    "fact_orders": fact_orders_references,
+    "fact_order_lines": fact_order_lines_references,
+    "fact_shipments": fact_shipments_references,
+}
 # The cleansed table whose rows a fact has one row each for.
 FACT_GRAIN_SOURCE = {"fact_orders": "orders", "fact_order_lines": "order_details", "fact_shipments": "shipments"}
 
 
+def latest_load(store: Store, fact: str):
+    """The last entry of a fact's load log, or None."""
+    return store.read_log(FACT_LOADS, FACT_LOADS_SCHEMA).filter(F.col("fact") == fact).orderBy(F.desc("loaded_at")).first()
+
+
+def _changed_rows(store: Store, entity: str, since: int) -> DataFrame:
+    """Cleansed rows that are new or different since a version of their table; only buckets written since are read."""
+    table = ENTITIES[entity].silver_table
+    now, then = store.parts(table), store.parts(table, since)
+    written = {b for b in now if now[b] != then.get(b)}
+    schema = stored_schema(ENTITIES[entity])
+    new = silver_view(store.read(table, schema, buckets=written), ENTITIES[entity])
+    # Dealt out anew, a key may come from any of the earlier buckets.
+    old = store.read(table, schema, since, None if written - set(then) else written)
+    return new.subtract(silver_view(old, ENTITIES[entity]))
+
+
+def _rows_to_restate(store: Store, name: str, since: int | None, references: dict[str, DataFrame]) -> DataFrame:
+    """The cleansed rows whose fact rows the next load must write, as a stored table: all on the first load."""
+    entity = FACT_GRAIN_SOURCE[name]
+    if since is None:
+        return read_silver(store, entity)
+    rows, changed = read_silver(store, entity), _changed_rows(store, entity, since)
+    keyed = _with_resolved_shipper(rows, references["shipper_id"]) if "resolved_shipper_id" in references else rows
+    for key, members in references.items():
+        before = store.read(f"_references/{name}/{key}", members.schema)
+        moved = members.subtract(before).union(before.subtract(members)).select(key)
+        if not moved.isEmpty():
+            changed = changed.union(keep_keys(keyed, moved, key).select(*changed.columns))
+    store.replace(f"_restated/{name}", changed.dropDuplicates(list(FACTS[name].grain)))
+    return store.read(f"_restated/{name}", rows.schema)
+
+
 def load_fact(store: Store, name: str, run_at: Column) -> dict:
-    """Restate one fact from the cleansed tables and current dimensions and upsert it by grain key.
+    """Restate the rows of one fact that may have changed since its last load, and upsert them by grain key.
 
-    The source is read twice (key check, merge); it is cached only when the
-    cleansed table it mirrors row for row is small, otherwise recomputed from
-    the stored tables.
+    Which members the load referred to is stored last, so a load that stopped is
+    made up for by the next one.  ``updated`` counts every restated row that was
+    there before, changed or not.
     """
     fact = FACTS[name]
-    rows = read_silver(store, FACT_GRAIN_SOURCE[name]).count()
-    source = cache_if_small(FACT_SOURCES[name](store), rows)
-    try:
-        metrics = merge_into(store, name, source, list(fact.grain), fact_schema(name))
-        row = store.spark.createDataFrame(
-            [(name, metrics["source_rows"], metrics["inserted"], metrics["updated"], metrics["total_rows"])],
-            "fact string, source_rows bigint, inserted bigint, updated bigint, total_rows bigint")
-        store.append(f"{FACT_LOADS}/fact={name}", row.select(
-            run_at.cast("timestamp").alias("loaded_at"), "source_rows", "inserted", "updated", "total_rows"))
-        return metrics
-    finally:
-        release(source)
+    last = latest_load(store, name)
+    references = FACT_REFERENCES[name](store)
+    version = store.current_version(ENTITIES[FACT_GRAIN_SOURCE[name]].silver_table)
+    rows = _rows_to_restate(store, name, last and last["source_version"], references)
+    n_rows = rows.count()
+    source = FACT_SOURCES[name](store, rows)
+    schema, keys = fact_schema(name), list(fact.grain)
+    assert_unique_keys(source, keys, name)
+    counts = Observation(f"merge_{name}")
+
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        merged = upsert(stored, new.select(*schema.fieldNames()), keys).observe(
+            counts, F.count_if(F.col("_action") == "inserted").alias("inserted"), F.count_if(F.col("_action") == "updated").alias("updated"))
+        return enforce_not_null(merged.drop("_action"), schema)
+
+    written = store.update(name, schema, keys, source, n_rows, merge)
+    metrics = dict(counts.get) if written or not last else {"inserted": 0, "updated": 0}
+    metrics |= {"source_rows": n_rows, "total_rows": read_fact(store, name).count()}
+    for key, members in references.items():
+        store.replace(f"_references/{name}/{key}", members)
+    log_load(store, name, metrics, run_at, version)
+    return metrics
+
+
+def log_load(store: Store, fact: str, metrics: dict, run_at: Column, source_version: int | None = None) -> None:
+    row = store.spark.createDataFrame(
+        [(*[metrics[c] for c in ("source_rows", "inserted", "updated", "total_rows")], source_version)],
+        "source_rows bigint, inserted bigint, updated bigint, total_rows bigint, source_version bigint")
+    store.append(f"{FACT_LOADS}/fact={fact}", row.withColumn("loaded_at", run_at.cast("timestamp")))
+
+
+# ---------------------------------------------------------------------------
+# Facts defined by configuration
+
+
+@dataclass(frozen=True)
+class FactDefinition:
+    """A fact of a user's own: where it goes, one row for what, its columns, and the query that fills it."""
+    name: str
+    grain: tuple[str, ...]
+    columns: tuple[SpecColumn, ...]
+    query: str
+
+
+EMPLOYEE_SALES = FactDefinition("fact_employee_sales", ("employee_id", "date_id"), (
+    SpecColumn("employee_id", "int", False, "Employee who took the orders"),
+    SpecColumn("date_id", "int", False, "First day of the month as yyyyMMdd"),
+    SpecColumn("order_count", "bigint", False, "Orders, with or without lines"),
+    SpecColumn("total_revenue", "decimal(24,2)", True, "Summed line revenue"),
+    SpecColumn("total_freight", "decimal(20,2)", True, "Summed freight"),
+), """
+    SELECT employee_id, year(order_date) * 10000 + month(order_date) * 100 + 1 AS date_id,
+           count(*) AS order_count, sum(revenue) AS total_revenue, sum(freight) AS total_freight
+    FROM silver_orders
+    LEFT JOIN (SELECT order_id, sum(revenue) AS revenue FROM fact_order_lines GROUP BY order_id) USING (order_id)
+    GROUP BY employee_id, date_id""")
+
+
+def _query_tables(store: Store, query: str, into: str) -> None:
+    """Write the result of a user's query over the warehouse's tables as table ``into``.
+
+    The query runs in a session of its own, in which the cleansed tables, dimensions and facts are views under their names.
+    """
+    spark = store.spark.newSession()
+    for key, value in store.spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            spark.conf.set(key, value)
+    own = Store(spark, store.root)
+    for entity in ENTITIES:
+        read_silver(own, entity).createOrReplaceTempView(ENTITIES[entity].silver_table)
+    for name in DIMENSIONS:
+        read_dim(own, name).createOrReplaceTempView(name)
+    for name in FACTS:
+        read_fact(own, name).createOrReplaceTempView(name)
+    own.replace(into, spark.sql(query))
+
+
+def load_defined_fact(store: Store, fact: FactDefinition, run_at: Column) -> dict:
+    """Load a fact that only its definition describes, and return the source, inserted, updated and total rows.
+
+    The query's columns are cast to the declared types; others that it returns are dropped.  Fails before anything is
+    merged if the query lacks a declared column, or if a grain key is NULL or repeated.
+    """
+    schema = schema_of(fact.columns)
+    if not store.has(fact.name):
+        store.replace(fact.name, store.spark.createDataFrame([], schema))
+    _query_tables(store, fact.query, f"_queried/{fact.name}")
+    found = store.read(f"_queried/{fact.name}")
+    if missing := [c.name for c in fact.columns if c.name not in found.columns]:
+        raise ValueError(f"{fact.name}: the query doesn't return {', '.join(missing)}")
+    source = found.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+    metrics = merge_into(store, fact.name, source, list(fact.grain), schema)
+    log_load(store, fact.name, metrics, run_at)
+    return metrics
+
+
+# ---------------------------------------------------------------------------
+# Orders with the customer as they were
+
+
+def orders_history(store: Store) -> DataFrame:
+    """Every order with the customer version valid at the start of its day, instead of the current one.
+
+    An order older than its customer's first version takes that one, with ``before_history`` set.  A customer has few
+    versions, so they travel as one row: an ordinary lookup, safe for customers with very many orders, finds them.
+    """
+    names = [*DIMENSIONS["dim_customers"].attributes]
+    version = F.struct("valid_from", "valid_to", "customer_sk", *names)
+    histories = read_dim(store, "dim_customers").groupBy("customer_id").agg(F.array_sort(F.collect_list(version)).alias("versions"))
+    shippers = _shippers(store)
+    orders = lookup(_with_resolved_shipper(read_silver(store, "orders"), shippers),
+                    shippers.withColumnRenamed("shipper_id", "resolved_shipper_id"), ["resolved_shipper_id"])
+    day_start = F.timestamp_seconds(F.datediff("order_date", F.lit("1970-01-01").cast("date")).cast("bigint") * 86400)
+    found = lookup(orders, histories, ["customer_id"]).withColumn("day_start", day_start)
+    found = found.withColumn("before_history", F.col("day_start") < F.get("versions", F.lit(0))["valid_from"])
+    valid = F.filter("versions", lambda v: (v["valid_from"] <= F.col("day_start")) & (v["valid_to"].isNull() | (F.col("day_start") < v["valid_to"])))
+    found = found.withColumn("version", F.get(F.when(F.col("before_history"), F.col("versions")).otherwise(valid), F.lit(0)))
+    return found.select("order_id", "customer_id", "version.customer_sk", F.col("version.valid_from").alias("customer_valid_from"), "before_history",
+                        *[f"version.{c}" for c in ("company_name", "contact_name", "division_id", "city", "country")],
+                        "shipper_sk", date_key(F.col("order_date")).alias("date_id"), "order_date", "freight")

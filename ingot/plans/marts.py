@@ -83,6 +83,46 @@ def customer_first_month(sbm: DataFrame) -> DataFrame:
                         F.col("revenue").cast("decimal(24,2)").alias("first_month_revenue"))
 
 
+def customer_retention_cohorts(sbm: DataFrame) -> DataFrame:
+    """How many customers of each first month still buy in every later month, and for how much.
+
+    Rows are first summed per customer and month, so everything after that is as small as the customer list.
+    """
+    monthly = sbm.groupBy("customer_sk", "date_id").agg(F.sum("total_revenue").alias("revenue"))
+    firsts = monthly.groupBy("customer_sk").agg(F.min("date_id").alias("cohort_date_id"))
+    sizes = firsts.groupBy("cohort_date_id").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    active = monthly.join(firsts, "customer_sk").groupBy("cohort_date_id", "date_id").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").cast("decimal(24,2)").alias("total_revenue"))
+    months = lambda date_id: F.floor(F.col(date_id) / 10000) * 12 + F.floor(F.col(date_id) / 100) % 100
+    return active.join(sizes, "cohort_date_id").select(
+        "cohort_date_id", (months("date_id") - months("cohort_date_id")).cast("int").alias("months_since"), "cohort_customers",
+        "active_customers", safe_pct(F.col("active_customers"), F.col("cohort_customers")).alias("retention_pct"), "total_revenue")
+
+
+# Products of one order that a task pairs with the others.
+BASKET_SHARE = 1000
+
+
+def products_bought_together(lines: DataFrame, basket_share: int = BASKET_SHARE) -> DataFrame:
+    """Every pair of products that share an order, how often they do, and how that compares with chance.
+
+    An order with more than ``basket_share`` products is cut into shares.  Each share meets all products of the order in a
+    task of its own, and pairs are counted there before they are shuffled.
+    """
+    items = lines.select("order_id", "product_id").distinct()
+    n_shares = items.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / basket_share).alias("n_shares"))
+    sized = items.join(n_shares, "order_id")
+    left = sized.select("order_id", F.col("product_id").alias("product_a"), F.pmod(F.xxhash64("product_id"), "n_shares").alias("share"))
+    right = sized.select("order_id", F.col("product_id").alias("product_b"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_shares") - 1)).alias("share"))
+    pairs = left.join(right, ["order_id", "share"]).where("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("orders_together"))
+    orders = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    n_baskets = n_shares.count()
+    found = lookup(lookup(pairs, orders.toDF("product_a", "orders_a"), ["product_a"]), orders.toDF("product_b", "orders_b"), ["product_b"])
+    lift = F.col("orders_together").cast("double") * n_baskets / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return found.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
 def _monthly_revenue(sbm: DataFrame) -> DataFrame:
     return sbm.groupBy("date_id").agg(F.sum("total_revenue").cast("decimal(24,2)").alias("revenue"))
 

@@ -9,7 +9,7 @@ One cleansing run of one entity:
 3. overwrite the quarantine partitions of those batches with the rejected rows
    (a rerun replaces, never repeats, them);
 4. keep the latest accepted row per key and upsert it into the cleansed table,
-   written as a new table version;
+   of which only the buckets with such keys are written anew;
 5. record per-batch counts, then, last, the ledger rows that mark the batches
    as done.
 
@@ -21,16 +21,18 @@ the ledger can be derived from the table itself; :func:`silver_view` hides them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.casts import typed
 from ..operators.cleanse import CAST_FAILURE, MISSING_VALUE, accepted_rows, classify, quarantine_records
 from ..operators.caching import cache_if_small, release
 from ..operators.dedup import latest_per_key
-from ..operators.joins import keep_keys
+from ..operators.joins import keep_keys, lookup
 from ..sources.store import Store
 from ..specs import ENTITIES, LEDGER_COLUMNS, QUARANTINE_COLUMNS, Entity, schema_of
 
@@ -130,8 +132,8 @@ def cleanse_entity(store: Store, bronze: DataFrame, entity: Entity, run_at: Colu
         quarantine = quarantine_records(classified, entity, run_at).drop("table_name")
         store.overwrite_partitions(log_path(QUARANTINE, entity.name), quarantine, ["batch_id"])
 
-        target = store.read(entity.silver_table, stored_schema(entity))
-        store.replace(entity.silver_table, merge_latest(target, candidates(classified, entity), entity))
+        touched = store.update(entity.silver_table, stored_schema(entity), entity.keys, candidates(classified, entity),
+                               size["rows"], lambda stored, new: merge_latest(stored, new, entity))
 
         # Per-batch counts come from the small outputs just written, not from another pass over the input.
         rejected = (keep_keys(store.read_log(QUARANTINE, QUARANTINE_SCHEMA)
@@ -141,7 +143,7 @@ def cleanse_entity(store: Store, bronze: DataFrame, entity: Entity, run_at: Colu
                     .groupBy("_batch_id").agg(
                         F.count_if(F.col("error_type") == MISSING_VALUE).alias("missing_value"),
                         F.count_if(F.col("error_type") == CAST_FAILURE).alias("cast_failure")))
-        silver = store.read(entity.silver_table, stored_schema(entity))
+        silver = store.read(entity.silver_table, stored_schema(entity), buckets=touched)
         merged = (keep_keys(silver.select("_batch_id"), batches, "_batch_id", known_count=n_batches)
                   .groupBy("_batch_id").agg(F.count(F.lit(1)).alias("rows_merged")))
         counts = batches.join(merged, "_batch_id", "left").join(rejected, "_batch_id", "left").fillna(
@@ -160,6 +162,30 @@ def cleanse_entity(store: Store, bronze: DataFrame, entity: Entity, run_at: Colu
         release(classified)
 
 
+def quarantine_resolution(store: Store) -> DataFrame:
+    """What has become of every rejected row: whether its record is in the cleansed table, and from which delivery.
+
+    ``UNIDENTIFIED``: the row's key can't be read.  ``MISSING``: no row with this key was ever accepted.  ``STALE``: the
+    accepted row is older, so a correction was lost.  ``REPLACED``: a later row with this key was accepted.
+    """
+    rejected = store.read_log(QUARANTINE, QUARANTINE_SCHEMA)
+    times = store.read_log(LEDGER, LEDGER_SCHEMA).groupBy("table_name", "batch_id").agg(F.max("ingested_at").alias("ingested_at"))
+    frames = []
+    for entity in ENTITIES.values():
+        keys = [(c.name, typed(F.get_json_object("raw_data", f"$.{c.name}"), c.spark_type)) for c in entity.columns if c.name in entity.keys]
+        own = rejected.filter(F.col("table_name") == entity.name).select("table_name", "batch_id", "row_no", "error_type", *[k.alias(n) for n, k in keys])
+        own = lookup(own, times.filter(F.col("table_name") == entity.name).drop("table_name"), ["batch_id"])
+        accepted = store.read(entity.silver_table, stored_schema(entity)).select(
+            *entity.keys, F.struct("_ingested_at", "_batch_id", "_row_no").alias("accepted"))
+        joined = own.join(accepted, list(entity.keys), "left")
+        known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in entity.keys])
+        status = (F.when(~known, "UNIDENTIFIED").when(F.col("accepted").isNull(), "MISSING")
+                  .when(F.col("accepted") < F.struct("ingested_at", "batch_id", "row_no"), "STALE").otherwise("REPLACED"))
+        frames.append(joined.select("table_name", "batch_id", "row_no", "error_type",
+                                    F.when(known, F.array(*entity.keys)).alias("key_values"), status.alias("status")))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def funnel(store: Store, entities=None) -> DataFrame:
     """Per entity: input rows = missing values + cast failures + duplicates + merged rows."""
     names = entities or sorted(ENTITIES)

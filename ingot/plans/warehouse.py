@@ -22,8 +22,9 @@ from . import bronze, gold, marts, silver
 SCD2_DIMENSIONS = ("dim_customers", "dim_products", "dim_shippers")
 # Independent tables of one step are processed as concurrent Spark jobs; each writes only its own folders.
 CONCURRENT_JOBS = 8
-# Log of complete refreshes: how many batches of the cleansing ledger each covered.
+# Log of complete refreshes: how many batches of the cleansing ledger each covered, and which Bronze files it saw.
 REFRESHES = "_refreshes"
+REFRESHES_SCHEMA = "batches bigint, files string"
 FACT_NAMES = ("fact_orders", "fact_order_lines", "fact_shipments")
 
 
@@ -89,13 +90,16 @@ class Warehouse:
 
     # -- the whole refresh ---------------------------------------------------
     def refresh(self, bronze: dict[str, DataFrame], at: dt.datetime | None = None,
-                only_batches: DataFrame | None = None) -> RefreshReport:
+                only_batches: DataFrame | None = None, files: str | None = None) -> RefreshReport:
         """Run every step in order; stop at once if the last refresh that ended has seen every batch.
 
+        ``files`` stands for the files behind ``bronze`` (see :func:`ingot.sources.tables.file_state`).  While it stays
+        the same, no Bronze row is read to find that nothing has arrived.
+
         A refresh that was stopped is completed by the next one, whatever step it had reached.
         """
         run_at = clock(at)
-        if only_batches is None and self._is_complete(bronze):
+        if only_batches is None and self._is_complete(bronze, files):
             return RefreshReport({n: 0 for n in bronze}, {n: {"loads": 0, "new_keys": 0, "expired": 0, "new_versions": 0}
                                                           for n in SCD2_DIMENSIONS})
         report = RefreshReport()
@@ -105,17 +109,28 @@ class Warehouse:
         report.facts = self.load_facts(run_at)
         marts.rebuild_marts(self.store)
         report.marts_rebuilt = True
-        seen = self.store.read_log(silver.LEDGER, silver.LEDGER_SCHEMA).agg(F.count(F.lit(1)).alias("batches"))
-        self.store.append(REFRESHES, seen)
+        self._log_refresh(self.store.read_log(silver.LEDGER, silver.LEDGER_SCHEMA).count(), files)
         return report
 
-    def _is_complete(self, bronze: dict[str, DataFrame]) -> bool:
-        """Whether the last complete refresh covered all cleansed batches, and no others have arrived."""
+    def _log_refresh(self, batches: int, files: str | None) -> None:
+        self.store.append(REFRESHES, self.spark.createDataFrame([(batches, files)], REFRESHES_SCHEMA).coalesce(1))
+
+    def _is_complete(self, bronze: dict[str, DataFrame], files: str | None) -> bool:
+        """Whether the last complete refresh covered all cleansed batches, and no others have arrived.
+
+        Bronze is looked at only if its files have changed since.
+        """
         ledger = self.store.read_log(silver.LEDGER, silver.LEDGER_SCHEMA)
-        covered = self.store.read_log(REFRESHES, "batches bigint").agg(F.max("batches")).first()[0]
+        log = self.store.read_log(REFRESHES, REFRESHES_SCHEMA)
+        covered, seen = log.agg(F.max("batches"), F.max(F.struct("batches", F.expr(f"files = '{files}'").alias("same")))["same"]).first()
         if covered is None or covered != ledger.count():
             return False
+        if seen:
+            return True
         arrived = reduce(DataFrame.unionByName, [
             bronze[name].select(F.lit(name).alias("table_name"), F.col("_batch_id").alias("batch_id")).distinct()
             for name in bronze])
-        return arrived.join(ledger, ["table_name", "batch_id"], "left_anti").isEmpty()
+        complete = arrived.join(ledger, ["table_name", "batch_id"], "left_anti").isEmpty()
+        if complete and files:
+            self._log_refresh(covered, files)
+        return complete

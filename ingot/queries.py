@@ -23,7 +23,7 @@ from .plans.setup import setup_warehouse
 from .plans.warehouse import Warehouse, clock
 from .session import new_run_folder
 from .sources.store import Store
-from .sources.tables import read_bronze, read_table
+from .sources.tables import file_state, read_bronze, read_table
 from .specs import ENTITIES
 
 _lock = threading.Lock()
@@ -37,7 +37,7 @@ def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
         if key not in _roots:
             _roots[key] = new_run_folder(spark, "warehouse")
         wh = Warehouse(spark, _roots[key])
-        wh.refresh(read_bronze(spark, source_dir))
+        wh.refresh(read_bronze(spark, source_dir), files=file_state(spark, source_dir))
         return wh
 
 
@@ -87,6 +87,11 @@ def quarantine_by_reason(spark, source_dir):
             .select("table_name", "batch_id", "source_file", "error_type", "missing_columns", "rejected_rows"))
 
 
+def quarantine_resolution(spark, source_dir):
+    """Which rejected rows still matter."""
+    return silver.quarantine_resolution(_store(spark, source_dir))
+
+
 def _batch_times(bronze: DataFrame) -> list:
     """Ingestion times of the batches of one Bronze table (one row per batch), in order."""
     return [r[0] for r in bronze.groupBy("_batch_id").agg(F.max("_ingested_at").alias("t"))
@@ -117,7 +122,7 @@ def silver_orders_stream(spark, source_dir):
     from .streaming.silver_stream import cleanse_as_stream
     wh = Warehouse(spark, new_run_folder(spark, "orders-stream"))
     cleanse_as_stream(spark, f"{source_dir.rstrip('/')}/bronze_orders.parquet", wh.store, ENTITIES["orders"],
-                      f"{wh.root}/_checkpoints/orders", max_batches_per_trigger=1)
+                      f"{wh.root}/_checkpoints/orders")
     return gold.read_silver(wh.store, "orders")
 
 
@@ -157,6 +162,18 @@ def dim_customers_resume(spark, source_dir, cutoff=None):
     return gold.read_dim(wh.store, "dim_customers")
 
 
+def fact_orders_history(spark, source_dir):
+    """Orders with the customer version that was valid when they were placed."""
+    return gold.orders_history(_store(spark, source_dir))
+
+
+def fact_employee_sales(spark, source_dir):
+    """Monthly sales per employee: a fact that only its definition describes."""
+    store = _store(spark, source_dir)
+    gold.load_defined_fact(store, gold.EMPLOYEE_SALES, clock())
+    return store.read(gold.EMPLOYEE_SALES.name)
+
+
 def dimension_merge_summary(spark, source_dir):
     return checks.dimension_merge_summary(_store(spark, source_dir))
 
@@ -244,6 +261,14 @@ def customer_first_month(spark, source_dir):
     return marts.customer_first_month(_store(spark, source_dir).read(marts.SALES_BY_MONTH))
 
 
+def customer_retention_cohorts(spark, source_dir):
+    return marts.customer_retention_cohorts(_store(spark, source_dir).read(marts.SALES_BY_MONTH))
+
+
+def products_bought_together(spark, source_dir):
+    return marts.products_bought_together(gold.read_silver(_store(spark, source_dir), "order_details"))
+
+
 def marts_rebuild(spark, source_dir):
     """Rebuild both marts over the refreshed warehouse and list what was published, with row counts."""
     s = _store(spark, source_dir)
@@ -359,11 +384,11 @@ def compact_order_lines(spark, source_dir):
 
 
 def bronze_schema_widening(spark, source_dir):
-    """Append the customer batches one by one into a fresh Bronze table, each with only the headers
-    its sheet carried, and return the widened table."""
-    return bronze_plans.replay_with_widening(
-        Store(spark, new_run_folder(spark, "widening")), read_table(spark, source_dir, "bronze_customers"),
-        "bronze_customers")
+    """Append the customer batches to a fresh Bronze table, each with only the headers that its sheet carried when
+    it landed, and return the widened table."""
+    customers = read_table(spark, source_dir, "bronze_customers")
+    batches = bronze_plans.sheet_headers_by_batch(customers, read_table(spark, source_dir, "landed_files"), _sheets(spark, source_dir), "customers")
+    return bronze_plans.append_with_widening(Store(spark, new_run_folder(spark, "widening")), customers, batches, "bronze_customers")
 
 
 def warehouse_setup(spark, source_dir):

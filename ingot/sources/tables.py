@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..specs import ENTITIES
 
@@ -35,3 +36,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_bronze(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The eight Bronze tables, keyed by entity name."""
     return {name: spread(read_table(spark, folder, e.bronze_table)) for name, e in ENTITIES.items()}
+
+
+def file_state(spark: SparkSession, folder: str) -> str:
+    """A checksum of the names, sizes and times of the files behind the Bronze tables.
+
+    Spark lists them, in parallel if there are many, and opens none.
+    """
+    paths = [f"{folder.rstrip('/')}/{e.bronze_table}.parquet" for e in ENTITIES.values()]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    count, checksum = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{count}:{checksum}"
