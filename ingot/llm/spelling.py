@@ -18,6 +18,8 @@ LETTERS = _LOWER + "".join(map(chr, range(0xC0, 0x100)))
 RUN = r"[A-Za-zÀ-ÿ]+"
 #: A symbol for each remainder of a letter's code point.
 _SYMBOLS = "0123456789abcdefghijklmnopqrstuvwxyz"
+#: Words of more letters aren't reduced: their neighbourhoods would take up the square of their length.
+_LONG = 80
 
 
 def lower_ascii(word: Column) -> Column:
@@ -37,23 +39,42 @@ def count_words(words: DataFrame, min_length: int = 5, min_count: int = 3) -> Da
 
 
 def _neighbourhood(word: str, symbols: str) -> Column:
-    """The column ``word`` itself and all that one deletion, replacement or insertion makes of it."""
+    """The column ``word`` itself and what one edit makes of it.
+
+    Each pair of neighbours needs to meet once only: the longer word finds the shorter by a deletion, which stands for the
+    insertion the other way, and of two equally long ones that with the lower symbol finds the other.
+    """
     choices = "array(" + ", ".join(f"'{s}'" for s in symbols) + ")"
     before, after = f"left({word}, i - 1)", f"substr({word}, i + 1)"
-    return F.expr(f"""array_distinct(concat(
-        flatten(transform(sequence(1, length({word})), i -> concat(array({before} || {after}), transform({choices}, s -> {before} || s || {after})))),
-        flatten(transform(sequence(1, length({word}) + 1), i -> transform({choices}, s -> {before} || s || substr({word}, i))))))""")
+    higher = f"filter({choices}, s -> s > substr({word}, i, 1))"
+    return F.expr(f"""array_distinct(concat(array({word}), flatten(transform(sequence(1, length({word})),
+        i -> concat(array({before} || {after}), transform({higher}, s -> {before} || s || {after}))))))""")
 
 
-def near_pairs(vocabulary: DataFrame, n_symbols: int = 8) -> DataFrame:
-    """``word, near``: all ordered pairs of words in ``vocabulary(word)`` that differ by one inserted, deleted or replaced letter."""
+def _near_short(vocabulary: DataFrame, n_symbols: int) -> DataFrame:
     symbols = _SYMBOLS[:n_symbols]
     reduced = vocabulary.select("word", F.translate("word", LETTERS, "".join(symbols[ord(c) % n_symbols] for c in LETTERS)).alias("reduced"))
     # Words that reduce alike share one neighbourhood.
-    around = reduced.select("reduced").distinct().select(F.col("reduced").alias("centre"), F.explode(_neighbourhood("reduced", symbols)).alias("reduced"))
-    matches = around.join(reduced.select("reduced").distinct(), "reduced")
-    near = matches.join(reduced.withColumnsRenamed({"reduced": "centre"}), "centre").join(reduced.withColumnRenamed("word", "near"), "reduced")
-    return near.where(F.levenshtein("word", "near", 1) == 1).select("word", "near")
+    centres = reduced.select(F.col("reduced").alias("centre")).distinct()
+    around = centres.select("centre", F.explode(_neighbourhood("centre", symbols)).alias("reduced"))
+    matches = around.join(centres.withColumnRenamed("centre", "reduced"), "reduced")
+    near = matches.join(reduced.withColumnRenamed("reduced", "centre"), "centre").join(reduced.withColumnRenamed("word", "near"), "reduced")
+    return near.where("centre != reduced or word < near").where(F.levenshtein("word", "near", 1) == 1).select("word", "near")
+
+
+def _near_long(vocabulary: DataFrame) -> DataFrame:
+    """Pairs with a word beyond ``_LONG`` letters: one edit leaves the first or the last ``_LONG / 2`` of them as they are."""
+    ends = vocabulary.where(F.length("word") >= _LONG).select("word", F.length("word").alias("length"), F.explode(F.array(
+        F.concat(F.lit("<"), F.left("word", F.lit(_LONG // 2))), F.concat(F.lit(">"), F.right("word", F.lit(_LONG // 2))))).alias("end"))
+    others = ends.withColumnRenamed("word", "near").withColumn("length", F.explode(F.array("length", F.col("length") + 1)))
+    pairs = ends.where(F.col("length") > _LONG).join(others, ["end", "length"]).where("length(near) < length or word < near")
+    return pairs.where(F.levenshtein("word", "near", 1) == 1).select("word", "near").distinct()
+
+
+def near_pairs(vocabulary: DataFrame, n_symbols: int = 8) -> DataFrame:
+    """``word, near``: all ordered pairs of words in ``vocabulary(word)`` that differ by one inserted, deleted or replaced letter."""
+    pairs = _near_short(vocabulary.where(F.length("word") <= _LONG), n_symbols).unionByName(_near_long(vocabulary))
+    return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near")))
 
 
 def group_variants(vocabulary: DataFrame, scratch: Scratch, n_symbols: int = 8, ratio: int = 2) -> DataFrame:

@@ -35,7 +35,7 @@ def _variants(counts):
 def test_variants_equal_brute_force(spark):
     rng = random.Random(3)
     counts = {"".join(rng.choice("abé÷") for _ in range(rng.randrange(5, 8))): rng.choice([3, 4, 6, 8, 20, 50, 300]) for _ in range(500)}
-    counts |= {"a" * 60: 3, "a" * 61: 9, "alone": 4}
+    counts |= {"a" * k: 3 * 2 ** (k - 78) for k in range(78, 84)} | {"a" * 40 + "b" + "a" * 40: 9, "ab" * 5000: 5, "ab" * 5000 + "c": 11, "alone": 4}
     scratch = Scratch(spark, "test-spelling")
     vocabulary = scratch.keep(spark.createDataFrame(list(counts.items()), "word string, n bigint"), "vocabulary")
     for n_symbols in (2, 8):
