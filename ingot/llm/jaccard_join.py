@@ -40,7 +40,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         value = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-        if len(self) < 1_500_000:
+        if len(self) < 500_000:
             self[word] = value
         return value
 
@@ -278,6 +278,7 @@ def _compare(percent: int):
     """
 
     def run(block: pa.Table) -> pa.Table:
+        _HASHES.clear()  # this worker may have read texts before, and needs the memory now
         doc_id, own, low, high, copies = (block.column(c).to_numpy() for c in ("doc_id", "own_block", "low", "high", "copies"))
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block.column("shingles")]
         sizes = np.array([len(s) for s in sets])
@@ -342,7 +343,7 @@ def link_documents(docs: DataFrame, width: int = 3, percent: int = 90, n_parts:
     common = rare.join(holders.where(F.col("n") > few), "element").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
     clusters = scratch.keep(components(common, scratch, "clusters").toDF("doc_id", "component"), "clusters")
 
-    # Fewer than ``few`` documents meet at an element here, and a pair of one cluster is compared there.
+    # At most ``few`` documents meet at an element here, and a pair of one cluster is compared there.
     meeting = rare.join(holders.where(F.col("n") <= few), "element").groupBy("element").agg(F.collect_list("doc_id").alias("docs"))
     pairs = meeting.select("docs", F.explode("docs").alias("a")).select("a", F.explode("docs").alias("b")).where("a < b").distinct()
     profiles = scratch.keep(_profiles(sets).join(clusters, "doc_id", "left"), "profiles")
