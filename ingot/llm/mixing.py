@@ -105,7 +105,7 @@ def _with_repetitions(measured: DataFrame, targets: DataFrame, limits: DataFrame
     return found.withColumn("repetitions", F.floor("epochs") + once_more)
 
 
-def mix(docs: DataFrame, weights: DataFrame, max_epochs: float = 3.0, seed: int = 0, docs_per_cell: int = 10_000) -> DataFrame:
+def mix(docs: DataFrame, weights: DataFrame, max_epochs: float = 3.0, seed: int = 0, docs_per_cell: int = 1_000) -> DataFrame:
     """How often to take each of ``docs(doc_id, text, source)`` so that the sources meet their ``weights(source, weight)``.
 
     Sizes are words, and the mix has as many as the corpus.  Returns for each row ``doc_id, source, size, source_size,
@@ -119,7 +119,7 @@ def mix(docs: DataFrame, weights: DataFrame, max_epochs: float = 3.0, seed: int
     return found.select("doc_id", "source", "size", "source_size", "target", "repetitions", (F.col("size") * F.col("repetitions")).alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, weights: DataFrame, max_epochs: float = 3.0, seed: int = 0, docs_per_cell: int = 10_000) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: DataFrame, max_epochs: float = 3.0, seed: int = 0, docs_per_cell: int = 1_000) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as :func:`mix` takes it, numbered in ``repetition`` from 1."""
     scratch = Scratch(docs.sparkSession, "mixed-documents")
     docs = docs.drop("repetition")
