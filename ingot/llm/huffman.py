@@ -136,9 +136,13 @@ def _plain_blocks(docs: DataFrame, tokenizer: str, end_id: int, block_ids: int)
 
 
 def count_ids(blocks: DataFrame) -> np.ndarray:
-    """How often each id occurs in all of ``blocks(ids)``.  The vocabulary bounds what reaches the driver."""
+    """How often each id occurs in all of ``blocks(ids)``.  The vocabulary bounds what reaches the driver.
+
+    The workers may have tokenised before, and forget their words here: the steps from now on need the memory.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()
         totals = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column("ids"):
@@ -170,7 +174,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     spark.createDataFrame([(lengths.astype("<u1").tobytes(),)], "lengths binary").coalesce(1).write.parquet(f"{path}/code")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder.cache_clear()  # this worker may have tokenised before, and needs the memory now
+        encoder.cache_clear()
         codes = canonical_codes(lengths)
         for batch in batches:
             for row in range(len(batch)):
