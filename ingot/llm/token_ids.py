@@ -20,7 +20,7 @@ import numpy as np
 CUTS = {True: re.compile(r"\s*\S+|\s+").findall, False: str.split}
 
 #: Characters that Python takes for white space and tokenizers don't; texts with them, or with special tokens, are tokenised whole.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+_SEPARATORS = ["\x1c", "\x1d", "\x1e", "\x1f"]
 _NEW_PER_CALL = 20_000
 
 
@@ -71,12 +71,12 @@ class TextEncoder:
     remembered; beyond it the memory starts afresh.
     """
 
-    def __init__(self, path: str, max_words: int = 800_000):
+    def __init__(self, path: str, max_words: int = 1_100_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncut = _SEPARATORS + [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.keeps_space = len(self.tokenizer.encode(" ", add_special_tokens=False).ids) > 0
         self.cut = CUTS[self.keeps_space]
         # Tokens that begin a word (a space before it) or end it; they tell words of letters apart that are encoded together.
@@ -138,7 +138,7 @@ class TextEncoder:
         ends = []
         for text in texts:
             if text:
-                if any(token in text for token in self.special) or _SEPARATORS.search(text):
+                if any(part in text for part in self.uncut):
                     words.append(text)
                 else:
                     words += self.cut(text)
