@@ -8,11 +8,13 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import routing
 from ..operators.joins import keep_keys
 from ..sources.store import Store
-from ..specs import AUDIT_NAMES, ENTITIES, ENTITY_NAMES, FILE_LEDGER_COLUMNS, schema_of
+from ..specs import AUDIT_COLUMNS, AUDIT_NAMES, ENTITIES, ENTITY_NAMES, FILE_LEDGER_COLUMNS, schema_of
+from .silver import LEDGER, LEDGER_SCHEMA
 
 FILE_LEDGER = "_file_ledger"
 FILE_LEDGER_SCHEMA = schema_of(FILE_LEDGER_COLUMNS)
@@ -267,10 +269,35 @@ def ingest_workbooks(spark, store: Store, files: DataFrame, run_at: Column,
 
 
 def read_ingested_bronze(spark, store: Store, bronze_prefix: str = "bronze") -> dict[str, DataFrame]:
-    """The Bronze tables written by :func:`ingest_workbooks`, widened to every header seen so far."""
+    """The Bronze tables written by :func:`ingest_workbooks`, widened to every header seen so far.
+
+    They hold the batches that the file ledger marks as processed.  A file gets there once all its sheets are written, so
+    rows that a stopped load left behind stay unseen until it is repeated, which replaces them.
+    """
+    processed = store.read_log(FILE_LEDGER, FILE_LEDGER_SCHEMA).filter("outcome = 'processed'").select(
+        F.col("batch_id").alias("_batch_id")).distinct()
+    n_processed = processed.count()
     out = {}
     for name in ENTITY_NAMES:
         e = ENTITIES[name]
-        path = store.path(f"{bronze_prefix}/{e.bronze_table}")
-        out[name] = spark.read.option("mergeSchema", "true").parquet(path)
+        folder = f"{bronze_prefix}/{e.bronze_table}"
+        if any(child.startswith("_batch_id=") for child in store._children(store.path(folder))):
+            rows = spark.read.option("mergeSchema", "true").parquet(store.path(folder))
+            out[name] = keep_keys(rows, processed, "_batch_id", known_count=n_processed).select(*rows.columns)
+        else:
+            headers = [T.StructField(h, T.StringType()) for h in e.headers]
+            out[name] = spark.createDataFrame([], T.StructType(headers + schema_of(AUDIT_COLUMNS).fields))
     return out
+
+
+def loaded_rows(store: Store, bronze: dict[str, DataFrame]) -> DataFrame:
+    """For each processed file and entity: its rows in Bronze, and how often the cleansing ledger lists its batch."""
+    files = store.read_log(FILE_LEDGER, FILE_LEDGER_SCHEMA).filter("outcome = 'processed'").select(
+        "file_id", "batch_id", F.explode(F.array(*map(F.lit, ENTITY_NAMES))).alias("entity"))
+    rows = reduce(DataFrame.unionByName, [
+        table.groupBy(F.col("_batch_id").alias("batch_id")).agg(F.count(F.lit(1)).alias("bronze_rows")).withColumn("entity", F.lit(name))
+        for name, table in bronze.items()])
+    cleansed = store.read_log(LEDGER, LEDGER_SCHEMA).groupBy("batch_id", F.col("table_name").alias("entity")).agg(
+        F.count(F.lit(1)).alias("ledger_rows"))
+    found = files.join(rows, ["batch_id", "entity"], "left").join(cleansed, ["batch_id", "entity"], "left")
+    return found.fillna(0, ["bronze_rows", "ledger_rows"]).select("file_id", "entity", "bronze_rows", "ledger_rows")

@@ -4,9 +4,10 @@
   batch ("load"): the state of a key after a load is its cleansed row so far,
   and a new version opens whenever a tracked attribute changes.  Each dimension
   keeps its own log: a load gets its number there before it is applied, and is
-  marked as applied afterwards.  The history of a key that a load touches is
-  rebuilt from all its loads, so a run that stopped anywhere can be repeated,
-  and batches may arrive in any order.
+  marked as applied afterwards.  A log keeps the state of every key after each
+  load.  The history of a key that a load touches is rebuilt from its logged
+  states, so a run that stopped anywhere can be repeated, batches may arrive in
+  any order, and no load reads the Bronze rows of another.
 * Type-1 dimensions (category, division, date) are upserts by key.
 * Facts are restated against the current dimension versions on every load:
   the rows whose cleansed row has changed since the last one, and those that
@@ -79,28 +80,43 @@ def current_rows(dim: DataFrame) -> DataFrame:
 
 
 def key_states(bronze: DataFrame, dim: Dimension, loads: DataFrame) -> DataFrame:
-    """The state of every key after each load it appears in.
+    """The state of every key after each of ``loads`` that it appears in.
 
     For a load (batch) and key, that is the accepted row with the greatest
     ``_row_no`` in that batch: batches are applied in ingestion order, so it is
     exactly the key's cleansed row after the load.
     """
     entity = ENTITIES[dim.source_entity]
-    batch_ids = loads.select(F.col("batch_id").alias("_batch_id"))
-    rows = accepted_rows(classify(keep_keys(bronze, batch_ids, "_batch_id"), entity))
+    numbered = loads.select(F.col("batch_id").alias("_batch_id"), "batch_id", F.col("ingested_at").alias("load_at"), "load_no")
+    rows = accepted_rows(classify(keep_keys(bronze, numbered, "_batch_id"), entity))
     last = latest_per_key(rows, [dim.natural_key, "_batch_id"], [F.col("_row_no").desc()])
-    numbered = loads.select(F.col("batch_id").alias("_batch_id"), "batch_id", F.col("ingested_at").alias("load_at"),
-                            "load_no", "pending")
-    return last.join(numbered, "_batch_id").select(dim.natural_key, *dim.attributes, "load_at", "load_no",
-                                                   "batch_id", "pending")
+    return lookup(last, numbered, ["_batch_id"], "inner").select(dim.natural_key, *dim.attributes, "load_at", "load_no", "batch_id")
+
+
+def record_states(store: Store, bronze: DataFrame, dim: Dimension, loads: DataFrame) -> DataFrame:
+    """Log the state of every key after each pending load, and return all logged states of the keys that these touch.
+
+    Bronze is read for the pending loads alone; what earlier ones said about a key comes from the log, which lies in
+    buckets by key.  Logging a load again replaces its states.
+    """
+    log, arrived, keys = f"_states/{dim.name}", f"_arrived_states/{dim.name}", [dim.natural_key]
+    # Without a log, the loads already applied are read once more.
+    new = key_states(bronze, dim, loads.filter("pending") if store.has(log) else loads)
+    schema = new.schema
+    store.replace(arrived, new)
+    new = store.read(arrived, schema)
+    touched = store.update(log, schema, keys, new, new.count(),
+                           lambda stored, states: upsert(stored, states, [*keys, "batch_id"]).drop("_action"))
+    states = store.read(log, schema, buckets=touched).join(new.select(*keys).distinct(), keys, "left_semi")
+    return keep_keys(states, loads, "batch_id")
 
 
 def refresh_scd2(store: Store, bronze: DataFrame, name: str, run_at: Column,
                  only_batches: DataFrame | None = None) -> dict:
     """Apply every cleansed but not yet applied load to a type-2 dimension.
 
-    Returns the number of loads applied and, observed while the new version is
-    written, the new keys, expired versions and new versions of this merge.
+    Only the buckets of the dimension that hold touched keys are written.  Returns the number of loads applied and,
+    observed during that write, the new keys, expired versions and new versions of this merge.
     """
     dim = DIMENSIONS[name]
     entity = ENTITIES[dim.source_entity]
@@ -130,23 +146,23 @@ def refresh_scd2(store: Store, bronze: DataFrame, name: str, run_at: Column,
         n = loads.filter("pending").count()
         if n == 0:
             return {"loads": 0, "new_keys": 0, "expired": 0, "new_versions": 0}
-        states = key_states(bronze, dim, loads)
-        touched = states.filter("pending").select(dim.natural_key).distinct()
-        states = states.join(touched, dim.natural_key, "left_semi")
+        states = record_states(store, bronze, dim, loads)
         if name == "dim_shippers":
             states = _with_unknown_shipper(states, loads)
-        before = read_dim(store, name)
-        versions, keys = before.agg(F.count(F.lit(1)), F.count_if("is_current")).first()
-        merged = scd2_merge(before, states, dim.natural_key, dim.tracked, dim.attributes, dim.surrogate_key,
-                            tie="batch_id")
-        obs = Observation(f"versions_{name}")
-        merged = merged.observe(obs, F.count(F.lit(1)).alias("versions"), F.count_if("is_current").alias("keys"))
-        store.replace(name, enforce_not_null(merged.select(*[c.name for c in dim.columns]), dim_schema(name)))
+        schema, counts = dim_schema(name), [F.count(F.lit(1)).alias("versions"), F.count_if("is_current").alias("keys")]
+        before, after = {}, Observation(f"versions_{name}")
+
+        def merge(stored: DataFrame, states: DataFrame) -> DataFrame:
+            before.update(stored.agg(*counts).first().asDict())
+            merged = scd2_merge(stored, states, dim.natural_key, dim.tracked, dim.attributes, dim.surrogate_key, tie="batch_id")
+            return enforce_not_null(merged.observe(after, *counts), schema)
+
+        written = store.update(name, schema, [dim.natural_key], states, states.count(), merge)
         store.append(f"{DIM_LOADS}/dimension={name}", loads.filter("pending").select(
             "batch_id", "ingested_at", "load_no", run_at.cast("timestamp").alias("applied_at")))
         # Every key has one current version, and all others have expired.
-        new_keys = obs.get["keys"] - keys
-        new_versions = obs.get["versions"] - versions - new_keys
+        new_keys = after.get["keys"] - before["keys"] if written else 0
+        new_versions = after.get["versions"] - before["versions"] - new_keys if written else 0
         return {"loads": n, "new_keys": new_keys, "expired": new_versions, "new_versions": new_versions}
     finally:
         loads.unpersist()
@@ -157,7 +173,7 @@ def _with_unknown_shipper(states: DataFrame, loads: DataFrame) -> DataFrame:
     first = loads.orderBy("ingested_at", "batch_id").limit(1).select(
         F.lit(UNKNOWN_SHIPPER_ID).cast("int").alias("shipper_id"),
         F.lit(UNKNOWN_SHIPPER_NAME).alias("company_name"),
-        F.col("ingested_at").alias("load_at"), "load_no", "batch_id", "pending")
+        F.col("ingested_at").alias("load_at"), "load_no", "batch_id")
     return states.filter(F.col("shipper_id") != UNKNOWN_SHIPPER_ID).unionByName(first)
 
 

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,8 +98,13 @@ def merge_latest(target: DataFrame, accepted: DataFrame, entity: Entity) -> Data
 
 @dataclass
 class CleansingResult:
+    """What one run did to a cleansed table; ``updated`` counts the keys that had a row and got a newer one."""
+
     entity: str
     batches: int
+    inserted: int = 0
+    updated: int = 0
+    total_rows: int = 0
 
 
 def log_path(log: str, entity: str) -> str:
@@ -132,6 +137,7 @@ def cleanse_entity(store: Store, bronze: DataFrame, entity: Entity, run_at: Colu
         quarantine = quarantine_records(classified, entity, run_at).drop("table_name")
         store.overwrite_partitions(log_path(QUARANTINE, entity.name), quarantine, ["batch_id"])
 
+        n_before = store.read(entity.silver_table, stored_schema(entity)).count()
         touched = store.update(entity.silver_table, stored_schema(entity), entity.keys, candidates(classified, entity),
                                size["rows"], lambda stored, new: merge_latest(stored, new, entity))
 
@@ -155,8 +161,11 @@ def cleanse_entity(store: Store, bronze: DataFrame, entity: Entity, run_at: Colu
             F.col("cast_failure").cast("bigint"),
             (F.col("input_rows") - F.col("missing_value") - F.col("cast_failure")).cast("bigint").alias("accepted"))
         # The ledger is written last: a batch counts as done only once everything above is committed.
-        store.append(log_path(LEDGER, entity.name), ledger_rows)
-        return CleansingResult(entity.name, n_batches)
+        won = Observation(f"merged_{entity.name}")
+        store.append(log_path(LEDGER, entity.name), ledger_rows.observe(won, F.sum("rows_merged").alias("rows")))
+        n_after = store.read(entity.silver_table, stored_schema(entity)).count()
+        inserted = n_after - n_before
+        return CleansingResult(entity.name, n_batches, inserted, won.get["rows"] - inserted, n_after)
     finally:
         batches.unpersist()
         release(classified)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..sources.store import Store
 from ..specs import ENTITIES, ENTITY_NAMES
-from . import bronze, gold, marts, silver
+from . import bronze, gold, loads, marts, published, silver
 
 SCD2_DIMENSIONS = ("dim_customers", "dim_products", "dim_shippers")
 # Independent tables of one step are processed as concurrent Spark jobs; each writes only its own folders.
@@ -67,10 +67,10 @@ class Warehouse:
     # -- steps ---------------------------------------------------------------
     def cleanse(self, bronze: dict[str, DataFrame], run_at: Column, entities=ENTITY_NAMES,
                 only_batches: DataFrame | None = None) -> dict[str, int]:
-        def one(name):
-            return name, silver.cleanse_entity(self.store, bronze[name], ENTITIES[name], run_at,
-                                               only_batches).batches
-        return dict(_concurrently(one, entities))
+        return {r.entity: r.batches for r in self._cleanse(bronze, run_at, entities, only_batches)}
+
+    def _cleanse(self, bronze, run_at, entities, only_batches) -> list[silver.CleansingResult]:
+        return _concurrently(lambda name: silver.cleanse_entity(self.store, bronze[name], ENTITIES[name], run_at, only_batches), entities)
 
     def version_dimensions(self, bronze: dict[str, DataFrame], run_at: Column, names=SCD2_DIMENSIONS,
                            only_batches: DataFrame | None = None) -> dict[str, dict]:
@@ -103,11 +103,21 @@ class Warehouse:
             return RefreshReport({n: 0 for n in bronze}, {n: {"loads": 0, "new_keys": 0, "expired": 0, "new_versions": 0}
                                                           for n in SCD2_DIMENSIONS})
         report = RefreshReport()
-        report.cleansed_batches = self.cleanse(bronze, run_at, only_batches=only_batches)
+        refresh_no = self.store.read_log(REFRESHES, REFRESHES_SCHEMA).count() + 1
+        cleansed = self._cleanse(bronze, run_at, ENTITY_NAMES, only_batches)
+        report.cleansed_batches = {r.entity: r.batches for r in cleansed}
+        loads.log_loads(self.store, refresh_no, run_at, {
+            ENTITIES[r.entity].silver_table: (r.inserted, r.updated, r.total_rows) for r in cleansed if r.batches})
         report.dimension_loads = self.version_dimensions(bronze, run_at, only_batches=only_batches)
         report.static_dimensions = gold.refresh_static_dims(self.store)
         report.facts = self.load_facts(run_at)
+        if report.had_work or any(m["source_rows"] for m in report.facts.values()):
+            versioned = {name: (m["new_keys"] + m["new_versions"], m["expired"], gold.read_dim(self.store, name).count())
+                         for name, m in report.dimension_loads.items()}
+            others = {name: (m["inserted"], m["updated"], m["total_rows"]) for name, m in (report.static_dimensions | report.facts).items()}
+            loads.log_loads(self.store, refresh_no, run_at, versioned | others)
         marts.rebuild_marts(self.store)
+        published.keep_current(self.store)
         report.marts_rebuilt = True
         self._log_refresh(self.store.read_log(silver.LEDGER, silver.LEDGER_SCHEMA).count(), files)
         return report

@@ -11,13 +11,14 @@ build a warehouse of their own.
 from __future__ import annotations
 
 import threading
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import routing
 from .plans import bronze as bronze_plans
-from .plans import checks, gold, marts, silver
+from .plans import checks, gold, loads, marts, published, silver
 from .plans.dictionary import data_dictionary as _data_dictionary
 from .plans.setup import setup_warehouse
 from .plans.warehouse import Warehouse, clock
@@ -286,6 +287,32 @@ def marts_rebuild(spark, source_dir):
     return out
 
 
+def _ingested_before(bronze: dict[str, DataFrame], day: str) -> DataFrame:
+    """The batches of all Bronze tables that were ingested before a day (UTC) began."""
+    start = F.lit(f"{day}T00:00:00Z").cast("timestamp")
+    return reduce(DataFrame.unionByName, [t.filter(F.col("_ingested_at") < start).select("_batch_id").distinct() for t in bronze.values()])
+
+
+def published_views(spark, source_dir, day: str = "2024-01-01", database: str = "sales"):
+    """Publish the sales views over the batches ingested before ``day``, refresh the warehouse with all others, and list
+    the views as another session sees them."""
+    bronze = read_bronze(spark, source_dir)
+    wh = Warehouse(spark, new_run_folder(spark, "published"))
+    wh.refresh(bronze, only_batches=_ingested_before(bronze, day))
+    published.publish(wh.store, database)
+    wh.refresh(bronze)
+    return published.listing(spark.newSession(), database)
+
+
+def warehouse_freshness(spark, source_dir, days=("2023-01-01", "2024-01-01")):
+    """Refresh a warehouse once for each day, with the batches ingested before it, and report how fresh its tables are."""
+    bronze = read_bronze(spark, source_dir)
+    wh = Warehouse(spark, new_run_folder(spark, "freshness"))
+    for day in days:
+        wh.refresh(bronze, only_batches=_ingested_before(bronze, day))
+    return loads.freshness(wh.store, bronze)
+
+
 # -- checks --------------------------------------------------------------------
 
 def silver_sanity_check(spark, source_dir):
@@ -371,6 +398,47 @@ def bronze_ingest(spark, source_dir):
                                          read_table(spark, source_dir, "landed_workbooks"), clock())
 
 
+class Stopped(RuntimeError):
+    """A load was stopped on purpose."""
+
+
+class StoppingStore(Store):
+    """A store that fails after a number of writes, as if the job had been killed there."""
+
+    def __init__(self, spark: SparkSession, root: str, writes: int):
+        super().__init__(spark, root)
+        self.writes_left = writes
+
+    def _write(self, method, *args):
+        if self.writes_left == 0:
+            raise Stopped(f"stopped before writing {args[0]}")
+        self.writes_left -= 1
+        return method(*args)
+
+    def replace(self, *args):
+        return self._write(super().replace, *args)
+
+    def overwrite_partitions(self, *args):
+        return self._write(super().overwrite_partitions, *args)
+
+    def append(self, *args):
+        return self._write(super().append, *args)
+
+
+def bronze_ingest_resume(spark, source_dir, writes: int = 5):
+    """Stop a workbook load after some of its writes (by default between two entity tables), cleanse, then load and
+    cleanse again; every processed file ends up in Bronze and in the cleansing ledger once."""
+    files = read_table(spark, source_dir, "landed_workbooks")
+    wh = Warehouse(spark, new_run_folder(spark, "ingest-resume"))
+    try:
+        bronze_plans.ingest_workbooks(spark, StoppingStore(spark, wh.root, writes), files, clock())
+    except Stopped:
+        wh.cleanse(bronze_plans.read_ingested_bronze(spark, wh.store), clock())
+    bronze = wh.load_workbooks(files, clock())
+    wh.cleanse(bronze, clock())
+    return bronze_plans.loaded_rows(wh.store, bronze)
+
+
 def bronze_layer_summary(spark, source_dir):
     return bronze_plans.layer_summary(read_bronze(spark, source_dir))
 

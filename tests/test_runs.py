@@ -145,3 +145,17 @@ def test_queries_take_in_batches_that_arrived_since(spark, small_dir, tmp_path):
     after = queries.silver_orders(spark, str(tmp_path))
     assert after.count() > before
     assert spark_rows(after) == spark_rows(queries.silver_orders(spark, small_dir))
+
+
+def test_a_load_needs_no_bronze_rows_of_earlier_loads(spark, small_dir, monkeypatch):
+    from ingot.sources import store as stores
+    monkeypatch.setattr(stores, "ROWS_PER_BUCKET", 20)
+    bronze = read_bronze(spark, small_dir)
+    wh = Warehouse(spark, new_run_folder(spark, "own-rows-only"))
+    middle = F.lit(queries._middle_cutoff(bronze["customers"]))
+    for own in (F.col("_ingested_at") <= middle, F.col("_ingested_at") > middle):
+        rows = {"customers": bronze["customers"].filter(own)}
+        wh.cleanse(rows, clock(), ["customers"])
+        wh.version_dimensions(rows, clock(), ["dim_customers"])
+    assert len(wh.store.parts("dim_customers")) > 1
+    assert spark_rows(_customers(wh), VERSION) == spark_rows(queries.dim_customers(spark, small_dir), VERSION)
