@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
@@ -168,6 +169,21 @@ def refresh_scd2(store: Store, bronze: DataFrame, name: str, run_at: Column,
         loads.unpersist()
 
 
+def versions_as_of(store: Store, at: Column) -> DataFrame:
+    """The customers, products and shippers as they stood at a time: one version of each that was known by then."""
+    shared = {"contact_name": "string", "division_id": "int", "city": "string", "country": "string",
+              "category_id": "int", "quantity_per_unit": "int"}
+    frames = []
+    for name, label in (("dim_customers", "company_name"), ("dim_products", "product_name"), ("dim_shippers", "company_name")):
+        dim = DIMENSIONS[name]
+        valid = read_dim(store, name).filter((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+        frames.append(valid.select(
+            F.lit(name).alias("dimension"), F.col(dim.natural_key).alias("natural_key"), F.col(dim.surrogate_key).alias("surrogate_key"),
+            F.col(label).alias("name"), *[(F.col(c) if c in dim.attributes else F.lit(None)).cast(t).alias(c) for c, t in shared.items()],
+            "valid_from", "valid_to", "is_current"))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def _with_unknown_shipper(states: DataFrame, loads: DataFrame) -> DataFrame:
     """Add the Unknown member, which begins with the earliest load."""
     first = loads.orderBy("ingested_at", "batch_id").limit(1).select(

@@ -99,6 +99,21 @@ def customer_retention_cohorts(sbm: DataFrame) -> DataFrame:
         "active_customers", safe_pct(F.col("active_customers"), F.col("cohort_customers")).alias("retention_pct"), "total_revenue")
 
 
+def shipping_lead_time_by_month(orders: DataFrame, lines: DataFrame, shipments: DataFrame) -> DataFrame:
+    """How many lines of each month's orders have shipped, and after how many days, by the order's shipper.
+
+    A shipment dated before its order is an error of the data: it is counted apart and left out of the days.
+    """
+    heads = orders.select("order_id", "shipper_id", "order_date", month_key(F.col("order_date")).alias("date_id"))
+    shipped = shipments.select("order_id", "line_no", "shipment_date")
+    found = lines.select("order_id", "line_no").join(heads, "order_id").join(shipped, ["order_id", "line_no"], "left")
+    days = F.datediff("shipment_date", "order_date")
+    in_order = F.when(days >= 0, days)
+    return found.groupBy("date_id", "shipper_id").agg(
+        F.count(F.lit(1)).alias("order_lines"), F.count("shipment_date").alias("shipped_lines"), F.count_if(days < 0).alias("dated_before_order"),
+        F.avg(in_order).alias("avg_days"), F.max(in_order).alias("max_days"))
+
+
 # Products of one order that a task pairs with the others.
 BASKET_SHARE = 1000
 

@@ -163,6 +163,11 @@ def dim_customers_resume(spark, source_dir, cutoff=None):
     return gold.read_dim(wh.store, "dim_customers")
 
 
+def dimension_versions_as_of(spark, source_dir, at: str = "2024-01-01T00:00:00Z"):
+    """The type-2 dimensions as they stood at a time."""
+    return gold.versions_as_of(_store(spark, source_dir), F.lit(at).cast("timestamp"))
+
+
 def fact_orders_history(spark, source_dir):
     """Orders with the customer version that was valid when they were placed."""
     return gold.orders_history(_store(spark, source_dir))
@@ -266,6 +271,12 @@ def customer_retention_cohorts(spark, source_dir):
     return marts.customer_retention_cohorts(_store(spark, source_dir).read(marts.SALES_BY_MONTH))
 
 
+def shipping_lead_time_by_month(spark, source_dir):
+    """How fast and how completely orders ship."""
+    store = _store(spark, source_dir)
+    return marts.shipping_lead_time_by_month(*[gold.read_silver(store, e) for e in ("orders", "order_details", "shipments")])
+
+
 def products_bought_together(spark, source_dir):
     return marts.products_bought_together(gold.read_silver(_store(spark, source_dir), "order_details"))
 
