@@ -1,10 +1,11 @@
 """Extracts the main text of web pages by where text is dense and tags are few.
 
 The standard library's parser streams a page's events once.  Block tags cut it into lines; each line has its text, its
-tags, and its links.  The ratio of text to tags, smoothed over neighbouring lines with a Gaussian, is high in the
-article and low in menus and footers; a threshold from the page's own spread separates the two.  What a page itself
-marks as something else (navigation, adverts, forms, comments ...) is never text, and where it marks its article, the
-clusters are looked for in there.
+tags, its links, and the box it lies in.  The ratio of text to tags, smoothed over neighbouring lines with a Gaussian, is
+high in the article and low in menus and footers; a threshold from the page's own spread separates the two.  Boxes of dense
+text are the main text, with every line in them: short and linked paragraphs too, and inner boxes that aren't mostly
+links.  What a page itself marks as something else (navigation, adverts, forms, comments ...) is never text.  A mark on
+the article isn't needed.
 """
 
 from __future__ import annotations
@@ -25,7 +26,10 @@ BLOCKS = frozenset("address article aside blockquote body br caption center dd d
 SKIPPED = frozenset("head script style noscript template iframe object svg canvas nav footer aside form button select textarea dialog menu title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset(("article", "main"))
-#: Words in a class, id or role that mark something other than the main text.
+#: Elements that hold several lines which belong together.
+BOXES = frozenset("article blockquote body center dd details div dl figure header html main ol section table td th ul".split())
+CELLS = frozenset(("td", "th"))
+#: Words in a box's class, id or role that mark something other than the main text.
 _OTHER = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|menu|nav\w*|navigation|breadcrumbs?|sidebar|widget|related|share|social|comments?|replies|disqus|footer|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
 #: Elements that end when one of the same kind begins, as their end tags are often left out.
 _CLOSED_BY = {"p": BLOCKS - {"br"}, "li": {"li"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
@@ -36,8 +40,10 @@ class PageLines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []  # text, tags, characters in links, inside the marked article
+        self.lines: list[tuple[str, int, int, int]] = []  # text, tags, characters in links, number of the box
         self.open: list[tuple[str, bool]] = []
+        self.boxes = [0]
+        self.parents: list[tuple[int, bool]] = [(0, False)]  # of each box: the box around it, whether it is a table's cell
         self.skipping = self.links = self.main = 0
         self._start()
 
@@ -47,35 +53,41 @@ class PageLines(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.lines.append((text, self.tags, self.linked, self.main > 0))
+            self.lines.append((text, self.tags, self.linked, self.boxes[-1]))
             self._start()
 
     def _leave(self, tag: str, skipped: bool) -> None:
         self.skipping -= skipped
         self.links -= tag == "a"
-        if tag in MAIN:
+        self.main -= tag in MAIN
+        if tag in BOXES:
             self._end_line()
-            self.main -= 1
+            self.boxes.pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         while self.open and tag in _CLOSED_BY.get(self.open[-1][0], ()):
             self._leave(*self.open.pop())
         if tag in BLOCKS:
             self._end_line()
-        self.tags += 1
+        self.tags += not self.skipping
         if tag in VOID:
             return
-        skipped = tag in SKIPPED or any(value and name in ("class", "id", "role") and _OTHER.search(value) for name, value in attrs)
+        skipped = tag in SKIPPED
+        if tag in BOXES - MAIN - {"body", "html"}:
+            skipped |= any(value and name in ("class", "id", "role") and _OTHER.search(value) is not None for name, value in attrs)
         skipped |= tag == "header" and not self.main
         self.open.append((tag, skipped))
         self.skipping += skipped
         self.links += tag == "a"
         self.main += tag in MAIN
+        if tag in BOXES:
+            self.parents.append((self.boxes[-1], tag in CELLS))
+            self.boxes.append(len(self.parents) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_line()
-        self.tags += 1
+        self.tags += not self.skipping
         if any(name == tag for name, _ in self.open):
             while (top := self.open.pop())[0] != tag:
                 self._leave(*top)
@@ -96,18 +108,23 @@ def main_text(html: str | None, width: float = 1.0) -> str:
     page, html = PageLines(), html or ""
     page.feed(html + "-->" if html.rfind("<!--") > html.rfind("-->") else html)  # an open comment hides the rest
     page.close()
-    lines = [line for line in page.lines if line[3]] or page.lines
-    if not lines:
+    if not page.lines:
         return ""
-    size, tags, linked = (np.array([v(line) for line in lines], float) for v in (lambda x: len(x[0]), lambda x: x[1], lambda x: x[2]))
-    ratio = (size - linked) / np.maximum(tags, 1)
+    texts, tags, linked, box = zip(*page.lines, strict=True)
+    size, tags, linked = (np.array(x, float) for x in ([len(t) for t in texts], tags, linked))
+    ratio = np.maximum(size - linked, 0) / np.maximum(tags, 1)
     reach = np.arange(-int(3 * width), int(3 * width) + 1)
     kernel = np.exp(-(reach**2) / (2 * width**2))
     padded = np.pad(ratio, len(reach) // 2, mode="edge")
     smooth = np.convolve(padded, kernel / kernel.sum(), mode="valid")
-    # In a marked article every line that isn't mostly links belongs to it; elsewhere a line must stand out as well.
-    threshold = 0.0 if lines[0][3] else min(smooth.std(), smooth.mean())
-    return "\n".join(line[0] for line, s, link, n in zip(lines, smooth, linked, size, strict=True) if s >= threshold and 2 * link <= n)
+    # A box is as dense as its average character.  The densest one that isn't mostly links is always main text.
+    n_chars, in_links, density = (np.bincount(box, x, len(page.parents)) for x in (size, linked, size * smooth))
+    density /= np.maximum(n_chars, 1)
+    plain = 2 * in_links <= n_chars
+    main = (density >= min(smooth.std(), smooth.mean(), (density * plain).max())) & plain & (n_chars > 0)
+    for inner, (outer, is_cell) in enumerate(page.parents):
+        main[inner] |= main[outer] & (plain[inner] | is_cell)
+    return "\n".join(text for text, number in zip(texts, box, strict=True) if main[number])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

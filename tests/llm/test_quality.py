@@ -140,3 +140,15 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (None, "u", "<p>Just text"), (4, "u", "<article><p>a</p></p></div><br>b <!-- c")], "page_id bigint, url string, html string")
     assert {(r.page_id, r.text, r.n_chars) for r in html_text.extract_text(pages).collect()} == {(1, "", 0), (2, "", 0), (None, "Just text", 9), (4, "a\nb", 3)}
     assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
+def test_the_article_needs_no_mark_and_stays_whole():
+    words, links = "Text that tells the story in a number of plain words. ", "".join(f'<li><a href="/{i}">Elsewhere {i}</a></li>' for i in range(5))
+    article = f"""<h1>Title</h1><p>{words * 9}</p><p>Short.</p><p class="social"><a href="/x">A paragraph that is one link</a></p>
+      <ul><li>one</li><li>two</li></ul><table><tr><td><a href="/y">cell</a></td><td>7</td></tr></table><section><h2>Part</h2><p>{words * 2}</p></section>"""
+    expected = ["Title", (words * 9).strip(), "Short.", "A paragraph that is one link", "one", "two", "cell", "7", "Part", (words * 2).strip()]
+    for tag in ("article", "main", "div"):
+        page = f"<body><div><ul>{links}</ul></div><{tag}>{article}</{tag}><div>{links}</div><div><p>About</p><p>Terms</p></div></body>"
+        assert html_text.main_text(page).split("\n") == expected
+    assert html_text.main_text(f"<ul>{links}</ul>") == ""
+    assert len(html_text.main_text(f"<p>{words * 100_000}</p>")) == len(words) * 100_000 - 1
