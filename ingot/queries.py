@@ -10,6 +10,7 @@ build a warehouse of their own.
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 from functools import reduce
 
@@ -17,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import routing
+from .operators.duplicates import duplicate_groups
 from .plans import bronze as bronze_plans
-from .plans import checks, gold, loads, marts, published, silver
+from .plans import checks, forecast, gold, loads, marts, published, restatements, silver
 from .plans.dictionary import data_dictionary as _data_dictionary
 from .plans.setup import setup_warehouse
 from .plans.warehouse import Warehouse, clock
@@ -281,6 +283,18 @@ def products_bought_together(spark, source_dir):
     return marts.products_bought_together(gold.read_silver(_store(spark, source_dir), "order_details"))
 
 
+def product_demand_forecast(spark, source_dir, start: dt.date = dt.date(2024, 10, 1)):
+    """Units of each product that customers will order in the three months from ``start`` on."""
+    store = _store(spark, source_dir)
+    return forecast.product_demand_forecast(gold.read_silver(store, "orders"), gold.read_silver(store, "order_details"), start)
+
+
+def revenue_restatements(spark, source_dir):
+    """How every delivery changed the monthly revenue that was reported before it."""
+    bronze = read_bronze(spark, source_dir)
+    return restatements.revenue_restatements(bronze["orders"], bronze["order_details"])
+
+
 def marts_rebuild(spark, source_dir):
     """Rebuild both marts over the refreshed warehouse and list what was published, with row counts."""
     s = _store(spark, source_dir)
@@ -334,6 +348,11 @@ def gold_sanity_check(spark, source_dir):
     return checks.gold_sanity_check(_store(spark, source_dir))
 
 
+def customer_duplicates(spark, source_dir):
+    """Customers entered more than once under different ids, with their groups."""
+    return duplicate_groups(gold.read_silver(_store(spark, source_dir), "customers"), "customer_id", "company_name", "country")
+
+
 def unknown_shipper_ids(spark, source_dir):
     return checks.unknown_shipper_ids(_store(spark, source_dir))
 
