@@ -5,7 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ingot.operators.cleanse import CAST_FAILURE, MISSING_VALUE, classify, quarantine_records
-from ingot.plans.silver import candidates, merge_latest, stored_schema
+from ingot.plans.silver import QUARANTINE, candidates, cleanse_entity, merge_latest, stored_schema
+from ingot.session import new_run_folder
+from ingot.sources.store import Store
 from ingot.specs import ENTITIES
 
 T1 = dt.datetime(2024, 1, 1)
@@ -52,3 +54,12 @@ def test_quarantine_payload(spark):
     assert q.count() == 4
     row = q.filter("row_no = 4").first()
     assert row["error_type"] == MISSING_VALUE and '"_source_file":"a.xlsx"' in row["raw_data"]
+
+
+def test_a_batch_adds_one_quarantine_file_however_its_rows_are_spread(spark):
+    store = Store(spark, new_run_folder(spark, "quarantine"))
+    rows = spark.createDataFrame([(str(i), "no date", "10", "1", "2", "1.0", "a.xlsx", i, T1, f"b{i % 3}") for i in range(2, 62)], SCHEMA)
+    cleanse_entity(store, rows.repartition(4), ENTITIES["orders"], F.current_timestamp())
+    rejected = spark.read.parquet(store.path(QUARANTINE))
+    assert rejected.count() == 60
+    assert len(rejected.inputFiles()) == 3
