@@ -1,7 +1,8 @@
 """The whole warehouse refresh as a stream over landed Bronze batches.
 
-Each trigger cleanses the batches it received, versions the dimensions with
-them, restates the facts and rebuilds the marts.  Batches of files whose
+Each trigger takes in all batches that have arrived since the last one: it
+cleanses them, versions the dimensions with them, restates the facts and
+rebuilds the marts.  A backlog so costs one refresh, not one per batch.  Batches of files whose
 workbook was rejected never reach the feed.
 """
 
@@ -35,15 +36,14 @@ def accepted_batches(spark: SparkSession, source_dir: str, bronze: dict[str, Dat
     return rows.join(ok, "_source_file", "left_semi").select("_batch_id", "_ingested_at")
 
 
-def refresh_as_stream(spark: SparkSession, source_dir: str, wh: Warehouse, checkpoint: str,
-                      batches_per_trigger: int = 1) -> None:
+def refresh_as_stream(spark: SparkSession, source_dir: str, wh: Warehouse, checkpoint: str) -> None:
     bronze = read_bronze(spark, source_dir)
     publish_batches(wh.store, FEED, accepted_batches(spark, source_dir, bronze))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         wh.refresh(bronze, only_batches=batch.select("_batch_id").distinct())
 
-    q = (feed_stream(spark, wh.store.path(FEED), batches_per_trigger).writeStream
+    q = (feed_stream(spark, wh.store.path(FEED)).writeStream
          .foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()

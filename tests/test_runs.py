@@ -60,6 +60,16 @@ def test_compaction_keeps_rows(spark, small_dir):
     assert spark_rows(queries.compact_order_lines(spark, small_dir)) == spark_rows(raw)
 
 
+def test_a_stream_takes_in_its_backlog_with_one_refresh(spark, small_dir, monkeypatch):
+    from ingot.streaming.warehouse_stream import refresh_as_stream
+    taken_in = []
+    monkeypatch.setattr(Warehouse, "refresh", lambda self, bronze, only_batches: taken_in.append(only_batches.count()))
+    wh = Warehouse(spark, new_run_folder(spark, "stream-backlog"))
+    for _ in range(2):
+        refresh_as_stream(spark, small_dir, wh, f"{wh.root}/_checkpoints/refresh")
+    assert len(taken_in) == 1 and taken_in[0] > 1
+
+
 def test_stream_refresh_equals_batch_refresh(spark, small_dir):
     from ingot.streaming.warehouse_stream import refresh_as_stream
     wh = Warehouse(spark, new_run_folder(spark, "stream-refresh"))
