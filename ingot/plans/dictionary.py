@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..sources.store import Store
 from ..specs import (AUDIT_COLUMNS, DIMENSIONS, ENTITIES, ENTITY_NAMES, FACTS, FILE_LEDGER_COLUMNS,
                      LEDGER_COLUMNS, MARTS, QUARANTINE_COLUMNS, Column, schema_of)
+from .silver import LEDGER, LINEAGE, QUARANTINE, read_quarantine
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,6 @@ class TableEntry:
 
 def catalog() -> list[TableEntry]:
     """Every table the warehouse holds, with where the store keeps it."""
-    from .silver import LEDGER, LINEAGE, QUARANTINE
     out = []
     for name in ENTITY_NAMES:
         e = ENTITIES[name]
@@ -68,6 +68,8 @@ def stored_table(store: Store, entry: TableEntry, bronze: dict[str, DataFrame] |
     if entry.layer == "bronze" and bronze is not None:
         name = next(n for n, e in ENTITIES.items() if e.bronze_table == entry.table)
         return bronze[name]
+    if entry.store_name == QUARANTINE:
+        return read_quarantine(store)
     if entry.versioned:
         return store.read(entry.store_name, entry.schema)
     if entry.layer == "bronze":

@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ingot.operators.cleanse import CAST_FAILURE, MISSING_VALUE, classify, quarantine_records
-from ingot.plans.silver import QUARANTINE, candidates, cleanse_entity, merge_latest, stored_schema
+from ingot.plans.silver import QUARANTINE, candidates, cleanse_entity, merge_latest, read_quarantine, stored_schema
+from ingot.queries import Stopped, StoppingStore
 from ingot.session import new_run_folder
 from ingot.sources.store import Store
 from ingot.specs import ENTITIES
@@ -62,4 +64,15 @@ def test_a_batch_adds_one_quarantine_file_however_its_rows_are_spread(spark):
     cleanse_entity(store, rows.repartition(4), ENTITIES["orders"], F.current_timestamp())
     rejected = spark.read.parquet(store.path(QUARANTINE))
     assert rejected.count() == 60
-    assert len(rejected.inputFiles()) == 3
+    assert len(rejected.inputFiles()) == 1  # nor do more batches add files
+
+
+def test_a_repeated_run_replaces_what_a_stopped_one_rejected(spark):
+    store = Store(spark, new_run_folder(spark, "quarantine"))
+    with pytest.raises(Stopped):  # before the ledger is written
+        cleanse_entity(StoppingStore(spark, store.root, 0), _orders(spark).filter("_batch_id = 'b1'"), ENTITIES["orders"], F.current_timestamp())
+    assert read_quarantine(store).count() == 2
+    cleanse_entity(store, _orders(spark), ENTITIES["orders"], F.current_timestamp())
+    found = {(r["table_name"], r["batch_id"], r["row_no"]) for r in read_quarantine(store).collect()}
+    assert found == {("orders", "b1", 4), ("orders", "b1", 5), ("orders", "b2", 3), ("orders", "b2", 4)}
+    assert read_quarantine(store).count() == 4
