@@ -15,9 +15,21 @@ from itertools import chain
 
 import numpy as np
 
-#: How a text is cut into words, by whether the tokenizer keeps white space.  Kept: a word carries the white space
-#: before it, as in "␣the".  Dropped: white space only separates.
-CUTS = {True: re.compile(r"\s*\S+|\s+").findall, False: str.split}
+_spaced_words = re.compile(r"\s*\S+|\s+").findall
+#: Texts without these have single spaces and line breaks between words.
+_UNUSUAL = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"] + ["\0", "  ", "\n\n", " \n", "\n "]
+
+
+def _with_space_before(text: str) -> list[str]:
+    """Words with the white space before each; most texts are cut without a regular expression, in half the time."""
+    if text[:1].isspace() or any(part in text for part in _UNUSUAL):
+        return _spaced_words(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+
+
+#: How a text that isn't empty is cut into words, by whether the tokenizer keeps white space.  Kept: a word carries the
+#: white space before it, as in "␣the".  Dropped: white space only separates.
+CUTS = {True: _with_space_before, False: str.split}
 
 #: Characters that Python takes for white space and tokenizers don't; texts with them, or with special tokens, are tokenised whole.
 _SEPARATORS = ["\x1c", "\x1d", "\x1e", "\x1f"]

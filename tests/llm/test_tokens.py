@@ -1,5 +1,8 @@
 """Token ids, packing and token files against plain tokenising of whole texts."""
 
+import re
+from itertools import product
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -8,7 +11,7 @@ from tokenizers import Tokenizer
 
 from ingot.llm import huffman, packing
 from ingot.llm.scratch import Scratch
-from ingot.llm.token_ids import TextEncoder
+from ingot.llm.token_ids import CUTS, TextEncoder
 from ingot.session import new_run_folder
 
 
@@ -89,3 +92,9 @@ def test_codes_are_short_enough_and_decode(ids, max_bits):
     assert lengths.max() <= max_bits and sum(2.0 ** -n for n in lengths[lengths > 0]) <= 1
     bits, run_bits = huffman.encode_block(ids, lengths, huffman.canonical_codes(lengths))
     assert huffman.Decoder(lengths).decode(bits, run_bits, len(ids)).tolist() == ids.tolist()
+
+
+def test_words_carry_the_white_space_before_them():
+    parts = ["a", "b.", "é", " ", "\n", "\t", "\u00a0", "\0"]  # made up: every sequence of five
+    for text in map("".join, product(parts, repeat=5)):
+        assert CUTS[True](text) == re.findall(r"\s*\S+|\s+", text)
