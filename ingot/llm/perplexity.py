@@ -69,7 +69,7 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     """``gram, n``: how often each sequence of ``ORDER`` symbols occurs in all of ``docs(text)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 16_000_000):
+        for batch in slices(batches, "text"):
             symbols, own = _symbols([text or "" for text in batch.column("text").to_pylist()])
             grams, counts = np.unique(_ngrams(symbols, ORDER)[own], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts, pa.int64())], names=["gram", "n"])
@@ -164,7 +164,8 @@ def _add_up(grams: np.ndarray, gain: np.ndarray, rest: np.ndarray, short: np.nda
     grams[-1] = np.iinfo(np.int64).max
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        # The arrays below take some eighty bytes for each character.
+        for batch in slices(batches, "text", 1_000_000):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             symbols, own = _symbols(texts)
             fives, fours = _ngrams(symbols, 5), _ngrams(symbols, 4) + _FOURS
