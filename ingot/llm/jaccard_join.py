@@ -49,6 +49,7 @@ class _WordHashes(dict):
 _HASHES = _WordHashes()
 _BUCKET_BITS = 22
 _CELLS = 128
+_ID_BITS = 26
 
 
 def shingle_sets(texts: list[str | None], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -180,6 +181,33 @@ def _candidates(docs: DataFrame, sign: Callable[[pa.RecordBatch], tuple[np.ndarr
     return rows.select("a", F.coalesce("b", F.first("a").over(of_signature)).alias("b")).where("a != b").distinct()
 
 
+def _likely_among(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts(doc_id, text)`` whose ``doc_id`` is in ``ids(doc_id)``, and perhaps a few others.
+
+    Most texts have no candidate, and a join that shuffled them all would take as much disk as the input.  What is left
+    out before it is told by a table of fixed size, with one bit for each hash of an id.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << _ID_BITS)) + 1
+    of_bitmap = ids.select(place.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("bitmap"))
+    rows = of_bitmap.agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")).toArrow()
+    bits = np.zeros((1 << _ID_BITS - 15, 1 << 12), np.uint8)
+    for number, found in zip(rows["bitmap"].to_pylist(), rows["bits"].to_pylist(), strict=True):
+        bits[number - 1] = np.frombuffer(found, np.uint8)
+    bits = bits.reshape(-1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("at").to_numpy() - 1
+            yield batch.select(["doc_id", "text"]).filter(pa.array(bits[at >> 3] >> (at & 7) & 1 == 1))
+
+    return texts.withColumn("at", place).mapInArrow(run, "doc_id bigint, text string")
+
+
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    # Always a merge join: a plan that broadcasts small inputs would behave otherwise on large ones.
+    return _likely_among(texts, ids).hint("merge").join(ids, "doc_id")
+
+
 def _with_sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -322,9 +350,7 @@ def link_documents(docs: DataFrame, width: int = 3, percent: int = 90, n_parts:
     found = found.select(F.explode(F.array("rep_a", "rep_b")).alias("doc_id")).distinct()
     members = scratch.keep(found.join(classes.where("doc_id = rep").dropDuplicates(["doc_id"]), "doc_id").select("doc_id", "n_shingles", "copies"), "members")
     scratch.drop("candidates")
-    # Always a merge join: a plan that broadcasts small inputs would behave otherwise on large ones.
-    texts = named.hint("merge")
-    outlines = scratch.keep(_outlines(texts.join(members.select("doc_id"), "doc_id"), _frequencies(named, width), width, percent), "outlines")
+    outlines = scratch.keep(_outlines(_texts_of(named, members.select("doc_id")), _frequencies(named, width), width, percent), "outlines")
 
     rare = outlines.select(F.explode("rare").alias("element"), "doc_id")
     holders = scratch.keep(rare.groupBy("element").agg(F.count("*").alias("n"), F.min("doc_id").alias("hub")).where("n > 1"), "holders")
@@ -344,8 +370,8 @@ def link_documents(docs: DataFrame, width: int = 3, percent: int = 90, n_parts:
         scratch.drop(name)
 
     # Whole sets take more room than the texts, so only those still to be compared are written.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(clusters.select("doc_id")).distinct()
-    sets = scratch.keep(texts.join(wanted, "doc_id").mapInArrow(_with_sets(width), "doc_id bigint, shingles binary"), "sets")
+    wanted = scratch.keep(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(clusters.select("doc_id")).distinct(), "wanted")
+    sets = scratch.keep(_texts_of(named, wanted).mapInArrow(_with_sets(width), "doc_id bigint, shingles binary"), "sets")
     for side in ("a", "b"):
         pairs = pairs.join(sets.toDF(side, f"shingles_{side}"), side)
     links = scratch.keep(pairs.mapInArrow(_are_similar(percent), "a bigint, b bigint"), "pair-links")

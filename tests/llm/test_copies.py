@@ -54,6 +54,13 @@ def test_a_quoted_passage_chains_no_documents_together(make_docs, monkeypatch):
     assert kept["clusters"].count() == 0
 
 
+def test_only_texts_with_candidates_are_shuffled(make_docs, spark):
+    docs = make_docs([(i, f"text {i}") for i in range(-500, 500)]).select("doc_id", "text")
+    ids = spark.createDataFrame([(i,) for i in (-500, -1, 0, 7, 499, 10**12)], "doc_id bigint")
+    assert {tuple(r) for r in jaccard_join._likely_among(docs, ids).collect()} == {(i, f"text {i}") for i in (-500, -1, 0, 7, 499)}
+    assert jaccard_join._likely_among(docs, ids.limit(0)).count() == 0
+
+
 def test_components_of_a_long_chain_and_no_edges(spark):
     scratch = Scratch(spark, "test-components")
     chain = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (7, 7)], "a bigint, b bigint")
