@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ingot.operators.cleanse import CAST_FAILURE, MISSING_VALUE, classify, quarantine_records
+from ingot.operators.cleanse import CAST_FAILURE, MISSING_VALUE, classify, quarantine_records, raw_if_rejected
+from ingot.plans import silver
 from ingot.plans.silver import QUARANTINE, candidates, cleanse_entity, merge_latest, read_quarantine, stored_schema
 from ingot.queries import Stopped, StoppingStore
 from ingot.session import new_run_folder
@@ -33,6 +34,23 @@ def _orders(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+def test_the_batch_list_takes_one_partition(spark, monkeypatch):
+    """However many partitions a shuffle has: otherwise every use of the list would run a task for each."""
+    seen, keep_keys = [], silver.keep_keys
+    monkeypatch.setattr(silver, "keep_keys", lambda rows, keys, *a, **k: seen.append(keys.rdd.getNumPartitions()) or keep_keys(rows, keys, *a, **k))
+    store = Store(spark, new_run_folder(spark, "one-partition"))
+    assert cleanse_entity(store, _orders(spark), ENTITIES["orders"], F.lit(T2)).batches == 2
+    assert seen and set(seen) == {1}
+
+
+def test_only_rejected_rows_keep_their_text(spark):
+    e = ENTITIES["orders"]
+    c = classify(_orders(spark), e)
+    kept = raw_if_rejected(c, e)
+    assert kept.where("_error_type is null and _raw_order_id is not null").isEmpty()
+    assert sorted(quarantine_records(kept, e, F.lit(T2)).collect()) == sorted(quarantine_records(c, e, F.lit(T2)).collect())
+
+
 def test_classification_and_winners(spark):
     e = ENTITIES["orders"]
     c = classify(_orders(spark), e)
