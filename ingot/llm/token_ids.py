@@ -51,28 +51,28 @@ class _Codes(dict):
 
 
 class _Store:
-    """Token ids of numbered words, back to back in one array."""
+    """Token ids of numbered words in one array, and where each word's begin."""
 
     def __init__(self):
         self.ids = np.zeros(1 << 20, np.uint32)
         self.starts = np.zeros(1 << 18, np.int64)
-        self.sizes = np.zeros(1 << 18, np.int64)
-        self.n_words = self.n_ids = 0
+        self.sizes = np.zeros(1 << 18, np.int32)
+        self.n_ids = 0
 
-    def add(self, sizes: np.ndarray, ids: np.ndarray) -> None:
-        while self.n_words + len(sizes) > len(self.sizes):
+    def put(self, codes: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
+        """Keep the ids of words with these numbers, back to back in ``ids``."""
+        while codes.max(initial=0) >= len(self.sizes):
             self.starts, self.sizes = np.resize(self.starts, 2 * len(self.starts)), np.resize(self.sizes, 2 * len(self.sizes))
         while self.n_ids + len(ids) > len(self.ids):
             self.ids = np.resize(self.ids, 2 * len(self.ids))
-        self.starts[self.n_words:self.n_words + len(sizes)] = self.n_ids + np.cumsum(sizes) - sizes
-        self.sizes[self.n_words:self.n_words + len(sizes)] = sizes
+        self.starts[codes] = self.n_ids + np.cumsum(sizes) - sizes
+        self.sizes[codes] = sizes
         self.ids[self.n_ids:self.n_ids + len(ids)] = ids
-        self.n_words += len(sizes)
         self.n_ids += len(ids)
 
     def gather(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words in this order, and how many each has."""
-        sizes = self.sizes[codes]
+        sizes = self.sizes[codes].astype(np.int64)
         ends = np.cumsum(sizes)
         at = np.repeat(self.starts[codes] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
         return self.ids[at], sizes
@@ -102,7 +102,6 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self.words, self.word_ids = _Codes(), _Store()
-        self.stems, self.stem_ids = _Codes(), _Store()
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -128,21 +127,21 @@ class TextEncoder:
 
     def _learn(self) -> None:
         """Tokenise the new words.  Punctuation after letters is a token of its own, so "end," reuses "end"."""
-        new, self.words.new = self.words.new, []
-        parts, n_parts = [], np.ones(len(new), np.int64)
-        for i, word in enumerate(new):
+        new, first = self.words.new, len(self.words) - len(self.words.new)
+        whole, joined, parts = [], [], []
+        for i, word in enumerate(new):  # the parts of a word may be new too, and then follow at the end of this list
             stem = word.rstrip(string.punctuation)
             if len(stem) < len(word) and stem.removeprefix(" ").lower().isalpha():
-                parts.append(self.stems[stem])
-                parts.append(self.stems[word[len(stem):]])
-                n_parts[i] = 2
+                joined.append(first + i)
+                parts += self.words[stem], self.words[word[len(stem):]]
             else:
-                parts.append(self.stems[word])
-        fresh, self.stems.new = self.stems.new, []
-        for i in range(0, len(fresh), _NEW_PER_CALL):
-            self.stem_ids.add(*self._encode_words(fresh[i:i + _NEW_PER_CALL]))
-        ids, sizes = self.stem_ids.gather(np.array(parts, np.int64))
-        self.word_ids.add(np.add.reduceat(sizes, np.cumsum(n_parts) - n_parts), ids)
+                whole.append(i)
+        self.words.new = []
+        for i in range(0, len(whole), _NEW_PER_CALL):
+            now = whole[i:i + _NEW_PER_CALL]
+            self.word_ids.put(first + np.array(now), *self._encode_words([new[k] for k in now]))
+        ids, sizes = self.word_ids.gather(np.array(parts, np.int64))
+        self.word_ids.put(np.array(joined, np.int64), sizes.reshape(-1, 2).sum(axis=1), ids)
 
     def codes(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the texts' words, and how many words each text has; :attr:`word_ids` has their ids."""

@@ -1,6 +1,7 @@
 """Token ids, packing and token files against plain tokenising of whole texts."""
 
 import re
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -38,6 +39,17 @@ def test_words_looked_up_equal_whole_texts(tokenizer, odd_texts, name):
     settings(max_examples=150, deadline=None)(given(st.lists(made_up, min_size=1, max_size=4))(check))()
 
 
+def test_words_take_little_memory(tokenizer):
+    encoder = TextEncoder(tokenizer("byte_bpe_50k.json"))
+    text = " ".join(map("".join, product("aeiou", "bcdfghklmnprst", "aeiou", "bcdfghklmnprst", "aeiou", ["t", "n,"])))  # made up
+    tracemalloc.start()
+    before = tracemalloc.get_traced_memory()[0]
+    encoder.encode([text])
+    used = tracemalloc.get_traced_memory()[0] - before
+    tracemalloc.stop()
+    assert used < 200 * len(text.split())
+
+
 def _ids(tokenizer, text, end_id):
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [end_id]
 
