@@ -27,6 +27,12 @@ def test_dates(spark):
     assert got == [d, d, d, None, None, None, None, None, None]
 
 
+def test_patterns_run_once_for_each_value(spark):
+    texts = spark.createDataFrame([("5", "2023-05-06")], "n string, d string")
+    plan = texts.select(to_integer(F.col("n")).alias("n"), to_date(F.col("d")).alias("d"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract") == 2
+
+
 def test_decimals_round_half_up_and_fail_beyond_precision(spark):
     got = _one(spark, ["1.005", "-1.005", "18.0", "0.15000000000000002", "15", "free", "9.995", None],
                lambda c: to_decimal(c, T.DecimalType(3, 2)))
