@@ -19,6 +19,13 @@ def _latest(stored, new):
     return new.unionByName(stored.join(new, "order_id", "left_anti"))
 
 
+def test_bucket_names(spark):
+    number = F.pmod(F.hash("id"), F.lit(4096))
+    name = stores.bucket_of(["id"], 4096)
+    assert "format_string" not in str(name)  # slow for tables of many rows
+    assert spark.range(20_000).filter(name != F.format_string("%05d-of-04096", number)).isEmpty()
+
+
 def test_update_writes_only_touched_buckets(spark, monkeypatch):
     monkeypatch.setattr(stores, "ROWS_PER_BUCKET", 100)
     store = stores.Store(spark, new_run_folder(spark, "buckets"))
